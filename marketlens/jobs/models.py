@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.context import Marketplace
 from marketlens.plans import models
-from marketlens.sources import ensure_checkpoint_dir
+from marketlens.sources import materialize
 
 
 def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Five k-means clusters of scored customers on standardized R, ln F and ln(1+M)."""
-    ensure_checkpoint_dir(spark)
     points = models.standardized_rfm_points(Marketplace(spark, root).rfm)
     # the Lloyd rounds read the points many times; cut their lineage once
-    points = points.checkpoint(eager=True)
+    points = materialize(points)
     return models.kmeans_fixed_point(points, k=5)
 
 
@@ -22,5 +21,4 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Late-delivery probability for held-out delivered orders."""
     mp = Marketplace(spark, root)
     features = models.late_delivery_features(mp.facts, mp.items, mp.sellers)
-    ensure_checkpoint_dir(spark)
-    return models.late_delivery_model(features.checkpoint(eager=True))
+    return models.late_delivery_model(materialize(features))

@@ -18,6 +18,9 @@ operator returns the same buckets while keeping the work spread out:
 
 Several orderings of the same rows are ranked in one pass. Groups
 (``group_cols``) are independent rankings, e.g. one per scoring date.
+
+When the input holds no more rows than one range should (checked with a
+count first), steps 1 to 3 are skipped and plain windows rank the rows.
 """
 
 from __future__ import annotations
@@ -113,6 +116,8 @@ def exact_ntiles(
             out = out.withColumn(out_col, F.lit(None).cast("int"))
         return out
     if num_ranges is None:
+        if total <= _ROWS_PER_RANGE:
+            return _ntiles_in_one_range(keyed, specs, n, gcols, key_names)
         num_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _ROWS_PER_RANGE)
     num_ranges = max(1, min(num_ranges, _MAX_RANGES))
 
@@ -183,6 +188,16 @@ def exact_ntiles(
     return out.drop(*key_names, *[f"_r{i}" for i in range(len(specs))])
 
 
+def _ntiles_in_one_range(keyed: DataFrame, specs, n: int, gcols, key_names) -> DataFrame:
+    """The checked-small case: at most one range of rows, ranked by plain windows."""
+    out = keyed
+    size = F.count(F.lit(1)).over(Window.partitionBy(*gcols))
+    for i, (out_col, _) in enumerate(specs):
+        w = Window.partitionBy(*gcols).orderBy(f"_k{i}")
+        out = out.withColumn(out_col, _bucket(F.row_number().over(w) - F.lit(1), size, n).cast("int"))
+    return out.drop(*key_names)
+
+
 def exact_ntile(
     df: DataFrame,
     order_cols: Sequence[str],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import money, month_start, seconds_between, to_double
 from marketlens.operators.versions import changes_from_previous
 from marketlens.plans import marts
+from marketlens.sources.tables import materialize
 
 
 def order_dates(orders: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def rfm_over_dates(facts: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
     date as its own group.
     """
     base = marts.rfm_base(facts_as_of(facts, dates), date_col="_as_of")
-    base = base.checkpoint(eager=True)
+    base = materialize(base)
     return marts.score_rfm(base, group_cols=["_as_of"]).drop("_as_of")
 
 

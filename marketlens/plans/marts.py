@@ -26,6 +26,7 @@ from marketlens.functions import (
 )
 from marketlens.operators.ntile import exact_ntiles
 from marketlens.operators.versions import add_versions
+from marketlens.sources.tables import materialize
 
 DEFAULT_AS_OF = _dt.date(2018, 10, 17)
 
@@ -296,7 +297,7 @@ def rfm_segments(facts: DataFrame, as_of=DEFAULT_AS_OF, checkpoint: bool = True)
     """
     base = rfm_base(facts, as_of)
     if checkpoint:
-        base = base.checkpoint(eager=True)
+        base = materialize(base)
     return score_rfm(base)
 
 

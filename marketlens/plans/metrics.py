@@ -222,10 +222,9 @@ def explore(
 
     o = order_fields(facts)
     if fan_out:
-        from marketlens.sources import ensure_checkpoint_dir
+        from marketlens.sources import materialize
 
-        ensure_checkpoint_dir(facts.sparkSession)
-        o = o.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+        o = materialize(o.withColumn("_row", F.monotonically_increasing_id()))
     base = o.select(
         F.lit(1).alias("_all"),
         *[F.col(c).alias(_alias(f"{ORDERS}.{c}")) for c in cols_of(ORDERS)],

@@ -8,6 +8,7 @@ with, never on a machine-local folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,3 +51,19 @@ def write_table(
 
 def read_table(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame:
     return spark.read.parquet(table_path(spark, namespace, name, root))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    An eager checkpoint on its own runs the plan twice (once for the action,
+    once to write the files); persisting first lets the checkpoint write
+    from the cached blocks, which are released afterwards. The files live
+    in the session's checkpoint folder, so a lost executor never forces a
+    recomputation from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
