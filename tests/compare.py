@@ -62,3 +62,32 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1
             assert all(_close(x, y, rel, abs_) for x, y in zip(a, b, strict=True)), (
                 f"values differ for {key}: {a} != {b}"
             )
+
+
+def assert_same_frames(got_df, want_df, rel: float = 1e-9, abs_: float = 1e-6,
+                       drop=("_loaded_at",)):
+    """Two Spark DataFrames hold the same rows (multisets, floats within tolerance)."""
+    cols = [c for c in want_df.columns if c not in drop]
+    got = [tuple(_norm(r[c]) for c in cols) for r in got_df.select(*cols).collect()]
+    want = [tuple(_norm(r[c]) for c in cols) for r in want_df.select(*cols).collect()]
+    _compare(got, want, rel, abs_)
+
+
+def _compare(got, want, rel, abs_):
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    groups_got, groups_want = defaultdict(list), defaultdict(list)
+    for row in got:
+        e, f = _split(row)
+        groups_got[e].append(f)
+    for row in want:
+        e, f = _split(row)
+        groups_want[e].append(f)
+    missing = [k for k in groups_want if len(groups_want[k]) != len(groups_got.get(k, []))]
+    assert not missing, f"rows differ, e.g. {missing[:3]}"
+    for key, fw in groups_want.items():
+        fg = sorted(groups_got[key], key=_sort_key)
+        fw = sorted(fw, key=_sort_key)
+        for a, b in zip(fg, fw, strict=True):
+            assert all(_close(x, y, rel, abs_) for x, y in zip(a, b, strict=True)), (
+                f"values differ for {key}: {a} != {b}"
+            )
