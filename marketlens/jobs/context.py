@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import marts, staging
-from marketlens.sources import RawTables, ensure_checkpoint_dir
+from marketlens.sources import RawTables, ensure_checkpoint_dir, materialize
 
 
 class Marketplace:
@@ -18,11 +18,15 @@ class Marketplace:
     that needs the order facts several times shares one plan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF):
+    def __init__(
+        self, spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF, reuse_facts: bool = False
+    ):
+        """``reuse_facts`` stores the order facts once for jobs that read them many times."""
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)
         self.as_of = as_of
+        self.reuse_facts = reuse_facts
 
     # staged relations
     @cached_property
@@ -60,9 +64,10 @@ class Marketplace:
     # marts (without _loaded_at)
     @cached_property
     def facts(self) -> DataFrame:
-        return marts.order_facts(
+        facts = marts.order_facts(
             self.orders, self.items, self.payments, self.reviews, self.customers
         )
+        return materialize(facts) if self.reuse_facts else facts
 
     @cached_property
     def lanes(self) -> DataFrame:

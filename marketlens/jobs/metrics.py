@@ -38,7 +38,7 @@ def lane_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def joined_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Order, customer and lane measures by customer state, each row counted once."""
-    mp = Marketplace(spark, root)
+    mp = Marketplace(spark, root, reuse_facts=True)
     out = m.explore(
         mp.facts, mp.rfm, mp.lanes,
         ["orders.customer_state"],
@@ -56,7 +56,7 @@ def joined_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_hoc_metric_query(spark: SparkSession, root: str) -> DataFrame:
     """An example request across all three marts: delivered orders by state and health group."""
-    mp = Marketplace(spark, root)
+    mp = Marketplace(spark, root, reuse_facts=True)
     return m.explore(
         mp.facts, mp.rfm, mp.lanes,
         ["orders.customer_state", "rfm.segment_health"],
@@ -68,7 +68,7 @@ def ad_hoc_metric_query(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, orders and customers by RFM segment; unscored customers' orders under NULL."""
-    mp = Marketplace(spark, root)
+    mp = Marketplace(spark, root, reuse_facts=True)
     scored = mp.rfm.select(F.col("customer_unique_id").alias("_cuid"), "segment")
     joined = mp.facts.join(scored, F.col("customer_unique_id") == F.col("_cuid"), "left")
     return joined.groupBy("segment").agg(
@@ -90,7 +90,7 @@ def late_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted lane means by seller state over the lanes that orders reach."""
-    mp = Marketplace(spark, root)
+    mp = Marketplace(spark, root, reuse_facts=True)
     out = m.explore(
         mp.facts, mp.rfm, mp.lanes,
         ["lanes.seller_state"],

@@ -35,7 +35,7 @@ def relations(mp: Marketplace) -> dict[str, DataFrame]:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 55 refresh assertions over staging, marts and seed, one row each."""
-    return quality.quality_report(relations(Marketplace(spark, root)))
+    return quality.quality_report(relations(Marketplace(spark, root, reuse_facts=True)))
 
 
 def orders_missing_customer(spark: SparkSession, root: str) -> DataFrame:

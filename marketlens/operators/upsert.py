@@ -3,8 +3,9 @@
 The table is partitioned by a hash bucket of its key. An upsert replaces the
 rows whose key appears in the update and adds the others, rewriting only the
 buckets the update touches (dynamic partition overwrite), so the cost follows
-the update, not the table. The new bucket contents are first written to a
-staging folder, because Spark cannot overwrite a path it is reading.
+the update, not the table. The update is stored once next to the table, and
+the new bucket contents are written to a staging folder first, because Spark
+cannot overwrite a path it is reading.
 Replaying the same update gives the same table, which makes the operation
 safe to repeat after a failure.
 """
@@ -17,6 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+# Session setting for the number of hash buckets of upserted tables; raise it
+# with the table size so that one bucket stays a modest rewrite.
+BUCKETS_CONF = "marketlens.upsert.buckets"
+DEFAULT_BUCKETS = 16
+
+
+def bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,22 +50,26 @@ def upsert_by_key(
     updates: DataFrame,
     path: str,
     keys: Sequence[str],
-    buckets: int = 64,
+    buckets: int | None = None,
     delete_keys: DataFrame | None = None,
 ) -> None:
     """Replace rows of ``path`` whose ``keys`` occur in ``updates``; add new keys.
 
-    Keys compare NULL-safely. ``delete_keys`` (key columns only) removes
+    A table keeps the bucket count it was created with; ``buckets`` (or the
+    session setting) must not change between upserts. Keys compare NULL-safely. ``delete_keys`` (key columns only) removes
     further keys without replacement. All rows of a key are replaced
     together, so a key may hold several rows.
     """
     spark = updates.sparkSession
     keys = list(keys)
-    upd = with_bucket(updates, keys, buckets)
+    buckets = buckets or bucket_count(spark)
+    base = path.rstrip("/")
+    # compute the update once; every later step reads the stored copy
+    with_bucket(updates, keys, buckets).write.mode("overwrite").parquet(f"{base}__updates")
+    upd = spark.read.parquet(f"{base}__updates")
     gone = upd.select(*keys, BUCKET)
     if delete_keys is not None:
         gone = gone.unionByName(with_bucket(delete_keys.select(*keys), keys, buckets))
-    staging = f"{path.rstrip('/')}__staging"
     if _exists(spark, path):
         touched = [r[0] for r in gone.select(BUCKET).distinct().collect()]  # at most `buckets`
         if not touched:
@@ -68,9 +81,9 @@ def upsert_by_key(
         merged = kept.unionByName(upd.select(*kept.columns))
     else:
         merged = upd
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{base}__staging")
     (
-        spark.read.parquet(staging)
+        spark.read.parquet(f"{base}__staging")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -9,17 +9,16 @@ from marketlens.sources.schemas import RAW_TABLES, raw_schema
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` and conform it to the declared schema.
+    """Read ``<root>/<name>.parquet`` with the table's declared schema.
 
-    Columns are matched by name regardless of case and cast to the declared
-    types, so a file whose writer chose other integer widths or upper-case
-    headers still yields the same typed relation. Only the declared columns
-    are selected, which lets the Parquet scan prune the rest.
+    The declared schema is given to the reader, so no footer has to be read
+    to plan the query, only the declared columns are scanned, and column
+    names match regardless of case. Use :func:`conform` for files whose
+    column types differ from the declared ones.
     """
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}")
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return conform(df, name)
+    return spark.read.schema(raw_schema(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,8 @@ with, never on a machine-local folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,16 +55,16 @@ def read_table(spark: SparkSession, namespace: str, name: str, root: str | None
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    An eager checkpoint on its own runs the plan twice (once for the action,
-    once to write the files); persisting first lets the checkpoint write
-    from the cached blocks, which are released afterwards. The files live
-    in the session's checkpoint folder, so a lost executor never forces a
-    recomputation from the raw tables.
+    """Compute ``df`` once, store it in the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, in a single job: the
+    plan runs once and writes Parquet (an eager ``checkpoint()`` would run it
+    twice unless cached). Later reads scan the stored files, so a lost
+    executor never forces a recomputation from the raw tables. Each call
+    writes its own folder, which the job that made it may reuse until the
+    session ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.upsert import _exists, read_upserted, upsert_by_key
 from marketlens.plans import marts, staging
-from marketlens.sources import raw_schema
+from marketlens.sources import materialize, raw_schema
 
 ORDER_TABLES = ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")
 
@@ -31,7 +31,7 @@ class OrderFactsRefresher:
     after the last committed one.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.buckets = buckets
@@ -70,7 +70,7 @@ class OrderFactsRefresher:
                 landed["shop_orders"].join(aliases, "customer_id", "left_semi").select("order_id")
             )
         if ids:
-            touched = (
+            touched = materialize(
                 reduce(DataFrame.unionByName, ids).filter(F.col("order_id").isNotNull()).distinct()
             )
             self._merge(landed, touched)
@@ -117,7 +117,9 @@ def merge_seller_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
     return marts.seller_scd(old.unionByName(changes.select(*old.columns)))
 
 
-def merge_into_dimension(spark: SparkSession, path: str, changes: DataFrame, buckets: int = 16) -> None:
+def merge_into_dimension(
+    spark: SparkSession, path: str, changes: DataFrame, buckets: int | None = None
+) -> None:
     """Merge new change rows into the bucketed dimension table at ``path``."""
     dim = read_upserted(spark, path) if _exists(spark, path) else marts.seller_scd(changes.limit(0))
     touched = changes.select("seller_id").distinct()

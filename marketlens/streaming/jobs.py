@@ -70,7 +70,7 @@ def _upsert_stream(
     source: str,
     keys: list[str],
     finish,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     spark = updates.sparkSession
     out = sink_path(spark, name, source)
@@ -134,7 +134,7 @@ def late_rate_by_month(spark: SparkSession, source: str, max_files: int | None =
     def finish(batch: DataFrame) -> DataFrame:
         return batch.withColumn("late_rate", F.col("count_late_orders") / F.col("count_orders"))
 
-    return _upsert_stream(updates, "late_rate_by_month", source, ["order_month"], finish, 4)
+    return _upsert_stream(updates, "late_rate_by_month", source, ["order_month"], finish, 1)
 
 
 def stream_late_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
