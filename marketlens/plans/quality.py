@@ -47,7 +47,7 @@ REFRESH_ASSERTIONS: list[Assertion] = [
 
 
 def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
-    """One row per refresh assertion with its failure count and verdict."""
+    """One row per refresh assertion with its failure count and pass flag."""
     return run_assertions(relations, REFRESH_ASSERTIONS)
 
 

@@ -198,15 +198,16 @@ def stage_sellers(sellers: DataFrame) -> DataFrame:
 def stage_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with an English category (else the original, else 'uncategorized').
 
-    The translation is one row per category and does not grow with the
-    data, so it is broadcast; a left join keeps untranslated products.
+    The translation has one row per category; Spark broadcasts it when its
+    measured size is under the broadcast threshold (it normally is) and
+    shuffles otherwise. A left join keeps untranslated products.
     """
     names = translation.select(
         F.col("product_category_name").alias("_pt"),
         F.col("product_category_name_english").alias("_en"),
     ).dropDuplicates(["_pt"])
     joined = products.filter(F.col("product_id").isNotNull()).join(
-        F.broadcast(names), F.col("product_category_name") == F.col("_pt"), "left"
+        names, F.col("product_category_name") == F.col("_pt"), "left"
     )
     return joined.select(
         "product_id",
