@@ -69,9 +69,8 @@ def order_facts(
 ) -> DataFrame:
     """One row per staged order with customer, money, delivery and review facts.
 
-    Items are aggregated before the join so the order grain survives; the
-    three order-keyed sides share one partitioning on ``order_id``. A missing
-    match leaves NULL, never 0. ``_loaded_at`` is added by the caller.
+    Items are aggregated before the join so the order grain survives. A
+    missing match leaves NULL, never 0. ``_loaded_at`` is added by the caller.
     """
     cust = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     pays = payments.select(
@@ -83,11 +82,14 @@ def order_facts(
         F.col("is_positive").alias("review_is_positive"),
         F.col("is_negative").alias("review_is_negative"),
     )
+    # customers first: the order stream is then shuffled by customer_id once and
+    # by order_id once, and every order_id join (here and in the marts built on
+    # the facts) shares that partitioning
     joined = (
-        orders.join(item_totals(items), "order_id", "left")
+        orders.join(cust, "customer_id", "left")
+        .join(item_totals(items), "order_id", "left")
         .join(pays, "order_id", "left")
         .join(revs, "order_id", "left")
-        .join(cust, "customer_id", "left")
     )
     return joined.withColumn("is_late", F.col("delay_days") > 0).select(*ORDER_FACT_COLUMNS)
 
