@@ -2,7 +2,6 @@
 
 from marketlens.functions.dates import (
     as_date,
-    date_constant,
     days_between,
     month_start,
     quarter_start,
@@ -11,20 +10,18 @@ from marketlens.functions.dates import (
 )
 from marketlens.functions.numeric import (
     MONEY,
-    annualize,
     money,
     money_units,
     round_half_away,
     rounded_money_mean,
     rounded_ratio,
-    safe_divide,
     to_double,
 )
 from marketlens.functions.text import blank_to_null, concat_key, title_case
 
 __all__ = [
-    "MONEY", "annualize", "as_date", "blank_to_null", "concat_key", "date_constant",
+    "MONEY", "as_date", "blank_to_null", "concat_key",
     "days_between", "money", "money_units", "month_start", "quarter_start",
-    "round_half_away", "rounded_money_mean", "rounded_ratio", "safe_divide",
+    "round_half_away", "rounded_money_mean", "rounded_ratio",
     "seconds_between", "title_case", "to_double", "year_start",
 ]

@@ -32,13 +32,6 @@ def year_start(col: Column | str) -> Column:
     return F.trunc(F.to_date(_c(col)), "year")
 
 
-def date_constant(value: str | _dt.date) -> Column:
-    """A typed date literal from ISO text or a date."""
-    if isinstance(value, str):
-        value = _dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds from ``start`` to ``end`` (timestamps), as a long."""
     return F.unix_timestamp(_c(end).cast("timestamp_ntz")) - F.unix_timestamp(

@@ -62,13 +62,3 @@ def rounded_money_mean(total: Column | str, count: Column | str, scale: int = 2)
 def round_half_away(col: Column | str, scale: int) -> Column:
     """Round an exact decimal half away from zero; returns double."""
     return F.round(_c(col), scale).cast("double")
-
-
-def safe_divide(num: Column | str, den: Column | str) -> Column:
-    """``num / den`` as double, NULL when the divisor is zero or NULL."""
-    return F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
-
-
-def annualize(total: Column | str, days: Column | str) -> Column:
-    """``total / days * 365`` when ``days`` > 0, else NULL."""
-    return F.when(_c(days) > 0, _c(total) / _c(days) * F.lit(365))

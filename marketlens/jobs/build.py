@@ -11,35 +11,38 @@ from marketlens.sources import write_table
 MART_NAMESPACE = "marts"
 
 
-def _publish(df: DataFrame, name: str, loaded_at=None, root: str | None = None) -> DataFrame:
-    return write_table(marts.stamp_loaded_at(df, loaded_at or now_utc()), MART_NAMESPACE, name, root)
+def publish_mart(
+    df: DataFrame, name: str, namespace: str = MART_NAMESPACE, loaded_at=None, root: str | None = None
+) -> DataFrame:
+    """Stamp ``_loaded_at`` (now, unless given), replace the stored mart, return it read back."""
+    return write_table(marts.stamp_loaded_at(df, loaded_at or now_utc()), namespace, name, root)
 
 
 def build_order_facts(spark: SparkSession, root: str) -> DataFrame:
     """Order fact table: one row per staged order, stamped with the build time."""
-    return _publish(Marketplace(spark, root).facts, "fct_orders")
+    return publish_mart(Marketplace(spark, root).facts, "fct_orders")
 
 
 def build_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Delivery scorecard per seller, both states and purchase month."""
-    return _publish(Marketplace(spark, root).lanes, "fct_delivery_performance")
+    return publish_mart(Marketplace(spark, root).lanes, "fct_delivery_performance")
 
 
 def build_seller_performance(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime scorecard per seller."""
-    return _publish(Marketplace(spark, root).seller_scores, "fct_seller_performance")
+    return publish_mart(Marketplace(spark, root).seller_scores, "fct_seller_performance")
 
 
 def build_rfm_segments(spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
     """RFM quintile scores and segment per customer."""
-    return _publish(Marketplace(spark, root, as_of).rfm, "fct_rfm_segments")
+    return publish_mart(Marketplace(spark, root, as_of).rfm, "fct_rfm_segments")
 
 
 def build_customer_ltv(spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF) -> DataFrame:
     """Customer lifetime value and tier."""
-    return _publish(Marketplace(spark, root, as_of).ltv, "fct_customer_ltv")
+    return publish_mart(Marketplace(spark, root, as_of).ltv, "fct_customer_ltv")
 
 
 def build_seller_scd(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 seller location dimension."""
-    return _publish(Marketplace(spark, root).seller_dim, "dim_sellers_scd")
+    return publish_mart(Marketplace(spark, root).seller_dim, "dim_sellers_scd")

@@ -191,11 +191,9 @@ def formatted_order_metrics(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(
         "order_status",
         "count_orders",
-        F.when(rev.isNotNull(), F.format_number(rev, 2)).alias("total_gross_revenue_text"),
-        F.when(days.isNotNull(), F.format_number(days, 1)).alias("avg_delivery_days_text"),
-        F.when(rate.isNotNull(), F.concat(F.format_number(rate, 1), F.lit("%"))).alias(
-            "late_rate_text"
-        ),
+        m.format_fixed(rev, 2).alias("total_gross_revenue_text"),
+        m.format_fixed(days, 1).alias("avg_delivery_days_text"),
+        m.format_fixed(rate, 1, "%").alias("late_rate_text"),
     )
 
 

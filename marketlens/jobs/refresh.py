@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from marketlens.jobs.build import publish_mart
 from marketlens.jobs.context import Marketplace, now_utc
 from marketlens.jobs.loading import load_seed
 from marketlens.plans import marts, quality
-from marketlens.sources import ensure_checkpoint_dir, write_table
+from marketlens.sources import ensure_checkpoint_dir
 
 MART_NAMESPACE = "marts"
 REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint, passed boolean"
@@ -59,7 +60,7 @@ def refresh_marts(
         getattr(mp, attr).createOrReplaceTempView(view)
 
     def publish(df: DataFrame, name: str) -> DataFrame:
-        return write_table(marts.stamp_loaded_at(df, loaded_at), namespace, name)
+        return publish_mart(df, name, namespace, loaded_at)
 
     facts = publish(mp.facts, "fct_orders")
     stored = {
