@@ -28,13 +28,24 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
-    )
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """The path exists (file or folder)."""
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """An upserted table exists at ``path``: it holds at least one bucket folder."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(jpath))
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -70,7 +81,7 @@ def upsert_by_key(
     gone = upd.select(*keys, BUCKET)
     if delete_keys is not None:
         gone = gone.unionByName(with_bucket(delete_keys.select(*keys), keys, buckets))
-    if _exists(spark, path):
+    if has_table(spark, path):
         touched = [r[0] for r in gone.select(BUCKET).distinct().collect()]  # at most `buckets`
         if not touched:
             return

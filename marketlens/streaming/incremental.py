@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.upsert import _exists, read_upserted, upsert_by_key
+from marketlens.operators.upsert import _exists, has_table, read_upserted, upsert_by_key
 from marketlens.plans import marts, staging
 from marketlens.sources import materialize, raw_schema
 
@@ -121,6 +121,6 @@ def merge_into_dimension(
     spark: SparkSession, path: str, changes: DataFrame, buckets: int | None = None
 ) -> None:
     """Merge new change rows into the bucketed dimension table at ``path``."""
-    dim = read_upserted(spark, path) if _exists(spark, path) else marts.seller_scd(changes.limit(0))
+    dim = read_upserted(spark, path) if has_table(spark, path) else marts.seller_scd(changes.limit(0))
     touched = changes.select("seller_id").distinct()
     upsert_by_key(merge_seller_changes(dim, changes), path, ["seller_id"], buckets, delete_keys=touched)

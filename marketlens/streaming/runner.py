@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketlens.sources import ensure_checkpoint_dir, warehouse_root
+from marketlens.sources import warehouse_root
 
 STREAM_NAMESPACE = "streams"
 
@@ -22,7 +22,13 @@ def sink_path(spark: SparkSession, name: str, source: str) -> str:
 
 
 def checkpoint_path(spark: SparkSession, name: str, source: str) -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}_{source_tag(source)}"
+    """Progress and state of a stream, kept inside its output folder.
+
+    Keeping them together means the recorded progress always describes the
+    rows actually in the output; the leading underscore hides the folder
+    from readers of the table.
+    """
+    return f"{sink_path(spark, name, source)}/_progress"
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
