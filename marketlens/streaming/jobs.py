@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import month_start
 from marketlens.operators.upsert import read_upserted, upsert_by_key
 from marketlens.plans import marts, staging
-from marketlens.sources import RawTables, raw_schema
+from marketlens.sources import RawTables, materialize, raw_schema
 from marketlens.streaming.runner import checkpoint_path, run_until_caught_up, sink_path
 
 
@@ -204,15 +204,18 @@ def delivery_performance_stream(
     """Keep the delivery performance mart current as orders arrive.
 
     Arriving orders are staged, joined to the static customers, latest
-    reviews and order lines, and summed per (seller, customer state,
-    month) in the aggregation state. Each batch upserts the changed partial
+    reviews (stored once at start) and order lines, and summed per (seller,
+    customer state, month) in the aggregation state. Each batch upserts the changed partial
     sums, then recomputes and upserts only the lane rows built from them.
     """
     orders = staging.stage_orders(read_stream(spark, source, "shop_orders", max_files))
+    # the latest review per order is an aggregate over the whole review table;
+    # store it once so micro-batches scan it instead of recomputing it
+    latest_scores = materialize(reviews.select("order_id", "review_score"))
     facts_like = (
         orders.filter(F.col("is_delivered"))
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
-        .join(reviews.select("order_id", "review_score"), "order_id", "left")
+        .join(latest_scores, "order_id", "left")
         .withColumn("is_late", F.col("delay_days") > 0)
     )
     updates = marts.lane_partials(facts_like, items)
