@@ -118,3 +118,10 @@ def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
 def review_response_times(spark: SparkSession, root: str) -> DataFrame:
     """Per review month: reviews kept, answered, mean hours to answer, low scores."""
     return a.review_response_times(Marketplace(spark, root).reviews)
+
+
+def lane_distance_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery days and late rate of delivered order lines by seller-to-customer distance."""
+    mp = Marketplace(spark, root)
+    return a.delivery_by_distance(mp.orders, mp.customers, mp.items, mp.sellers,
+                                  mp.raw.geolocation)

@@ -343,3 +343,69 @@ def zip_conflicts(points: DataFrame) -> DataFrame:
         )
         .filter(F.col("state_count") >= 2)
     )
+
+
+# ------------------------------------------------------------ distance bands
+
+EARTH_RADIUS_KM = 6371.0
+# Upper edges (km) of the distance bands; the last band is open-ended.
+DISTANCE_BANDS_KM = (100, 500, 1000)
+
+
+def zip_centroids(points: DataFrame) -> DataFrame:
+    """Mean coordinates per zip prefix over all its points, whatever state they name."""
+    return points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code")).agg(
+        F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng")
+    )
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance in km between two coordinate pairs (built-in math only)."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+
+
+def distance_band(km):
+    """Label of the distance band holding ``km``; NULL when the distance is unknown."""
+    label = F.lit(f"{DISTANCE_BANDS_KM[-1]}+ km")
+    for hi, lo in reversed(list(zip(DISTANCE_BANDS_KM, (0, *DISTANCE_BANDS_KM[:-1])))):
+        label = F.when(km < hi, F.lit(f"{lo}-{hi} km")).otherwise(label)
+    return F.when(km.isNotNull(), label)
+
+
+def delivery_by_distance(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
+    points: DataFrame,
+) -> DataFrame:
+    """Delivered order lines by seller-to-customer distance band.
+
+    Each line of a delivered order is placed by the distance between the
+    centroids of its seller's and its customer's zip prefixes. Centroids are
+    one row per zip, so both lookups are joins on a key that is unique on
+    the small side; lines without a known centroid form the NULL band.
+    """
+    cent = zip_centroids(points)
+    delivered = orders.filter(F.col("is_delivered")).select(
+        "order_id", "customer_id", "delivery_days", "delay_days"
+    )
+    lines = (
+        delivered.join(customers.select("customer_id", F.col("zip_code").alias("c_zip")),
+                       "customer_id", "left")
+        .join(items.select("order_id", "seller_id"), "order_id")
+        .join(sellers.select("seller_id", F.col("zip_code").alias("s_zip")), "seller_id", "left")
+    )
+    c = cent.select(F.col("zip_code").alias("c_zip"), F.col("lat").alias("c_lat"),
+                    F.col("lng").alias("c_lng"))
+    s = cent.select(F.col("zip_code").alias("s_zip"), F.col("lat").alias("s_lat"),
+                    F.col("lng").alias("s_lng"))
+    placed = lines.join(c, "c_zip", "left").join(s, "s_zip", "left")
+    km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+    late = F.count_if(F.col("delay_days") > 0)
+    return placed.groupBy(distance_band(km).alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        F.avg(km).alias("avg_distance_km"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        (late / F.count(F.lit(1))).alias("late_rate"),
+    )

@@ -800,3 +800,28 @@ SELECT order_id, customer_unique_id, order_status, order_date, item_count, gross
 FROM fct_orders
 """
 DAILY_REFRESH_SQL = QUALITY_REPORT_SQL
+
+LANE_DISTANCE_DELIVERY_SQL = f"""WITH {STAGING_CTES},
+cent AS (SELECT geolocation_zip_code_prefix AS zip_code, avg(geolocation_lat) AS lat,
+                avg(geolocation_lng) AS lng FROM geolocation GROUP BY 1),
+placed AS (
+  SELECT o.delivery_days, o.delay_days,
+         2 * 6371.0 * asin(sqrt(least(
+           pow(sin((radians(cc.lat) - radians(sc.lat)) / 2), 2)
+           + cos(radians(sc.lat)) * cos(radians(cc.lat))
+             * pow(sin((radians(cc.lng) - radians(sc.lng)) / 2), 2), 1.0))) AS km
+  FROM stg_orders o
+  LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+  JOIN stg_order_items i ON o.order_id = i.order_id
+  LEFT JOIN stg_sellers s ON i.seller_id = s.seller_id
+  LEFT JOIN cent cc ON c.zip_code = cc.zip_code
+  LEFT JOIN cent sc ON s.zip_code = sc.zip_code
+  WHERE o.is_delivered)
+SELECT CASE WHEN km IS NULL THEN NULL WHEN km < 100 THEN '0-100 km'
+            WHEN km < 500 THEN '100-500 km' WHEN km < 1000 THEN '500-1000 km'
+            ELSE '1000+ km' END AS distance_band,
+       count(*)::BIGINT AS item_rows, avg(km) AS avg_distance_km,
+       avg(delivery_days) AS avg_delivery_days,
+       (count(*) FILTER (WHERE delay_days > 0))::DOUBLE / count(*) AS late_rate
+FROM placed GROUP BY 1
+"""
