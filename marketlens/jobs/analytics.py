@@ -125,3 +125,9 @@ def lane_distance_delivery(spark: SparkSession, root: str) -> DataFrame:
     mp = Marketplace(spark, root)
     return a.delivery_by_distance(mp.orders, mp.customers, mp.items, mp.sellers,
                                   mp.raw.geolocation)
+
+
+def lane_history_by_state_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery scorecard keyed by the seller state valid when each order was placed."""
+    mp = Marketplace(spark, root)
+    return a.delivery_by_state_at_purchase(mp.orders, mp.customers, mp.items, mp.seller_dim)

@@ -409,3 +409,39 @@ def delivery_by_distance(
         F.avg("delivery_days").alias("avg_delivery_days"),
         (late / F.count(F.lit(1))).alias("late_rate"),
     )
+
+
+def delivery_by_state_at_purchase(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, dim: DataFrame
+) -> DataFrame:
+    """Delivered order lines by the seller state valid at purchase, customer state and month.
+
+    The seller's state comes from the type-2 dimension version valid on the
+    order date (see :func:`seller_version_at`), so a seller who moved counts
+    under the state it shipped from then. Sellers or dates without a version
+    form the NULL state. Means and rates are rounded half away from zero.
+    """
+    from marketlens.functions import rounded_ratio
+
+    located = seller_version_at(items, orders, dim)
+    delivered = orders.filter(F.col("is_delivered")).select(
+        "order_id", "customer_id", "order_date", "delivery_days", "delay_days"
+    ).join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    rows = located.join(delivered, ["order_id", "order_date"])
+    grouped = rows.groupBy(
+        "seller_state_at_purchase", "customer_state", month_start("order_date").alias("year_month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders_delivered"),
+        F.sum("delivery_days").alias("_dd"),
+        F.count("delivery_days").alias("_dn"),
+        F.count_if(F.col("delay_days") > 0).alias("late_orders"),
+    )
+    return grouped.select(
+        "seller_state_at_purchase",
+        "customer_state",
+        "year_month",
+        "orders_delivered",
+        rounded_ratio("_dd", "_dn", 1).alias("avg_delivery_days"),
+        "late_orders",
+        rounded_ratio(F.col("late_orders") * 100, "orders_delivered", 1).alias("late_rate_pct"),
+    )

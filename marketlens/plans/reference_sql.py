@@ -825,3 +825,19 @@ SELECT CASE WHEN km IS NULL THEN NULL WHEN km < 100 THEN '0-100 km'
        (count(*) FILTER (WHERE delay_days > 0))::DOUBLE / count(*) AS late_rate
 FROM placed GROUP BY 1
 """
+
+LANE_HISTORY_BY_STATE_AT_PURCHASE_SQL = f"""WITH {STAGING_CTES},
+rows AS (
+  SELECT v.seller_state_at_purchase, c.customer_state, o.order_date, o.delivery_days, o.delay_days
+  FROM ({SELLER_VERSION_AT_PURCHASE_SQL}) v
+  JOIN stg_orders o ON v.order_id = o.order_id AND v.order_date = o.order_date
+  LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+  WHERE o.is_delivered)
+SELECT seller_state_at_purchase, customer_state, {_month('order_date')} AS year_month,
+       count(*)::BIGINT AS orders_delivered,
+       {rounded_ratio_sql('sum(delivery_days)', 'count(delivery_days)', 1)} AS avg_delivery_days,
+       count(*) FILTER (WHERE delay_days > 0)::BIGINT AS late_orders,
+       {rounded_ratio_sql('count(*) FILTER (WHERE delay_days > 0) * 100', 'count(*)', 1)}
+           AS late_rate_pct
+FROM rows GROUP BY 1, 2, 3
+"""

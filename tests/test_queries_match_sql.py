@@ -65,6 +65,8 @@ CASES = {
         analytics.order_lifecycle_durations, ref.ORDER_LIFECYCLE_DURATIONS_SQL),
     "review_response_times": (analytics.review_response_times, ref.REVIEW_RESPONSE_TIMES_SQL),
     "lane_distance_delivery": (analytics.lane_distance_delivery, ref.LANE_DISTANCE_DELIVERY_SQL),
+    "lane_history_by_state_at_purchase": (
+        analytics.lane_history_by_state_at_purchase, ref.LANE_HISTORY_BY_STATE_AT_PURCHASE_SQL),
     "load_raw_tables": (loading.load_raw_tables, ref.LOAD_RAW_TABLES_SQL),
     "load_seller_history_seed": (loading.load_seller_history_seed, ref.LOAD_SELLER_HISTORY_SEED_SQL),
     "csv_round_trip_load": (loading.csv_round_trip_load, ref.CSV_ROUND_TRIP_LOAD_SQL),
@@ -92,7 +94,7 @@ ODD = ["build_order_facts", "build_delivery_performance", "build_seller_performa
        "build_rfm_segments", "build_customer_ltv", "joined_metrics", "delivery_by_seller_state",
        "quality_report", "referential_integrity_report", "duplicate_raw_rows",
        "seller_version_at_purchase", "payment_mix", "order_payment_reconciliation",
-       "lane_distance_delivery"]
+       "lane_distance_delivery", "lane_history_by_state_at_purchase"]
 
 
 @pytest.mark.parametrize("name", ODD)
