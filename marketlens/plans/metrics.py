@@ -195,8 +195,8 @@ def explore(
     pair it with: the joined rows are reduced to distinct pairs of (group,
     row key) of the measure's table before aggregating. Lanes are keyed by
     their four grouping columns, RFM rows by customer, and order rows by a
-    row id assigned once on a checkpointed copy of the facts (only needed
-    when lanes can repeat an order). Before the lane join the order side is
+    row id assigned once on a stored copy of the facts (only needed when
+    lanes can repeat an order), so the id never changes between reads. Before the lane join the order side is
     reduced to its distinct (group, state, month) combinations, so the
     orders-times-lanes product is never built for RFM or lane measures.
 
