@@ -64,3 +64,22 @@ def test_csv_keeps_quoted_fields_whole(spark):
 def test_round_trip_report_is_clean(spark, small_dir):
     for r in loading.csv_round_trip_load(spark, small_dir).collect():
         assert r.source_rows == r.loaded_rows and r.mismatched_rows == 0, r
+
+
+def test_load_raw_from_csv_exports(spark, small_dir):
+    from marketlens.sources import RAW_TABLES, read_raw
+
+    folder = tempfile.mkdtemp(prefix="csv-exports-")
+    for name in RAW_TABLES:
+        write_csv(read_raw(spark, small_dir, name), f"{folder}/{name}")
+    report = {r.table_name: r for r in
+              loading.load_raw(spark, folder, namespace="raw_csv", fmt="csv").collect()}
+    for name in RAW_TABLES:
+        source = read_raw(spark, small_dir, name)
+        assert report[name].row_count == source.count()
+        loaded = read_table(spark, "raw_csv", name)
+        assert loaded.columns == source.columns
+        strings = [f.name for f in source.schema.fields if f.dataType.simpleString() == "string"]
+        want = source.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in strings
+                               else F.col(c) for c in source.columns])
+        assert_same_frames(loaded, want)
