@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,24 +29,23 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _readable(spark: SparkSession, path: str):
+    """The Parquet data at ``path`` as a DataFrame, or None when there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """The path exists (file or folder)."""
-    jpath, fs = _fs(spark, path)
-    return fs.exists(jpath)
+    """Parquet data has been written at ``path``."""
+    return _readable(spark, path) is not None
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """An upserted table exists at ``path``: it holds at least one bucket folder."""
-    jpath, fs = _fs(spark, path)
-    if not fs.exists(jpath):
-        return False
-    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(jpath))
+    """An upserted table exists at ``path``: its data carries the bucket column."""
+    df = _readable(spark, path)
+    return df is not None and BUCKET in df.columns
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
