@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, packing, token_archive
+from marketlens.llm import bpe, exact_dedup, packing, repetition, token_archive
 from marketlens.llm.storage import shared_path
 from marketlens.llm.wordwise import tokenizer_file
 
@@ -45,3 +45,13 @@ def packed_sequences(docs: DataFrame, capacity: int = 2048) -> DataFrame:
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     """Pack the whole corpus into training sequences."""
     return packed_sequences(documents(spark, root))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat another's text apart from white space, and which of them stays."""
+    return exact_dedup.duplicate_groups(documents(spark, root))
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict for every document."""
+    return repetition.with_repetition(documents(spark, root).select("doc_id", "text")).select("doc_id", "repetition.*")
