@@ -77,7 +77,7 @@ def place_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
         while left:
             at = bisect_left(sizes, length)
             if at == len(sizes):
-                new = -(-left // (capacity // length))
+                new = max(1, left // (capacity // length))  # as many as these pieces fill
                 free(capacity, opened, new)
                 opened += new
                 continue

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, exact_dedup, packing, repetition, token_archive
-from marketlens.llm.storage import shared_path
+from marketlens.llm.storage import shared_path, stored
 from marketlens.llm.wordwise import tokenizer_file
 
 
@@ -39,7 +39,7 @@ def packed_sequences(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     """Training sequences of at most ``capacity`` ids: where each document's pieces lie, with their checksums."""
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=capacity)
     described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(described, capacity)
+    return packing.pack(stored(described, "token-pieces"), capacity)
 
 
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:

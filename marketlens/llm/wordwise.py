@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 # A task looks at about this many characters at a time, however long the batch is.
 GROUP_CHARS = 1_500_000
 # The cache is emptied beyond either bound, which keeps a worker's memory flat.
-MAX_PIECES = 400_000
-MAX_PIECE_CHARS = 16_000_000
+MAX_PIECES = 1_000_000
+MAX_PIECE_CHARS = 30_000_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -45,6 +45,19 @@ def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
+class _Numbers(dict):
+    """Numbers keys in the order they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.fresh: list = []
+
+    def __missing__(self, key) -> int:
+        self.fresh.append(key)
+        number = self[key] = len(self)
+        return number
+
+
 class WordwiseEncoder:
     """Ids of whole texts from an encoder of single pieces.
 
@@ -59,7 +72,7 @@ class WordwiseEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._known: dict = {}
+        self._known = _Numbers()
         self._chars = 0
         self._ids = array("I")
         self._ends = array("q", [0])
@@ -82,17 +95,15 @@ class WordwiseEncoder:
                 cut = self._cut(text)
                 counts[i] = len(cut)
                 pieces += cut
-        known = self._known
-        fresh = [p for p in dict.fromkeys(pieces) if p not in known]
-        if fresh:
-            known.update(zip(fresh, range(len(known), len(known) + len(fresh)), strict=True))
+        which = np.fromiter(map(self._known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        if fresh := self._known.fresh:
+            self._known.fresh = []
             if self._keep_spaces:
                 fresh = [p[0] if isinstance(p, tuple) else " " + p for p in fresh]
             self._chars += sum(map(len, fresh))
             for ids in self._encode_pieces(fresh):
                 self._ids.extend(ids)
                 self._ends.append(len(self._ids))
-        which = np.fromiter(map(known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         ends = np.frombuffer(self._ends, dtype=np.int64)
         starts = ends[which]
         lengths = ends[which + 1] - starts
@@ -117,10 +128,25 @@ def library_encoder(path: str, keep_spaces: bool) -> WordwiseEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
+        # pieces go in by the hundred, parted by a special token, which costs far less than one by one
+        special = next(i for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not t.lstrip and not t.rstrip)
+        mark = tokenizer.id_to_token(special)
+
         def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
-            for at in range(0, len(pieces), 5_000):
-                for e in tokenizer.encode_batch_fast(pieces[at : at + 5_000], add_special_tokens=False):
-                    yield e.ids
+            for at in range(0, len(pieces), 100):
+                some = pieces[at : at + 100]
+                joined = mark.join(some)
+                if joined.count(mark) == len(some) - 1 and "" not in some:
+                    ids = tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+                    start = 0
+                    for _ in range(len(some) - 1):
+                        end = ids.index(special, start)
+                        yield ids[start:end]
+                        start = end + 1
+                    yield ids[start:]
+                else:
+                    for e in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                        yield e.ids
 
         _encoders[key] = WordwiseEncoder(encode_pieces, keep_spaces)
     return _encoders[key]
