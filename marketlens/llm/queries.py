@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact_dedup, packing, repetition, token_archive
+from marketlens.llm import bpe, exact_dedup, packing, repetition, simhash, token_archive
 from marketlens.llm.storage import shared_path, stored
 from marketlens.llm.wordwise import tokenizer_file
 
@@ -55,3 +55,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts behind the quality rules and the verdict for every document."""
     return repetition.with_repetition(documents(spark, root).select("doc_id", "text")).select("doc_id", "repetition.*")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose 3-word SimHash fingerprints are linked over steps of at most 3 bits."""
+    found = simhash.near_duplicates(documents(spark, root), shingle=3, distance=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

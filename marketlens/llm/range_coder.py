@@ -18,7 +18,7 @@ import zlib
 
 import numpy as np
 
-LANES = 4096
+LANES = 8192
 _U = np.uint64
 _TOTAL_BITS = 31
 _TOTAL = 1 << _TOTAL_BITS
@@ -45,6 +45,8 @@ class _Model:
         self.outcomes = np.tile(np.array([1.0, 1.0, 6.0]), (_STATES, 1))
         self.seen = np.ones(vocabulary, np.int64)
         self.below = np.arange(vocabulary + 1, dtype=np.int64)
+        self.new: list[np.ndarray] = []  # ids that only order 0 could code, not yet in `seen`
+        self.waiting = self.counted = 0
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Guesses of order 2 and 1, and the bounds of their shares of the range."""
@@ -67,10 +69,15 @@ class _Model:
             replace = ~right & (level <= 1)
             sure[context] = np.where(right, np.minimum(level + 1, _SURE), np.where(replace, 0, level >> 1))
             guess[context[replace]] = ids[replace]
-        self.seen += np.bincount(ids[kind == 2], minlength=len(self.seen)) * 24
-        while self.seen.sum() > _MOST_SEEN:
-            self.seen = (self.seen + 1) >> 1
-        np.cumsum(self.seen, out=self.below[1:])
+        self.new.append(ids[kind == 2])
+        self.waiting += len(self.new[-1])
+        if self.waiting * 16 >= self.counted:  # renew often while little is known, then less and less
+            self.seen += np.bincount(np.concatenate(self.new), minlength=len(self.seen)) * 24
+            self.counted += self.waiting
+            self.new, self.waiting = [], 0
+            while self.seen.sum() > _MOST_SEEN:
+                self.seen = (self.seen + 1) >> 1
+            np.cumsum(self.seen, out=self.below[1:])
 
 
 def _lanes(n: int) -> tuple[int, int]:

@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from marketlens.llm.range_coder import CorruptBlock, checksum, decode_block, encode_block
 from marketlens.llm.wordwise import library_encoder, text_groups
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 
 
 def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocabulary: int,
