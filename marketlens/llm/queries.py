@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact_dedup, packing, repetition, simhash, token_archive
+from marketlens.llm import bpe, exact_dedup, packing, pseudonyms, repetition, simhash, token_archive
 from marketlens.llm.storage import shared_path, stored
 from marketlens.llm.wordwise import tokenizer_file
 
@@ -61,3 +61,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose 3-word SimHash fingerprints are linked over steps of at most 3 bits."""
     found = simhash.near_duplicates(documents(spark, root), shingle=3, distance=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key of the session setting ``marketlens.pseudonyms.key``; set one of your own for real data."""
+    return spark.conf.get("marketlens.pseudonyms.key", "not a secret")
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus with personal numbers, dates and addresses replaced."""
+    return pseudonyms.pseudonymize(documents(spark, root), pseudonym_key(spark))
