@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact_dedup, packing, pseudonyms, repetition, simhash, token_archive
+from marketlens.llm import bpe, exact_dedup, packing, pseudonyms, repetition, simhash, substring_dedup, token_archive
 from marketlens.llm.storage import shared_path, stored
 from marketlens.llm.wordwise import tokenizer_file
 
@@ -71,3 +71,9 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus with personal numbers, dates and addresses replaced."""
     return pseudonyms.pseudonymize(documents(spark, root), pseudonym_key(spark))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 13 or more words that an earlier one holds."""
+    left = substring_dedup.remove_repeats(documents(spark, root), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

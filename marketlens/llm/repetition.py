@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from marketlens.llm.suffixes import sort_suffixes
 from marketlens.llm.wordwise import text_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,35 +50,9 @@ def longest_repeats(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     n = len(words)
     if n == 0:
         return np.zeros(0, np.int64)
-    position = np.arange(n)
-    # a suffix's rank is the number of suffixes that sort before its group of equals
-    key = ends * (int(words.max()) + 1) + words
-    active, rank = position, np.zeros(n, np.int64)
-    levels: list[np.ndarray] = []
-    step = 0
-    while True:
-        order = np.argsort(key, kind="stable")
-        key, active = key[order], active[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]])
-        if step:  # ranks refine inside the groups of the step before
-            held = rank[active]
-            group = np.maximum.accumulate(np.where(np.concatenate([[True], held[1:] != held[:-1]]), np.arange(len(key)), 0))
-            first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-            rank = rank.copy()
-            rank[active] = held + first - group
-        else:
-            rank[active] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        levels.append(rank)
-        alone = new & np.concatenate([new[1:], [True]])
-        active = active[~alone]
-        if not len(active):
-            break
-        step = 1 << (len(levels) - 1)
-        then = active + step
-        inside = then < ends[active]
-        key = rank[active] * (n + 1) + np.where(inside, rank[np.minimum(then, n - 1)] + 1, 0)
+    rank, levels = sort_suffixes(words, ends)
     suffixes = np.empty(n, np.int64)
-    suffixes[rank] = position
+    suffixes[rank] = np.arange(n)
     a, b = suffixes[:-1].copy(), suffixes[1:].copy()
     last_a, last_b = ends[a], ends[b]
     common = np.zeros(n + 1, np.int64)
