@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact_dedup, packing, pseudonyms, repetition, simhash, substring_dedup, token_archive
+from marketlens.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    packing,
+    pseudonyms,
+    repetition,
+    simhash,
+    substring_dedup,
+    token_archive,
+    toxicity,
+)
+from marketlens.llm.sampling import labelled_sample
 from marketlens.llm.storage import shared_path, stored
 from marketlens.llm.wordwise import tokenizer_file
 
 
+#: Texts that the classifiers learn from, at most.
+LANGUAGE_SAMPLE, TOXICITY_SAMPLE = 4_000, 20_000
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
@@ -77,3 +93,26 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 13 or more words that an earlier one holds."""
     left = substring_dedup.remove_repeats(documents(spark, root), window=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The main language of every document, learned from the labels of three quarters of them."""
+    docs = documents(spark, root)
+    labels = docs.where(~_held_out(4, 2)).select("doc_id", F.col("lang").alias("label"))
+    model = language.fit(labelled_sample(docs, labels, LANGUAGE_SAMPLE))
+    return language.label_languages(docs, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, learned from four fifths of the labels."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(~_held_out(5, 0))
+    model = toxicity.fit(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), TOXICITY_SAMPLE))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -155,3 +155,54 @@ def library_encoder(path: str, keep_spaces: bool) -> WordwiseEncoder:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, which defaults to TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+class WordTable:
+    """Numbers that depend on a word alone, computed once for each distinct word of a worker.
+
+    ``describe`` turns a list of words into an array with one row each.
+    """
+
+    def __init__(self, describe: Callable[[list[str]], np.ndarray]):
+        self._describe = describe
+        self._clear()
+
+    def _clear(self) -> None:
+        self._known = _Numbers()
+        self._chars = 0
+        self._rows: np.ndarray | None = None
+        self._filled = 0
+
+    def look_up(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of all words, parted by white space, and the number of words of each text."""
+        if len(self._known) > MAX_PIECES or self._chars > MAX_PIECE_CHARS:
+            self._clear()
+        words: list[str] = []
+        counts = np.zeros(len(texts), dtype=np.int64)
+        for i, text in enumerate(texts):
+            own = text.split()
+            counts[i] = len(own)
+            words += own
+        which = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))
+        fresh, self._known.fresh = self._known.fresh, []
+        if fresh or self._rows is None:
+            self._chars += sum(map(len, fresh))
+            new = self._describe(fresh)
+            size = self._filled + len(new)
+            if self._rows is None or size > len(self._rows):
+                grown = np.zeros((2 * size, new.shape[1]), new.dtype)
+                if self._rows is not None:
+                    grown[: self._filled] = self._rows[: self._filled]
+                self._rows = grown
+            self._rows[self._filled : size] = new
+            self._filled = size
+        return self._rows[which], counts
+
+
+def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum rows of ``values`` over each text's words; zero for texts without any."""
+    out = np.zeros((len(counts), *values.shape[1:]), np.float64)
+    full = counts > 0
+    if full.any():
+        out[full] = np.add.reduceat(values, (np.cumsum(counts) - counts)[full], axis=0, dtype=np.float64)
+    return out
