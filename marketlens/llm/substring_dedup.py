@@ -18,18 +18,18 @@ windows share and neighbouring windows mostly share too.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.fm_index import FMIndex
-from marketlens.llm.storage import stored
-from marketlens.llm.wordwise import text_groups
+from marketlens.llm.storage import discard, stored
+from marketlens.llm.wordwise import GROUP_CHARS, text_groups
 
 #: Words of the groups that anchors are chosen from.
 GROUP_WORDS = 5
@@ -78,6 +78,32 @@ def anchors(words: list[list[bytes]], counts: np.ndarray, window: int) -> tuple[
     return text[new], starts, np.diff(np.append(new, len(windows))), least[new].view(np.int64)
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """Texts compressed one by one, for the joins that must move them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            for part, texts in text_groups(batch, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([pack(t.encode()) for t in texts], pa.binary())], ["doc_id", "packed"])
+
+    return rows.mapInArrow(run, "doc_id long, packed binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Slices of batches with the words of their texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        start, size, words = 0, 0, []
+        for i, packed in enumerate(batch.column("packed")):
+            text = unpack(packed.as_py())
+            size += len(text)
+            words.append(text.split())
+            if size >= GROUP_CHARS or i + 1 == batch.num_rows:
+                yield batch.slice(start, i + 1 - start), words
+                start, size, words = i + 1, 0, []
+
+
 def _scan(rows: DataFrame, window: int) -> DataFrame:
     """The anchors of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,23 +118,29 @@ def _scan(rows: DataFrame, window: int) -> DataFrame:
 def _segments(rows: DataFrame, window: int) -> DataFrame:
     """Stretches of words whose windows have one of the document's ``shared`` anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in text_groups(batch, "text"):
-                words, counts = _split(texts)
-                text, start, windows, anchor = anchors(words, counts, window)
-                shared = part.column("shared")
-                owner = np.repeat(np.arange(len(texts)), shared.value_lengths().to_numpy(zero_copy_only=False))
-                # both sides name an anchor by its number among all of this batch
-                numbers, own = np.unique(np.concatenate([shared.flatten().to_numpy(), anchor]), return_inverse=True)
-                pairs = np.concatenate([owner, text]) * len(numbers) + own
-                keep = np.flatnonzero(np.isin(pairs[len(owner) :], pairs[: len(owner)]))
-                cut = [b" ".join(words[t][s : s + n + window - 1]) for t, s, n in
-                       zip(text[keep].tolist(), start[keep].tolist(), windows[keep].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text[keep])), pa.array(start[keep]), pa.array(anchor[keep]), pa.array(cut, pa.binary())],
-                    ["doc_id", "start", "anchor", "words"])
-
-    return rows.mapInArrow(run, "doc_id long, start long, anchor long, words binary")
+        sent: set[tuple[int, int]] = set()  # segments whose words this task has sent before
+        for part, words in _unpacked(batches):
+            counts = np.fromiter(map(len, words), np.int64, len(words))
+            text, start, windows, anchor = anchors(words, counts, window)
+            shared = part.column("shared")
+            owner = np.repeat(np.arange(len(words)), shared.value_lengths().to_numpy(zero_copy_only=False))
+            # both sides name an anchor by its number among all of this batch
+            numbers, own = np.unique(np.concatenate([shared.flatten().to_numpy(), anchor]), return_inverse=True)
+            pairs = np.concatenate([owner, text]) * len(numbers) + own
+            keep = np.flatnonzero(np.isin(pairs[len(owner) :], pairs[: len(owner)]))
+            cut = [b" ".join(words[t][s : s + n + window - 1]) for t, s, n in
+                   zip(text[keep].tolist(), start[keep].tolist(), windows[keep].tolist(), strict=True)]
+            digests = [xxhash.xxh64_intdigest(c) - (1 << 63) for c in cut]
+            for i, segment in enumerate(zip(anchor[keep].tolist(), digests, strict=True)):
+                if segment in sent:
+                    cut[i] = None
+                elif len(sent) < _MAX_WORDS:
+                    sent.add(segment)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(text[keep])), pa.array(start[keep]), pa.array(anchor[keep]),
+                 pa.array(digests, pa.int64()), pa.array(cut, pa.binary())], ["doc_id", "start", "anchor", "digest", "words"])
+
+    return rows.mapInArrow(run, "doc_id long, start long, anchor long, digest long, words binary")
 
 
 def earliest_occurrences(segments: list[bytes], first_ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -138,44 +170,49 @@ def earliest_occurrences(segments: list[bytes], first_ids: np.ndarray, window: i
 
 def _search(distinct: DataFrame, window: int) -> DataFrame:
     """Add ``earliest`` to distinct segments, dealt by anchor."""
-    def found(held: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-        anchor, words, first = zip(*held, strict=True)
+    def found(held: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
+        anchor, digest, words, first = zip(*held, strict=True)
         earliest = earliest_occurrences(list(words), np.array(first, np.int64), window)
         return pa.RecordBatch.from_arrays(
-            [pa.array(anchor, pa.int64()), pa.array([hashlib.md5(w).digest() for w in words], pa.binary()),
+            [pa.array(anchor, pa.int64()), pa.array(digest, pa.int64()),
              pa.array(earliest, pa.list_(pa.int64()))], ["anchor", "digest", "earliest"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes, int]] = []
+        held: list[tuple[int, int, bytes, int]] = []
         size = 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "words", "first_id")), strict=True):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "words", "first_id")), strict=True):
                 if size >= 6 * _SHARD_WORDS and row[0] != held[-1][0]:
                     yield found(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[1])
+                size += len(row[2])
         if held:
             yield found(held)
 
-    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, digest binary, earliest array<long>")
+    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, digest long, earliest array<long>")
 
 
 def repeated_windows(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document with repeats: its id and ``windows``, the first words of windows that an earlier document holds."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
     found = stored(_scan(rows, window), "anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    per_document = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    segments = stored(_segments(rows.join(per_document, "doc_id"), window).withColumn("digest", F.unhex(F.md5("words"))), "segments")
-    distinct = segments.groupBy("anchor", "words").agg(F.min("doc_id").alias("first_id"))
+    # an anchor that one document holds twice passes too and drops out in the search
+    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    per_document = stored(found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "shared-anchors")
+    discard(found)
+    segments = stored(_segments(_packed(rows).join(per_document, "doc_id"), window), "segments")
+    distinct = segments.groupBy("anchor", "digest").agg(F.max("words").alias("words"), F.min("doc_id").alias("first_id"))
     earliest = _search(distinct, window)
     repeats = F.filter(
         F.transform("earliest", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), lambda at: at.isNotNull())
-    return (
+    windows = stored(
         segments.drop("words").join(earliest, ["anchor", "digest"]).select("doc_id", repeats.alias("windows"))
-        .where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows"))
-    )
+        .where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows")),
+        "repeated-windows")
+    discard(per_document)
+    discard(segments)
+    return windows
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,21 +227,19 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in text_groups(batch, "text"):
-                n_words, n_removed, kept = [], [], []
-                for text, starts in zip(texts, part.column("windows"), strict=True):
-                    words = text.encode().split()
-                    n_words.append(len(words))
-                    if starts.is_valid:
-                        at = starts.values.to_numpy()
-                        edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
-                        words = [words[i] for i in np.flatnonzero(np.cumsum(edges[: len(words)]) == 0)]
-                    n_removed.append(n_words[-1] - len(words))
-                    kept.append(b" ".join(words).decode())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"])
-
-    out = rows.join(windows, "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_text string")
+        for part, texts in _unpacked(batches):
+            n_words, n_removed, kept = [], [], []
+            for words, starts in zip(texts, part.column("windows"), strict=True):
+                n_words.append(len(words))
+                if starts.is_valid:
+                    at = starts.values.to_numpy()
+                    edges = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
+                    words = [words[i] for i in np.flatnonzero(np.cumsum(edges[: len(words)]) == 0)]
+                n_removed.append(n_words[-1] - len(words))
+                kept.append(b" ".join(words).decode())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+                ["doc_id", "n_words", "n_removed", "kept_text"])
+
+    out = _packed(rows).join(windows, "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_text string")
     return out.withColumnRenamed("doc_id", id_col)
