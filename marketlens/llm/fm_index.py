@@ -67,11 +67,21 @@ class FMIndex:
             at = self._down(at, symbol >> shift & 1, bits, zeros)
         return at - self._start[symbol]
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of ``suffixes`` that begin with each row of ``patterns``, read from its last symbol to its first."""
+    def search(self, patterns: np.ndarray, repeated_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The range of ``suffixes`` that begin with each row of ``patterns``, read from its last symbol to its first.
+
+        With ``repeated_only``, a pattern is given up (0, 0) as soon as no more than one place is left for it.
+        """
         low = np.zeros(len(patterns), np.int64)
         high = np.full(len(patterns), len(self.suffixes))
-        for symbol in patterns.T[::-1]:
+        rows = np.arange(len(patterns))
+        for k in range(patterns.shape[1] - 1, -1, -1):
+            symbol = patterns[rows, k]
+            both = self._before(np.concatenate([symbol, symbol]), np.concatenate([low[rows], high[rows]]))
             first = self._first[symbol]
-            low, high = first + self._before(symbol, low), first + self._before(symbol, high)
+            low[rows], high[rows] = first + both[: len(rows)], first + both[len(rows) :]
+            if repeated_only:
+                single = high[rows] - low[rows] < 2
+                low[rows[single]] = high[rows[single]] = 0
+                rows = rows[~single]
         return low, high

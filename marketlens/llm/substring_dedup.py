@@ -33,7 +33,7 @@ from marketlens.llm.wordwise import GROUP_CHARS, text_groups
 
 #: Words of the groups that anchors are chosen from.
 GROUP_WORDS = 5
-_SHARD_WORDS = 400_000
+_SHARD_WORDS = 100_000
 _MAX_WORDS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -157,15 +157,17 @@ def earliest_occurrences(segments: list[bytes], first_ids: np.ndarray, window: i
     text[inside] = np.fromiter((numbers[w] for own in words for w in own), np.int64, int(counts.sum()))
     index = FMIndex(text)
     starts = np.flatnonzero(np.arange(len(text)) + window <= closing[owner])
-    low, high = index.search(np.lib.stride_tricks.sliding_window_view(text, window)[starts])
-    # ranges of equal length are equal or apart
-    ranges, which = np.unique(low, return_inverse=True)
-    ends = np.zeros(len(ranges), np.int64)
-    ends[which] = high
-    ids = np.append(first_ids[owner], np.iinfo(np.int64).max)[index.suffixes]
-    ids = np.append(ids, np.iinfo(np.int64).max)
-    least = np.minimum.reduceat(ids, np.stack([ranges, ends], axis=1).reshape(-1))[::2]
-    return np.split(least[which], np.cumsum(np.maximum(counts - window + 1, 0))[:-1])
+    low, high = index.search(np.lib.stride_tricks.sliding_window_view(text, window)[starts], repeated_only=True)
+    least = first_ids[owner[starts]]  # of windows found in one place only
+    repeated = np.flatnonzero(high)
+    if len(repeated):
+        # ranges of windows are equal or apart
+        ranges, which = np.unique(low[repeated], return_inverse=True)
+        ends = np.zeros(len(ranges), np.int64)
+        ends[which] = high[repeated]
+        ids = np.append(first_ids[owner], [0, 0])[np.append(index.suffixes, -1)]
+        least[repeated] = np.minimum.reduceat(ids, np.stack([ranges, ends], axis=1).reshape(-1))[::2][which]
+    return np.split(least, np.cumsum(np.maximum(counts - window + 1, 0))[:-1])
 
 
 def _search(distinct: DataFrame, window: int) -> DataFrame:
