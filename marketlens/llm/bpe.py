@@ -29,7 +29,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from marketlens.llm.wordwise import GROUP_CHARS, WordwiseEncoder, gather_runs, text_groups
 
 END = "\ue000"  # stands for the word-end mark; never the image of a byte
-_MAX_PAIRS = 2_000_000
+_MAX_PAIRS = 400_000
 _NEVER = 1 << 60
 
 

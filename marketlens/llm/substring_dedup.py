@@ -34,7 +34,7 @@ from marketlens.llm.wordwise import GROUP_CHARS, text_groups
 #: Words of the groups that anchors are chosen from.
 GROUP_WORDS = 5
 _SHARD_WORDS = 100_000
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 600_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

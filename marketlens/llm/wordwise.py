@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 # A task looks at about this many characters at a time, however long the batch is.
 GROUP_CHARS = 1_500_000
 # The cache is emptied beyond either bound, which keeps a worker's memory flat.
-MAX_PIECES = 1_000_000
-MAX_PIECE_CHARS = 30_000_000
+MAX_PIECES = 700_000
+MAX_PIECE_CHARS = 20_000_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
