@@ -29,7 +29,8 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from marketlens.llm.wordwise import GROUP_CHARS, WordwiseEncoder, gather_runs, text_groups
 
 END = "\ue000"  # stands for the word-end mark; never the image of a byte
-_MAX_PAIRS = 400_000
+_MAX_PAIRS = 300_000
+_MAX_CACHED_WORDS = 350_000
 _NEVER = 1 << 60
 
 
@@ -67,7 +68,7 @@ class BacktrackingBPE:
             self._tokens.add_word(token, (len(token), i))
         self._tokens.make_automaton()
         self._shorter: dict[int, int | None] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -95,11 +96,12 @@ class BacktrackingBPE:
                 right, right_until = self._parts[right][0], made_right
 
     def _compatible(self, left: int, right: int) -> bool:
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self._fits.get(pair)
         if known is None:
             if len(self._fits) > _MAX_PAIRS:
                 self._fits.clear()
-            known = self._fits[left, right] = self._boundary_kept(left, right)
+            known = self._fits[pair] = self._boundary_kept(left, right)
         return known
 
     def _next_shorter(self, token: int) -> int | None:
@@ -185,7 +187,7 @@ _coders: dict[tuple[str, str], object] = {}
 def _encoder(path: str) -> WordwiseEncoder:
     if ("encode", path) not in _coders:
         bpe = BacktrackingBPE(path)
-        _coders["encode", path] = WordwiseEncoder(lambda pieces: map(bpe.encode_piece, pieces), keep_spaces=False)
+        _coders["encode", path] = WordwiseEncoder(lambda pieces: map(bpe.encode_piece, pieces), False, _MAX_CACHED_WORDS)
     return _coders["encode", path]
 
 

@@ -66,9 +66,11 @@ class WordwiseEncoder:
     tokenizer is one that drops white space.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]], keep_spaces: bool):
+    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]], keep_spaces: bool,
+                 max_pieces: int = MAX_PIECES):
         self._encode_pieces = encode_pieces
         self._keep_spaces = keep_spaces
+        self._max_pieces = max_pieces
         self._clear()
 
     def _clear(self) -> None:
@@ -86,7 +88,7 @@ class WordwiseEncoder:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another (uint32), and the number of ids of each text."""
-        if len(self._known) > MAX_PIECES or self._chars > MAX_PIECE_CHARS:
+        if len(self._known) > self._max_pieces or self._chars > MAX_PIECE_CHARS:
             self._clear()
         pieces: list = []
         counts = np.zeros(len(texts), dtype=np.int64)
