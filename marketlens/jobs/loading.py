@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources import RAW_TABLES, raw_schema, read_raw, table_path, warehouse_root
+from marketlens.sources import RAW_TABLES, raw_schema, read_raw, table_path, warehouse_root, write_table
+from marketlens.sources.raw import conform
 from marketlens.sources.csv import read_csv, write_csv
 
 RAW_NAMESPACE = "raw"
@@ -15,12 +16,9 @@ SEED_NAMESPACE = "seeds"
 
 
 def overwrite_table(df: DataFrame, namespace: str, name: str, root: str | None = None) -> str:
-    """Create the namespace if absent and replace the table's rows and schema."""
-    spark = df.sparkSession
-    path = table_path(spark, namespace, name, root)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Create the namespace if absent and replace the table's rows and schema; SQL sees it by name."""
+    write_table(df, namespace, name, root)
+    return table_path(df.sparkSession, namespace, name, root)
 
 
 def load_raw(
@@ -45,7 +43,8 @@ def load_raw(
         if fmt == "csv":
             df = read_csv(spark, f"{source.rstrip('/')}/{name}", raw_schema(name))
         else:
-            df = read_raw(spark, source, name)
+            # the files' own schema, so that a missing column raises instead of loading as NULLs
+            df = conform(spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet"), name)
         df = df.toDF(*[c.lower() for c in df.columns])
         path = overwrite_table(df, namespace, name, target_root)
         rows = spark.read.parquet(path).count()

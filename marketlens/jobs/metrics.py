@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,16 +56,21 @@ def joined_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ad_hoc_metric_query(spark: SparkSession, root: str) -> DataFrame:
-    """An example request across all three marts: delivered orders by state and health group."""
+def ad_hoc_metric_query(
+    spark: SparkSession,
+    root: str,
+    dimensions: Sequence[str] = ("orders.customer_state", "rfm.segment_health"),
+    measures: Sequence[str] = (
+        "orders.count_orders", "orders.avg_order_value", "orders.late_rate", "rfm.count_customers",
+        "rfm.avg_rfm_score", "lanes.avg_late_rate", "lanes.count_lanes"),
+    where: Sequence[tuple] = (("orders.is_delivered", "=", True),),
+) -> DataFrame:
+    """Any measures by any fields of the three marts; by default delivered orders by state and health group.
+
+    See ``marketlens.plans.metrics.explore`` for field names and conditions.
+    """
     mp = Marketplace(spark, root, reuse_facts=True)
-    return m.explore(
-        mp.facts, mp.rfm, mp.lanes,
-        ["orders.customer_state", "rfm.segment_health"],
-        ["orders.count_orders", "orders.avg_order_value", "orders.late_rate",
-         "rfm.count_customers", "rfm.avg_rfm_score", "lanes.avg_late_rate", "lanes.count_lanes"],
-        where=[("orders.is_delivered", "=", True)],
-    )
+    return m.explore(mp.facts, mp.rfm, mp.lanes, dimensions, measures, where)
 
 
 def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:

@@ -3,24 +3,15 @@
 ``ntile(n)`` over an unpartitioned window moves every row into one task. This
 operator returns the same buckets while keeping the work spread out:
 
-1. Split points are sampled on the full sort key (the ordering columns plus a
-   unique tie-break), so even a heavily tied value is spread over ranges.
-   The sample size is fixed by the number of ranges, not by the data; it
-   affects balance only, never the result.
-2. Each row gets the number of its range by comparing its key with the split
-   points in a balanced tree of comparisons (no shuffle).
-3. Rows are counted per group and range; the prefix sums of that small table
-   give each range's starting rank within its group.
-4. A window partitioned by group and range numbers the rows inside a range;
-   the rank is the range offset plus that number, and the bucket follows
-   from the rank as in ``ntile``: with ``q, r = divmod(N, n)`` the first ``r``
-   buckets hold ``q + 1`` rows and the rest ``q``.
-
-Several orderings of the same rows are ranked in one pass. Groups
-(``group_cols``) are independent rankings, e.g. one per scoring date.
-
-When the input holds no more rows than one range should (checked with a
-count first), steps 1 to 3 are skipped and plain windows rank the rows.
+1. Rows are range-partitioned and sorted on the full ordering, which ends in a
+   unique key, so even a heavily tied value is spread over partitions. A row's
+   place is its partition and its position there.
+2. Rows are counted per group and partition; the running sums of that small
+   table give each partition's first rank within its group.
+3. The bucket follows from the rank as in ``ntile``: with ``q, r = divmod(N, n)``
+   the first ``r`` buckets hold ``q + 1`` rows and the rest ``q``.
+
+Groups (``group_cols``) are independent rankings, e.g. one per scoring date.
 """
 
 from __future__ import annotations
@@ -29,53 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-# Rows sampled per range when choosing split points.
-_SAMPLE_PER_RANGE = 64
-# Target rows per range; larger inputs get more ranges.
-_ROWS_PER_RANGE = 2_000_000
-_MAX_RANGES = 4096
-# Largest number of (group, range) offsets shipped to the executors.
-_MAX_OFFSETS = 500_000
 
-
-def _key(cols: Sequence[Column]) -> Column:
-    """A struct whose natural order is ascending with NULLs last.
-
-    Each column contributes a null flag (false sorts first) and its value.
-    """
-    fields = []
-    for i, c in enumerate(cols):
-        fields.append(c.isNull().alias(f"n{i}"))
-        fields.append(c.alias(f"v{i}"))
-    return F.struct(*fields)
-
-
-def _py_key(row) -> tuple:
-    # (null flag, value) pairs; a NULL value only meets other NULLs, since
-    # the flags in front of it are equal, so 0 stands in for it.
-    out = []
-    for i in range(0, len(row), 2):
-        out.append(row[i])
-        out.append(0 if row[i + 1] is None else row[i + 1])
-    return tuple(out)
-
-
-def _struct_literal(row, key_type) -> Column:
-    return F.struct(
-        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, key_type.fields, strict=True)]
-    )
-
-
-def _range_of(key: Column, splits: list[Column], base: int) -> Column:
-    """Number of sorted ``splits`` strictly below ``key``, plus ``base``."""
-    if not splits:
-        return F.lit(base)
-    mid = len(splits) // 2
-    return F.when(key > splits[mid], _range_of(key, splits[mid + 1 :], base + mid + 1)).otherwise(
-        _range_of(key, splits[:mid], base)
-    )
+from marketlens.sources.tables import materialize
 
 
 def _bucket(rank0: Column, size: Column, n: int) -> Column:
@@ -93,109 +39,33 @@ def exact_ntiles(
     n: int,
     group_cols: Sequence[str] = (),
     num_ranges: int | None = None,
-    seed: int = 17,
 ) -> DataFrame:
     """Append one ``ntile(n)`` column per ``(out_col, order_cols)`` spec.
 
     Each ordering is ascending with NULLs last and must be total (end it
-    with a unique key), or ties would be split arbitrarily. ``df`` is read
-    several times; pass a checkpointed or cheap relation.
+    with a unique key), or ties would be split arbitrarily. ``num_ranges``
+    defaults to the session's shuffle partitions. Each ordering is stored
+    once, so that positions stay what they were when they were counted.
     """
-    spark = df.sparkSession
-    group_cols = list(group_cols)
-    gcols = [F.col(g) for g in group_cols]
-    keyed = df
-    for i, (_, order_cols) in enumerate(specs):
-        keyed = keyed.withColumn(f"_k{i}", _key(gcols + [F.col(c) for c in order_cols]))
-    key_names = [f"_k{i}" for i in range(len(specs))]
-
-    total = keyed.count()
-    if total == 0:
-        out = df
-        for out_col, _ in specs:
-            out = out.withColumn(out_col, F.lit(None).cast("int"))
-        return out
-    if num_ranges is None:
-        if total <= _ROWS_PER_RANGE:
-            return _ntiles_in_one_range(keyed, specs, n, gcols, key_names)
-        num_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // _ROWS_PER_RANGE)
-    num_ranges = max(1, min(num_ranges, _MAX_RANGES))
-
-    # 1. split points from one bounded sample
-    fraction = min(1.0, 2.0 * _SAMPLE_PER_RANGE * num_ranges / total)
-    sample = keyed.sample(False, fraction, seed).select(*key_names).collect()
-
-    # 2. range number per row and ordering
-    ranged = keyed
-    for i, name in enumerate(key_names):
-        keys = sorted((r[i] for r in sample), key=_py_key)
-        step = max(1, len(keys) // num_ranges)
-        splits = keys[step::step][: num_ranges - 1]
-        key_type = keyed.schema[name].dataType
-        lits = [_struct_literal(s, key_type) for s in splits]
-        ranged = ranged.withColumn(f"_r{i}", _range_of(F.col(name), lits, 0).cast("int"))
-
-    # 3. rows per (ordering, group, range), one small job for all orderings
-    count_parts = [
-        ranged.groupBy(*group_cols, F.col(f"_r{i}").alias("_range"))
-        .count()
-        .withColumn("_spec", F.lit(i))
-        for i in range(len(specs))
-    ]
-    counts_df = count_parts[0]
-    for p in count_parts[1:]:
-        counts_df = counts_df.unionByName(p)
-    counts = counts_df.collect()
-    if len(counts) > _MAX_OFFSETS:
-        raise ValueError("too many groups for exact_ntiles; rank each group separately")
-    per: dict[tuple, list[tuple[int, int]]] = {}
-    for row in counts:
-        g = (row["_spec"], *[row[c] for c in group_cols])
-        per.setdefault(g, []).append((row["_range"], row["count"]))
-    offset_rows: dict[int, list[tuple]] = {i: [] for i in range(len(specs))}
-    for g, items in per.items():
-        items.sort()
-        size = sum(c for _, c in items)
-        running = 0
-        for rng, cnt in items:
-            offset_rows[g[0]].append((*g[1:], rng, running, size))
-            running += cnt
-
-    # 4. rank within the range, then the bucket
-    group_fields = [ranged.schema[g] for g in group_cols]
-    out = ranged
-    for i, (out_col, _) in enumerate(specs):
-        schema = StructType(
-            [StructField(f.name, f.dataType, True) for f in group_fields]
-            + [
-                StructField(f"_r{i}", IntegerType()),
-                StructField("_offset", LongType()),
-                StructField("_size", LongType()),
-            ]
-        )
-        offsets = spark.createDataFrame(offset_rows[i], schema)
-        cond = [out[g].eqNullSafe(offsets[g]) for g in group_cols] + [
-            out[f"_r{i}"] == offsets[f"_r{i}"]
-        ]
-        out = out.join(F.broadcast(offsets), cond, "inner").select(
-            out["*"], offsets["_offset"], offsets["_size"]
-        )
-        w = Window.partitionBy(*gcols, F.col(f"_r{i}")).orderBy(f"_k{i}")
-        rank0 = F.col("_offset") + F.row_number().over(w) - F.lit(1)
-        out = out.withColumn(out_col, _bucket(rank0, F.col("_size"), n).cast("int")).drop(
-            "_offset", "_size"
-        )
-    return out.drop(*key_names, *[f"_r{i}" for i in range(len(specs))])
-
-
-def _ntiles_in_one_range(keyed: DataFrame, specs, n: int, gcols, key_names) -> DataFrame:
-    """The checked-small case: at most one range of rows, ranked by plain windows."""
-    out = keyed
-    size = F.count(F.lit(1)).over(Window.partitionBy(*gcols))
-    for i, (out_col, _) in enumerate(specs):
-        w = Window.partitionBy(*gcols).orderBy(f"_k{i}")
-        out = out.withColumn(out_col, _bucket(F.row_number().over(w) - F.lit(1), size, n).cast("int"))
-    return out.drop(*key_names)
+    groups = list(group_cols)
+    out = df
+    for out_col, order_cols in specs:
+        order = [F.col(c).asc_nulls_last() for c in (*groups, *order_cols)]
+        dealt = out.repartitionByRange(num_ranges, *order) if num_ranges else out.repartitionByRange(*order)
+        ranked = materialize(
+            dealt.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+        ranked = ranked.withColumn("_part", F.shiftright("_at", 33))
+        # one row per partition and group: far fewer than rows, as groups are contiguous
+        spans = ranked.groupBy(*groups, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        group = Window.partitionBy(F.lit(0), *groups)
+        earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        spans = spans.withColumns({
+            "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_size": F.sum("_n").over(group)})
+        same = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in (*groups, "_part")]
+        rank0 = F.col("_at") - F.col("_first") + F.col("_before")
+        out = ranked.alias("_r").join(spans.alias("_s"), same).select(
+            *[F.col(f"_r.{c}") for c in out.columns], _bucket(rank0, F.col("_size"), n).cast("int").alias(out_col))
+    return out
 
 
 def exact_ntile(

@@ -1,60 +1,75 @@
 """Keyed upserts into a Parquet table without a transactional table format.
 
-The table is partitioned by a hash bucket of its key. An upsert replaces the
-rows whose key appears in the update and adds the others, rewriting only the
-buckets the update touches (dynamic partition overwrite), so the cost follows
-the update, not the table. The update is stored once next to the table, and
-the new bucket contents are written to a staging folder first, because Spark
-cannot overwrite a path it is reading.
-Replaying the same update gives the same table, which makes the operation
-safe to repeat after a failure.
+The table is split by a hash bucket of its key, and an upsert rewrites only the
+buckets it touches. Every bucket has two places; new contents go to the one not
+in use, and a small manifest then says which place each bucket has now. Readers
+follow the manifest, so they see a whole upsert or none of it, and an upsert
+that stopped midway can simply be repeated. The manifest also keeps the number
+of buckets, which stays what it was when the table was made.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketlens.sources.tables import discard, materialize
 
 BUCKET = "_bucket"
-# Session setting for the number of hash buckets of upserted tables; raise it
-# with the table size so that one bucket stays a modest rewrite.
+# Session setting for the number of hash buckets of new tables.
 BUCKETS_CONF = "marketlens.upsert.buckets"
 DEFAULT_BUCKETS = 16
+_MANIFEST = "version long, buckets int, schema string, places map<int, int>"
 
 
 def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
 
-def _readable(spark: SparkSession, path: str):
-    """The Parquet data at ``path`` as a DataFrame, or None when there is none."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Parquet data has been written at ``path``."""
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path)
     except AnalysisException:
-        return None
+        return False
+    return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Parquet data has been written at ``path``."""
-    return _readable(spark, path) is not None
+def _manifest(spark: SparkSession, path: str) -> Row | None:
+    """The newest complete manifest of the table; there are two at most."""
+    try:
+        rows = spark.read.schema(_MANIFEST).parquet(f"{path.rstrip('/')}/manifest").collect()
+    except AnalysisException:
+        return None
+    return max(rows, key=lambda r: r.version, default=None)
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """An upserted table exists at ``path``: its data carries the bucket column."""
-    df = _readable(spark, path)
-    return df is not None and BUCKET in df.columns
+    """An upserted table exists at ``path``."""
+    return _manifest(spark, path) is not None
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+
+def _read(spark: SparkSession, path: str, manifest: Row, buckets: Sequence[int]) -> DataFrame:
+    schema = StructType.fromJson(json.loads(manifest.schema))
+    folders = [f"{path.rstrip('/')}/place{manifest.places[b]}/{BUCKET}={b}" for b in buckets if b in manifest.places]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The table's rows after the last complete upsert."""
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no upserted table at {path}")
+    return _read(spark, path, manifest, sorted(manifest.places))
 
 
 def upsert_by_key(
@@ -66,37 +81,48 @@ def upsert_by_key(
 ) -> None:
     """Replace rows of ``path`` whose ``keys`` occur in ``updates``; add new keys.
 
-    A table keeps the bucket count it was created with; ``buckets`` (or the
-    session setting) must not change between upserts. Keys compare NULL-safely. ``delete_keys`` (key columns only) removes
-    further keys without replacement. All rows of a key are replaced
-    together, so a key may hold several rows.
+    ``buckets`` (or the session setting) counts when the table is made and is
+    ignored afterwards. Keys compare NULL-safely. ``delete_keys`` (key columns
+    only) removes further keys without replacement. All rows of a key are
+    replaced together, so a key may hold several rows.
     """
-    spark = updates.sparkSession
-    keys = list(keys)
-    buckets = buckets or bucket_count(spark)
-    base = path.rstrip("/")
+    spark, keys, base = updates.sparkSession, list(keys), path.rstrip("/")
+    manifest = _manifest(spark, path)
+    count = manifest.buckets if manifest else buckets or bucket_count(spark)
     # compute the update once; every later step reads the stored copy
-    with_bucket(updates, keys, buckets).write.mode("overwrite").parquet(f"{base}__updates")
-    upd = spark.read.parquet(f"{base}__updates")
-    gone = upd.select(*keys, BUCKET)
+    new = materialize(with_bucket(updates, keys, count))
+    gone = new.select(*keys, BUCKET)
     if delete_keys is not None:
-        gone = gone.unionByName(with_bucket(delete_keys.select(*keys), keys, buckets))
-    if has_table(spark, path):
-        touched = [r[0] for r in gone.select(BUCKET).distinct().collect()]  # at most `buckets`
-        if not touched:
-            return
-        old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-        drop = gone.distinct().alias("_g")
-        cond = [F.col(f"_o.{k}").eqNullSafe(F.col(f"_g.{k}")) for k in keys]
-        kept = old.alias("_o").join(drop, cond, "left_anti")
-        merged = kept.unionByName(upd.select(*kept.columns))
-    else:
-        merged = upd
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{base}__staging")
+        gone = gone.unionByName(with_bucket(delete_keys.select(*keys), keys, count))
+    gone = materialize(gone.distinct())
+    touched = sorted(r[0] for r in gone.select(BUCKET).distinct().collect())  # at most `count`
+    places = dict(manifest.places) if manifest else {}
+    moves = {b: 1 - places.get(b, 1) for b in touched}
+    for place in (0, 1):
+        own = [b for b in touched if moves[b] == place]
+        if not own:
+            continue
+        merged = new.filter(F.col(BUCKET).isin(own))
+        if manifest:
+            old = with_bucket(_read(spark, path, manifest, own), keys, count).alias("_o")
+            cond = [F.col(f"_o.{k}").eqNullSafe(F.col(f"_g.{k}")) for k in keys]
+            merged = old.join(gone.alias("_g"), cond, "left_anti").unionByName(merged)
+        merged = materialize(merged)
+        (
+            merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET).parquet(f"{base}/place{place}")
+        )
+        filled = {r[0] for r in merged.select(BUCKET).distinct().collect()}
+        for b in own:
+            places.pop(b, None)
+            if b in filled:
+                places[b] = place
+        discard(merged)
+    version = manifest.version + 1 if manifest else 0
+    row = (version, count, new.drop(BUCKET).schema.json(), places)
     (
-        spark.read.parquet(f"{base}__staging")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
+        spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("overwrite")
+        .parquet(f"{base}/manifest/place={version % 2}")
     )
+    discard(new)
+    discard(gone)

@@ -196,9 +196,9 @@ def explore(
     row key) of the measure's table before aggregating. Lanes are keyed by
     their four grouping columns, RFM rows by customer, and order rows by a
     row id assigned once on a stored copy of the facts (only needed when
-    lanes can repeat an order), so the id never changes between reads. Before the lane join the order side is
-    reduced to its distinct (group, state, month) combinations, so the
-    orders-times-lanes product is never built for RFM or lane measures.
+    lanes are grouped or filtered by), so the id never changes between reads.
+    Both sides of the lane join are reduced to distinct rows first: orders to
+    (group, state, month), and lanes to the requested fields, state and month.
 
     ``dimensions`` and ``measures`` are qualified names such as
     ``orders.customer_state`` or ``lanes.avg_late_rate``; ``where`` holds
@@ -210,9 +210,11 @@ def explore(
     for m in measures:
         _q(m)
     tables = {_q(f)[0] for f in fields} | {_q(m)[0] for m in measures}
-    need_rfm, need_lanes = RFM in tables, LANES in tables
+    need_rfm = RFM in tables
     want_orders = any(_q(m)[0] == ORDERS for m in measures)
-    fan_out = need_lanes and want_orders
+    # only grouping or filtering by lanes can repeat or drop rows of the other tables
+    lanes_matter = any(_q(f)[0] == LANES for f in fields)
+    fan_out = lanes_matter and want_orders
 
     def cols_of(table: str) -> list[str]:
         return sorted({_q(f)[1] for f in fields if _q(f)[0] == table})
@@ -227,7 +229,10 @@ def explore(
         o = materialize(o.withColumn("_row", F.monotonically_increasing_id()))
     base = o.select(
         F.lit(1).alias("_all"),
-        *[F.col(c).alias(_alias(f"{ORDERS}.{c}")) for c in cols_of(ORDERS)],
+        # flags are grouped as Yes and No, with unknown as No, and filtered as they are
+        *[(yes_no(c) if o.schema[c].dataType.typeName() == "boolean" else F.col(c)).alias(_alias(f"{ORDERS}.{c}"))
+          for c in cols_of(ORDERS)],
+        *[F.col(c).alias(f"_where_{_alias(f'{ORDERS}.{c}')}") for c in {_q(w[0])[1] for w in where if _q(w[0])[0] == ORDERS}],
         F.col("customer_unique_id").alias("_cuid"),
         F.col("customer_state").alias("_cstate"),
         month_start("order_date").alias("_month"),
@@ -245,17 +250,20 @@ def explore(
         )
     for field, op, *value in where:
         if _q(field)[0] != LANES:
-            base = base.filter(_OPS[op](F.col(_alias(field)), value[0] if value else None))
+            column = f"_where_{_alias(field)}" if _q(field)[0] == ORDERS else _alias(field)
+            base = base.filter(_OPS[op](F.col(column), value[0] if value else None))
 
     lane_side = lane_fields(lanes).select(
         *[F.col(k).alias(f"_lk_{k}") for k in _LANE_KEY],
         *[F.col(c).alias(_alias(f"{LANES}.{c}")) for c in cols_of(LANES)],
     )
 
-    def with_lanes(extra: list[str]) -> DataFrame:
+    def with_lanes(extra: list[str], each_lane: bool = False) -> DataFrame:
+        """Rows joined to their lanes, or to the distinct requested fields of those lanes."""
         reduced = base.select(*group_pre, "_cstate", "_month", *extra).distinct()
+        requested = [_alias(f"{LANES}.{c}") for c in cols_of(LANES)]
         j = reduced.join(
-            lane_side,
+            lane_side if each_lane else lane_side.select("_lk_customer_state", "_lk_year_month", *requested).distinct(),
             (F.col("_cstate") == F.col("_lk_customer_state"))
             & (F.col("_month") == F.col("_lk_year_month")),
             "left",
@@ -281,7 +289,7 @@ def explore(
                 rows = base
         elif t == RFM:
             table_measures = customer_measures()
-            frame = with_lanes(["_rfm_key"]) if need_lanes else base
+            frame = with_lanes(["_rfm_key"]) if lanes_matter else base
             reached = frame.filter(F.col("_rfm_key").isNotNull()).select(*group, "_rfm_key")
             rows = reached.distinct().join(
                 rfm.withColumnRenamed("customer_unique_id", "_rfm_key"), "_rfm_key"
@@ -290,7 +298,7 @@ def explore(
             table_measures = lane_measures()
             keys = [f"_lk_{k}" for k in _LANE_KEY]
             reached = (
-                with_lanes([]).filter(F.col("_lk_year_month").isNotNull())
+                with_lanes([], each_lane=True).filter(F.col("_lk_year_month").isNotNull())
                 .select(*group, *keys).distinct()
             )
             values = [c for c in lanes.columns if c not in _LANE_KEY]
@@ -307,7 +315,7 @@ def explore(
             rows.groupBy(*group).agg(*[table_measures[n].alias(_alias(f"{t}.{n}")) for n in names])
         )
 
-    groups = (with_lanes([]) if need_lanes else base).select(*group).distinct()
+    groups = (with_lanes([]) if lanes_matter else base).select(*group).distinct()
     out = groups
     for agg in results:
         cond = [out[g].eqNullSafe(agg[g]) for g in group]

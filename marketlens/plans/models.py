@@ -95,7 +95,7 @@ def late_delivery_features(facts: DataFrame, items: DataFrame, sellers: DataFram
     per_order = labelled.groupBy("order_id").agg(
         F.max(F.col("is_late").cast("int")).alias("label"),
         F.min("purchased_at").alias("purchased_at"),
-        F.first("customer_state", ignorenulls=True).alias("customer_state"),
+        F.min("customer_state").alias("customer_state"),
         F.min("estimated_delivery_at").alias("estimated_delivery_at"),
         F.max("item_count").alias("item_count"),
         F.max("items_revenue").alias("items_revenue"),
@@ -106,7 +106,7 @@ def late_delivery_features(facts: DataFrame, items: DataFrame, sellers: DataFram
     )
     order_sellers = seller_states.groupBy("order_id").agg(
         F.count_distinct("seller_id").alias("n_sellers"),
-        F.first("seller_state", ignorenulls=True).alias("seller_state"),
+        F.min("seller_state").alias("seller_state"),
     )
     f = per_order.join(order_sellers, "order_id", "left")
     est_days = F.datediff(F.to_date("estimated_delivery_at"), F.to_date("purchased_at"))

@@ -202,10 +202,9 @@ def stage_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     measured size is under the broadcast threshold (it normally is) and
     shuffles otherwise. A left join keeps untranslated products.
     """
-    names = translation.select(
-        F.col("product_category_name").alias("_pt"),
-        F.col("product_category_name_english").alias("_en"),
-    ).dropDuplicates(["_pt"])
+    names = translation.groupBy(F.col("product_category_name").alias("_pt")).agg(
+        F.min("product_category_name_english").alias("_en")
+    )
     joined = products.filter(F.col("product_id").isNotNull()).join(
         names, F.col("product_category_name") == F.col("_pt"), "left"
     )

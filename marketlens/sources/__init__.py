@@ -3,6 +3,7 @@
 from marketlens.sources.raw import RawTables, conform, read_raw
 from marketlens.sources.schemas import RAW_TABLE_DDL, RAW_TABLES, raw_schema
 from marketlens.sources.tables import (
+    discard,
     ensure_checkpoint_dir,
     materialize,
     read_table,
@@ -12,6 +13,6 @@ from marketlens.sources.tables import (
 )
 
 __all__ = [
-    "RAW_TABLES", "RAW_TABLE_DDL", "RawTables", "conform", "ensure_checkpoint_dir", "materialize", "raw_schema",
+    "RAW_TABLES", "RAW_TABLE_DDL", "RawTables", "conform", "discard", "ensure_checkpoint_dir", "materialize", "raw_schema",
     "read_raw", "read_table", "table_path", "warehouse_root", "write_table",
 ]

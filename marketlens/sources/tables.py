@@ -28,6 +28,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
@@ -40,13 +42,14 @@ def write_table(
     root: str | None = None,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Replace the table's rows and schema in full and return it read back."""
+    """Replace the table's rows and schema in full, register it as ``namespace.name`` and return it read back."""
     spark = df.sparkSession
     path = table_path(spark, namespace, name, root)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    writer.option("path", path).saveAsTable(f"`{namespace}`.`{name}`")
     return spark.read.parquet(path)
 
 
@@ -54,17 +57,31 @@ def read_table(spark: SparkSession, namespace: str, name: str, root: str | None
     return spark.read.parquet(table_path(spark, namespace, name, root))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+#: Folders written by ``materialize`` in this process, by the frame that reads them.
+_materialized: dict[int, str] = {}
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once, store it in the checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, in a single job: the
     plan runs once and writes Parquet (an eager ``checkpoint()`` would run it
     twice unless cached). Later reads scan the stored files, so a lost
-    executor never forces a recomputation from the raw tables. Each call
-    writes its own folder, which the job that made it may reuse until the
-    session ends.
+    executor never forces a recomputation from the raw tables. ``discard``
+    deletes the files once nothing reads them any more.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    read = spark.read.schema(df.schema).parquet(path)
+    _materialized[read.semanticHash()] = path
+    return read
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a frame that ``materialize`` returned in this process."""
+    folder = _materialized.pop(df.semanticHash(), None)
+    if folder:
+        spark = df.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

@@ -142,32 +142,23 @@ def stream_late_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     return late_rate_by_month(spark, table_files(root, "shop_orders"))
 
 
-LATENESS = "30 days"
-
-
 def hourly_orders_by_state(
     spark: SparkSession, source: str, customers: DataFrame, max_files: int | None = None
 ) -> DataFrame:
-    """Hourly event-time order counts per customer state, 30 days of allowed lateness.
+    """Hourly event-time order counts per customer state.
 
     Orders join the staged customers (a static table) on the alias id. The
-    watermark trails the latest purchase time by 30 days, which bounds the
-    window state while still counting rows that arrive that late.
+    state holds one row per hour and state, so it stays small without a
+    watermark, and orders count however late they arrive.
     """
     orders = staging.stage_orders(read_stream(spark, source, "shop_orders", max_files))
     ts = F.col("purchased_at")
     hour_start = F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
-    # watermarks need an instant; the wall-clock purchase time is read as UTC
-    events = orders.withColumn("_event", F.timestamp_seconds(F.unix_timestamp(ts))).withColumn(
-        "window_start", hour_start
-    )
     cust = customers.select("customer_id", "customer_state")
-    joined = events.withWatermark("_event", LATENESS).join(cust, "customer_id", "left")
-    updates = joined.groupBy(
-        F.window("_event", "1 hour"), "window_start", "customer_state"
-    ).agg(
+    joined = orders.withColumn("window_start", hour_start).join(cust, "customer_id", "left")
+    updates = joined.groupBy("window_start", "customer_state").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("is_delivered")).alias("delivered_orders"),
     )

@@ -83,3 +83,15 @@ def test_load_raw_from_csv_exports(spark, small_dir):
         want = source.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in strings
                                else F.col(c) for c in source.columns])
         assert_same_frames(loaded, want)
+
+
+def test_missing_column_raises(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="incomplete-")
+    spark.read.parquet(f"{small_dir}/sellers.parquet").drop("seller_state").write.parquet(f"{folder}/sellers.parquet")
+    with pytest.raises(ValueError, match="seller_state"):
+        loading.load_raw(spark, folder, tables=("sellers",), namespace="incomplete")
+
+
+def test_loaded_tables_have_names(spark, small_dir):
+    loading.load_raw(spark, small_dir, tables=("sellers",), namespace="raw_named")
+    assert spark.table("raw_named.sellers").count() == spark.read.parquet(f"{small_dir}/sellers.parquet").count()

@@ -100,3 +100,14 @@ def test_hourly_counts_equal_batch(spark, sf_dir):
     assert_same_frames(out.select("window_start", "customer_state", "orders", "delivered_orders"),
                        want)
     rows.unpersist()
+
+
+def test_hourly_orders_count_however_late_they_arrive(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="arrivals-late-")
+    orders = read_raw(spark, sf_dir, "shop_orders")
+    customers = staging.stage_customers(read_raw(spark, sf_dir, "customers"))
+    recent = F.year("order_purchase_timestamp") == 2018
+    for i, rows in enumerate((orders.filter(recent), orders.filter(~recent))):
+        rows.coalesce(1).write.parquet(f"{folder}/arrival{i}")
+        out = streams.hourly_orders_by_state(spark, f"{folder}/arrival*/*.parquet", customers)
+    assert out.agg(F.sum("orders")).first()[0] == staging.stage_orders(orders).count()
