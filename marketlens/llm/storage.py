@@ -4,33 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from marketlens.sources.tables import ensure_checkpoint_dir
+from marketlens.sources.tables import discard, ensure_checkpoint_dir
+from marketlens.sources.tables import materialize as stored
 
-
-#: Folders written by ``stored`` in this process, by the frame that reads them.
-_stored: dict[int, str] = {}
+__all__ = ["discard", "shared_path", "stored"]
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path in the folder that the cluster shares (``spark.checkpoint.dir``)."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back, which cuts its lineage."""
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
-    read = df.sparkSession.read.schema(df.schema).parquet(path)
-    _stored[read.semanticHash()] = path
-    return read
-
-
-def discard(df: DataFrame) -> None:
-    """Delete the files behind a frame that ``stored`` returned, once nothing reads it any more."""
-    spark = df.sparkSession
-    folder = _stored.pop(df.semanticHash(), None)
-    if folder:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
