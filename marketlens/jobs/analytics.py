@@ -23,6 +23,12 @@ def seller_relocations(spark: SparkSession, root: str) -> DataFrame:
     return a.seller_relocations(Marketplace(spark, root).seller_dim)
 
 
+def seller_state_moves_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Whether moving to another state changed how fast and how punctually a seller's orders arrive."""
+    mp = Marketplace(spark, root)
+    return a.seller_state_moves(mp.seller_dim, mp.orders, mp.items)
+
+
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Retention by first-purchase cohort month and months since."""
     return a.cohort_retention(Marketplace(spark, root).facts)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import money, month_start, seconds_between, to_double
+from marketlens.functions import money, month_start, rounded_ratio, seconds_between, to_double
 from marketlens.operators.versions import changes_from_previous
 from marketlens.plans import marts
 from marketlens.sources.tables import materialize
@@ -73,6 +73,45 @@ def seller_relocations(dim: DataFrame) -> DataFrame:
     )
 
 
+def seller_state_moves(dim: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Delivery days and late rate of each seller before and after every move to another state.
+
+    Of versions that start on one day the last counts. Each stretch between
+    moves is measured once and serves as "after" of one move and "before" of
+    the next; the first begins with the seller's first version.
+    """
+    kept = dim.groupBy("seller_id", "valid_from").agg(F.max_by("seller_state", "version_number").alias("state"))
+    history = Window.partitionBy("seller_id").orderBy("valid_from")
+    stretches = (
+        kept.withColumns({"from_state": F.lag("state").over(history), "_n": F.row_number().over(history)})
+        .filter((F.col("_n") == 1) | ~F.col("state").eqNullSafe(F.col("from_state")))
+        .withColumns({"_end": F.lead("valid_from").over(history), "_moves": F.count("*").over(Window.partitionBy("seller_id"))})
+        .filter(F.col("_moves") > 1)
+    )
+    # lines are summed per seller and day first, so a large seller joins as a few rows
+    days = (
+        items.select("order_id", "seller_id")
+        .join(stretches.select("seller_id").distinct(), "seller_id", "left_semi")
+        .join(orders.filter("is_delivered").select("order_id", "order_date", "delivery_days", "delay_days"), "order_id")
+        .groupBy("seller_id", "order_date").agg(
+            F.count("*").alias("items"), F.count("delivery_days").alias("timed"),
+            F.sum("delivery_days").alias("days"), F.count_if(F.col("delay_days") > 0).alias("late"))
+    )
+    inside = (F.col("order_date") >= F.col("valid_from")) & (F.col("_end").isNull() | (F.col("order_date") < F.col("_end")))
+    keys = ["seller_id", "valid_from", "from_state", "state", "_n"]
+    measured = stretches.alias("s").join(days.alias("d"), (F.col("s.seller_id") == F.col("d.seller_id")) & inside, "left").groupBy(
+        *[F.col(f"s.{k}").alias(k) for k in keys]).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("items", "timed", "days", "late")])
+    values = {
+        "items": F.col("items"),
+        "avg_delivery_days": rounded_ratio("days", "timed", 1),
+        "late_rate_pct": rounded_ratio(F.col("late") * 100, "items", 1),
+    }
+    before = {f"{name}_before": F.lag(value).over(history) for name, value in values.items()}
+    return measured.withColumns(before).filter(F.col("_n") > 1).select(
+        "seller_id", F.col("valid_from").alias("moved_on"), "from_state", F.col("state").alias("to_state"),
+        *before, *[value.alias(f"{name}_after") for name, value in values.items()])
+
+
 # ------------------------------------------------------------------ customers
 
 
@@ -421,7 +460,6 @@ def delivery_by_state_at_purchase(
     under the state it shipped from then. Sellers or dates without a version
     form the NULL state. Means and rates are rounded half away from zero.
     """
-    from marketlens.functions import rounded_ratio
 
     located = seller_version_at(items, orders, dim)
     delivered = orders.filter(F.col("is_delivered")).select(

@@ -578,6 +578,28 @@ SELECT seller_id, count(*)::BIGINT AS versions,
 FROM c GROUP BY seller_id
 """
 
+SELLER_STATE_MOVES_SQL = f"""WITH {STAGING_CTES}, dim AS ({DIM_SELLERS_SCD}),
+kept AS (SELECT seller_id, valid_from, arg_max(seller_state, version_number) AS state FROM dim GROUP BY ALL),
+steps AS (SELECT *, lag(state) OVER w AS from_state, row_number() OVER w AS n
+          FROM kept WINDOW w AS (PARTITION BY seller_id ORDER BY valid_from)),
+bounds AS (SELECT * FROM steps WHERE n = 1 OR state IS DISTINCT FROM from_state),
+moves AS (SELECT *, lag(valid_from) OVER w AS begin_before, lead(valid_from) OVER w AS end_after
+          FROM bounds WINDOW w AS (PARTITION BY seller_id ORDER BY valid_from)),
+lines AS (SELECT i.seller_id, o.order_date, o.delivery_days, o.delay_days
+          FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id WHERE o.is_delivered),
+sides AS (SELECT m.seller_id, m.valid_from, m.from_state, m.state, l.delivery_days AS days, l.delay_days > 0 AS late,
+                 l.order_date < m.valid_from AS before, l.order_date >= m.valid_from AS after
+          FROM moves m LEFT JOIN lines l ON l.seller_id = m.seller_id AND l.order_date >= m.begin_before
+               AND (m.end_after IS NULL OR l.order_date < m.end_after)
+          WHERE m.n > 1)
+SELECT seller_id, valid_from AS moved_on, from_state, state AS to_state,
+       {', '.join(f"""count(*) FILTER ({s})::BIGINT AS items_{s},
+       (20 * sum(days) FILTER ({s}) + count(days) FILTER ({s})) // (2 * nullif(count(days) FILTER ({s}), 0)) / 10.0 AS avg_delivery_days_{s},
+       (2000 * count(*) FILTER ({s} AND late) + count(*) FILTER ({s})) // (2 * nullif(count(*) FILTER ({s}), 0)) / 10.0 AS late_rate_pct_{s}"""
+                  for s in ("before", "after"))}
+FROM sides GROUP BY ALL
+"""
+
 MONTHLY_COHORT_RETENTION_SQL = f"""WITH {FACT_CTES},
 a AS (SELECT DISTINCT customer_unique_id, {_month('order_date')} AS month FROM fct_orders
       WHERE is_delivered AND customer_unique_id IS NOT NULL),

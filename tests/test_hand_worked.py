@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 
 from marketlens.operators.checks import check_accepted_values, check_unique
-from marketlens.plans import marts, metrics, quality, staging
+from marketlens.plans import analytics, marts, metrics, quality, staging
 from marketlens.sources import raw_schema
 
 AS_OF = dt.date(2020, 4, 10)
@@ -243,3 +243,22 @@ def test_segment_rule_never_reaches_cant_lose_them(spark):
     grid = spark.createDataFrame([(r, f) for r in range(1, 6) for f in range(1, 6)], "r int, f int")
     labels = {x.s for x in grid.select(marts.segment_of(grid.r, grid.f).alias("s")).collect()}
     assert "Cant Lose Them" not in labels
+
+
+def test_seller_state_moves(spark):
+    """One seller moves twice; the version of 1 March that is corrected on the same day does not count."""
+    d = dt.date
+    dim = spark.createDataFrame(
+        [("s", "A", d(2018, 1, 1), 1), ("s", "X", d(2018, 3, 1), 2), ("s", "B", d(2018, 3, 1), 3), ("s", "B", d(2018, 4, 1), 4),
+         ("s", "A", d(2018, 6, 1), 5), ("still", "A", d(2018, 1, 1), 1)],
+        "seller_id string, seller_state string, valid_from date, version_number int")
+    orders = spark.createDataFrame(
+        [("early", d(2017, 12, 1), True, 9, 9), ("o1", d(2018, 2, 1), True, 4, 1), ("o2", d(2018, 2, 28), True, 5, 0),
+         ("o3", d(2018, 3, 1), True, None, None), ("o4", d(2018, 5, 1), False, 3, 3)],
+        "order_id string, order_date date, is_delivered boolean, delivery_days int, delay_days int")
+    items = spark.createDataFrame([(o, "s") for o in ("early", "o1", "o2", "o2", "o3", "o4")], "order_id string, seller_id string")
+    got = [tuple(r) for r in analytics.seller_state_moves(dim, orders, items).orderBy("moved_on").collect()]
+    assert got == [
+        ("s", d(2018, 3, 1), "A", "B", 3, 4.7, 33.3, 1, None, 0.0),
+        ("s", d(2018, 6, 1), "B", "A", 1, None, 0.0, 0, None, None),
+    ]

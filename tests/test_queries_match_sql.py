@@ -44,6 +44,7 @@ CASES = {
     "seller_version_at_purchase": (
         analytics.seller_version_at_purchase, ref.SELLER_VERSION_AT_PURCHASE_SQL),
     "seller_relocations": (analytics.seller_relocations, ref.SELLER_RELOCATIONS_SQL),
+    "seller_state_moves_impact": (analytics.seller_state_moves_impact, ref.SELLER_STATE_MOVES_SQL),
     "monthly_cohort_retention": (analytics.monthly_cohort_retention, ref.MONTHLY_COHORT_RETENTION_SQL),
     "rfm_segment_migration": (analytics.rfm_segment_migration, ref.RFM_SEGMENT_MIGRATION_SQL),
     "rfm_monthly_snapshots": (analytics.rfm_monthly_snapshots, ref.RFM_MONTHLY_SNAPSHOTS_SQL),
@@ -94,7 +95,7 @@ ODD = ["build_order_facts", "build_delivery_performance", "build_seller_performa
        "build_rfm_segments", "build_customer_ltv", "joined_metrics", "delivery_by_seller_state",
        "quality_report", "referential_integrity_report", "duplicate_raw_rows",
        "seller_version_at_purchase", "payment_mix", "order_payment_reconciliation",
-       "lane_distance_delivery", "lane_history_by_state_at_purchase"]
+       "seller_state_moves_impact", "lane_distance_delivery", "lane_history_by_state_at_purchase"]
 
 
 @pytest.mark.parametrize("name", ODD)
