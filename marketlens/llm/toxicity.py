@@ -40,8 +40,9 @@ _REPEATS = re.compile(r"(.)\1{2,}")
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: frozenset[str]
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    #: None when the sample lacked one of the labels
+    trees: GBTClassificationModel | None
+    calibration: IsotonicRegressionModel | None
 
 
 def _core(word: str) -> str:
@@ -135,14 +136,18 @@ def with_features(docs: DataFrame, lexicon: frozenset[str], text_col: str = "tex
 
 
 def fit(sample: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and a 0/1 ``label`` of a bounded sample that holds both labels.
+    """Learn from ``doc_id``, ``text`` and a 0/1 ``label`` of a bounded sample.
 
-    Three quarters of the sample train the lexicon and the trees, the rest the calibration.
+    Three quarters of the sample train the lexicon and the trees, the rest the
+    calibration. Unless both parts hold both labels there is nothing to learn,
+    and every text will score 0.
     """
     own = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("calibration")), F.lit(4)) != 0
     lexicon = learn_lexicon(sample.where(own))
     rows = with_features(sample.withColumn("own", own), lexicon)
     rows = stored(rows.select("own", F.col("label").cast("double").alias("label"), "features").coalesce(4), "toxicity-features")
+    if rows.select("own", "label").distinct().count() < 4:
+        return ToxicityModel(lexicon, None, None)
     rows = rows.withColumn("features", array_to_vector("features"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, minInstancesPerNode=5).fit(rows.where("own"))
     raw = _tree_score(model, rows.where("not own"))
@@ -160,6 +165,8 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
     NULL counts as an empty text; equal texts get equal scores.
     """
     rows = with_features(docs.select(id_col, text_col), model.lexicon, text_col)
+    if model.trees is None:
+        return rows.select(id_col, "features", F.lit(0.0).alias("score"))
     scored = _tree_score(model.trees, rows.withColumns({"features": array_to_vector("features"), "_array": F.col("features")}))
     scored = model.calibration.transform(scored)
     return scored.select(id_col, F.col("_array").alias("features"),

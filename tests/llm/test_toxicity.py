@@ -42,3 +42,11 @@ def test_words_common_to_both_labels_stay_out(spark):
     sample = spark.createDataFrame(rows, "text string, label int")
     assert toxicity.learn_lexicon(sample) == {"bad"}
     assert toxicity.learn_lexicon(sample.limit(0)) == frozenset()
+
+
+def test_one_label_or_none_scores_zero(spark):
+    sample = spark.createDataFrame([(i, "some text", 0) for i in range(40)], "doc_id long, text string, label int")
+    for rows in (sample, sample.limit(0)):
+        scores = toxicity.score_texts(sample, toxicity.fit(rows)).select("score").distinct().collect()
+        assert [r.score for r in scores] == [0.0]
+    assert toxicity.score_texts(sample.limit(0), toxicity.fit(sample)).count() == 0
