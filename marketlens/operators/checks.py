@@ -72,39 +72,38 @@ def _failure_count(df: DataFrame, a: Assertion) -> DataFrame:
 def run_assertions(tables: dict[str, DataFrame], assertions: list[Assertion]) -> DataFrame:
     """One row per assertion: table_name, column_name, check_name, failures, passed.
 
-    All not-null assertions of one table are answered by a single aggregate
-    over it; uniqueness and accepted-values checks each group their column.
-    The per-table results are combined with ``unionByName`` and small.
+    A table is read once for all its not-null assertions and its first unique
+    column: rows are counted per value of that column, along with the NULLs of
+    the others, and the counts are summed. Further unique columns and
+    accepted values group their own column. The per-table results are
+    combined with ``unionByName`` and small.
     """
     parts: list[DataFrame] = []
-    nn_by_table: dict[str, list[str]] = {}
-    for a in assertions:
-        if a.check_name == "not_null":
-            nn_by_table.setdefault(a.table_name, []).append(a.column_name)
-    for table, columns in nn_by_table.items():
+    answered: set[tuple[str, str, str]] = set()
+    for table in dict.fromkeys(a.table_name for a in assertions):
         df = tables[table]
-        aggs: list[Column] = [
-            F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(columns)
-        ]
-        wide = df.agg(*aggs)
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("failures"))
-                    for i, c in enumerate(columns)
-                ]
-            )
-        )
-        parts.append(
-            wide.select(stacked.alias("_r")).select(
-                F.lit(table).alias("table_name"),
-                F.col("_r.column_name").alias("column_name"),
-                F.lit("not_null").alias("check_name"),
-                F.col("_r.failures").cast("long").alias("failures"),
-            )
-        )
+        own = [a for a in assertions if a.table_name == table]
+        columns = [a.column_name for a in own if a.check_name == "not_null"]
+        key = next((a.column_name for a in own if a.check_name == "unique"), None)
+        if not columns and key is None:
+            continue
+        nulls: list[Column] = [F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(columns)]
+        found = [(c, "not_null", f"_nn{i}") for i, c in enumerate(columns)]
+        if key is None:
+            wide = df.agg(*nulls)
+        else:
+            found.append((key, "unique", "_repeated"))
+            per_value = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *nulls)
+            wide = per_value.agg(
+                F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).alias("_repeated"),
+                *[F.coalesce(F.sum(f"_nn{i}"), F.lit(0)).alias(f"_nn{i}") for i in range(len(columns))])
+        answered |= {(table, column, check) for column, check, _ in found}
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), F.col(n).cast("long").alias("failures"))
+            for column, check, n in found]))
+        parts.append(wide.select(stacked.alias("_r")).select(F.lit(table).alias("table_name"), "_r.*"))
     for a in assertions:
-        if a.check_name == "not_null":
+        if (a.table_name, a.column_name, a.check_name) in answered:
             continue
         parts.append(
             _failure_count(tables[a.table_name], a).select(
