@@ -8,7 +8,7 @@ from marketlens.jobs.build import publish_mart
 from marketlens.jobs.context import Marketplace, now_utc
 from marketlens.jobs.loading import load_seed
 from marketlens.plans import marts, quality
-from marketlens.sources import ensure_checkpoint_dir
+from marketlens.sources import ensure_checkpoint_dir, temporary_tables
 
 MART_NAMESPACE = "marts"
 REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint, passed boolean"
@@ -35,6 +35,7 @@ class QualityCheckFailed(RuntimeError):
         self.report = report
 
 
+@temporary_tables()
 def refresh_marts(
     spark: SparkSession,
     root: str,

@@ -8,11 +8,12 @@ from marketlens.sources.tables import (
     materialize,
     read_table,
     table_path,
+    temporary_tables,
     warehouse_root,
     write_table,
 )
 
 __all__ = [
     "RAW_TABLES", "RAW_TABLE_DDL", "RawTables", "conform", "discard", "ensure_checkpoint_dir", "materialize", "raw_schema",
-    "read_raw", "read_table", "table_path", "warehouse_root", "write_table",
+    "read_raw", "read_table", "table_path", "temporary_tables", "warehouse_root", "write_table",
 ]

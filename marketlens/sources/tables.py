@@ -9,6 +9,8 @@ with, never on a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,10 +80,29 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return read
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def discard(df: DataFrame) -> None:
     """Delete the files behind a frame that ``materialize`` returned in this process."""
     folder = _materialized.pop(df.semanticHash(), None)
     if folder:
-        spark = df.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _delete(df.sparkSession, folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete what ``materialize`` stored inside the block, or the decorated job, when it ends.
+
+    For jobs that have written their result by then, not for those that return
+    a frame still to be computed.
+    """
+    before = set(_materialized)
+    try:
+        yield
+    finally:
+        spark = SparkSession.getActiveSession()
+        for key in [k for k in _materialized if k not in before]:
+            _delete(spark, _materialized.pop(key))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.upsert import _exists, has_table, read_upserted, upsert_by_key
 from marketlens.plans import marts, staging
-from marketlens.sources import materialize, raw_schema
+from marketlens.sources import materialize, raw_schema, temporary_tables
 
 ORDER_TABLES = ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")
 
@@ -51,6 +51,7 @@ class OrderFactsRefresher:
             return self.spark.read.parquet(self._landing(table)).drop("batch")
         return self.spark.createDataFrame([], raw_schema(table))
 
+    @temporary_tables()
     def apply(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         """Land one batch (absent tables count as empty) and merge the touched orders."""
         if self.committed(batch_id):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import month_start
 from marketlens.operators.upsert import read_upserted, upsert_by_key
 from marketlens.plans import marts, staging
-from marketlens.sources import RawTables, materialize, raw_schema
+from marketlens.sources import RawTables, materialize, raw_schema, temporary_tables
 from marketlens.streaming.runner import checkpoint_path, run_until_caught_up, sink_path
 
 
@@ -183,6 +183,7 @@ def stream_hourly_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
     return hourly_orders_by_state(spark, table_files(root, "shop_orders"), customers)
 
 
+@temporary_tables()
 def delivery_performance_stream(
     spark: SparkSession,
     source: str,

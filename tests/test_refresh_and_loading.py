@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.jobs import loading, refresh
-from marketlens.sources import raw_schema, read_table
+from marketlens.sources import ensure_checkpoint_dir, raw_schema, read_table
 from marketlens.sources.csv import read_csv, write_csv
 from tests.compare import assert_same_frames
 
@@ -95,3 +97,11 @@ def test_missing_column_raises(spark, small_dir):
 def test_loaded_tables_have_names(spark, small_dir):
     loading.load_raw(spark, small_dir, tables=("sellers",), namespace="raw_named")
     assert spark.table("raw_named.sellers").count() == spark.read.parquet(f"{small_dir}/sellers.parquet").count()
+
+
+def test_refresh_leaves_no_intermediate_tables(spark, small_dir):
+    folder = urlparse(ensure_checkpoint_dir(spark)).path + "/materialized"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert refresh.refresh_marts(spark, small_dir, strict=False, namespace="tidy_marts").count() == 55
+    assert set(os.listdir(folder)) == before
+    assert spark.table("tidy_marts.fct_rfm_segments").count() > 0
