@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs.context import Marketplace
 from marketlens.plans import marts
+from marketlens.sources import materialize
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -50,7 +51,7 @@ def approx_rfm_scores(spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF)
     customer is scored against them with plain comparisons, so equal values
     share a score and no ranking shuffle is needed.
     """
-    base = marts.rfm_base(Marketplace(spark, root, as_of).facts, as_of)
+    base = materialize(marts.rfm_base(Marketplace(spark, root, as_of).facts, as_of))
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = base.agg(
         *[

@@ -143,12 +143,27 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     )
 
 
-def facts_as_of(facts: DataFrame, dates: Sequence[_dt.date], col: str = "_as_of") -> DataFrame:
-    """Each fact row once per scoring date on or after its order date."""
-    arr = F.array(*[F.lit(d) for d in sorted(dates)])
-    return facts.withColumn(
-        col, F.explode(F.filter(arr, lambda d: d >= F.col("order_date")))
-    )
+def totals_over_dates(facts: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
+    """Each customer's purchase totals up to every scoring date ``as_of``.
+
+    Orders are summed once per customer and interval between scoring dates, and
+    these sums accumulate over the dates; single orders are never copied.
+    """
+    scoring = F.array(*[F.lit(d) for d in sorted(dates)])
+    since = F.array_min(F.filter(scoring, lambda d: d >= F.col("order_date")))
+    sums = marts.purchase_totals(facts.withColumn("_since", since).filter("_since IS NOT NULL"), "_since")
+    history = Window.partitionBy("customer_unique_id").orderBy("_since")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = sums.select(
+        "customer_unique_id",
+        "_since",
+        F.lead("_since").over(history).alias("_until"),
+        F.max("last_date").over(so_far).alias("last_date"),
+        F.sum("frequency").over(so_far).alias("frequency"),
+        F.sum("revenue").over(so_far).alias("revenue"),
+    )
+    valid = F.filter(scoring, lambda d: (d >= F.col("_since")) & (F.col("_until").isNull() | (d < F.col("_until"))))
+    return running.withColumn("as_of", F.explode(valid)).drop("_since", "_until")
 
 
 def rfm_over_dates(facts: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
@@ -157,8 +172,7 @@ def rfm_over_dates(facts: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
     All dates are ranked in one pass: the exact quintile operator treats each
     date as its own group.
     """
-    base = marts.rfm_base(facts_as_of(facts, dates), date_col="_as_of")
-    base = materialize(base)
+    base = materialize(marts.rfm_measures(totals_over_dates(facts, dates), F.col("as_of")).withColumn("_as_of", F.col("as_of_date")))
     return marts.score_rfm(base, group_cols=["_as_of"]).drop("_as_of")
 
 
@@ -403,7 +417,7 @@ def haversine_km(lat1, lng1, lat2, lng2):
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))  # least() would turn NULL into 1
 
 
 def distance_band(km):
@@ -421,9 +435,9 @@ def delivery_by_distance(
     """Delivered order lines by seller-to-customer distance band.
 
     Each line of a delivered order is placed by the distance between the
-    centroids of its seller's and its customer's zip prefixes. Centroids are
-    one row per zip, so both lookups are joins on a key that is unique on
-    the small side; lines without a known centroid form the NULL band.
+    centroids of its seller's and its customer's zip prefixes. Lines are summed
+    per seller and customer zip before the lookups, so a large seller joins as
+    one row per zip; lines without a known centroid form the NULL band.
     """
     cent = zip_centroids(points)
     delivered = orders.filter(F.col("is_delivered")).select(
@@ -433,6 +447,9 @@ def delivery_by_distance(
         delivered.join(customers.select("customer_id", F.col("zip_code").alias("c_zip")),
                        "customer_id", "left")
         .join(items.select("order_id", "seller_id"), "order_id")
+        .groupBy("seller_id", "c_zip").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("delivery_days").alias("days"),
+            F.count("delivery_days").alias("timed"), F.count_if(F.col("delay_days") > 0).alias("late"))
         .join(sellers.select("seller_id", F.col("zip_code").alias("s_zip")), "seller_id", "left")
     )
     c = cent.select(F.col("zip_code").alias("c_zip"), F.col("lat").alias("c_lat"),
@@ -441,12 +458,11 @@ def delivery_by_distance(
                     F.col("lng").alias("s_lng"))
     placed = lines.join(c, "c_zip", "left").join(s, "s_zip", "left")
     km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
-    late = F.count_if(F.col("delay_days") > 0)
-    return placed.groupBy(distance_band(km).alias("distance_band")).agg(
-        F.count(F.lit(1)).alias("item_rows"),
-        F.avg(km).alias("avg_distance_km"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
-        (late / F.count(F.lit(1))).alias("late_rate"),
+    return placed.withColumn("km", km).groupBy(distance_band(F.col("km")).alias("distance_band")).agg(
+        F.sum("lines").alias("item_rows"),
+        (F.sum(F.col("km") * F.col("lines")) / F.sum("lines")).alias("avg_distance_km"),
+        F.try_divide(F.sum("days"), F.sum("timed")).alias("avg_delivery_days"),
+        (F.sum("late") / F.sum("lines")).alias("late_rate"),
     )
 
 

@@ -238,30 +238,32 @@ def segment_of(r: Column, f: Column) -> Column:
     )
 
 
-def rfm_base(facts: DataFrame, as_of=DEFAULT_AS_OF, date_col: str | None = None) -> DataFrame:
-    """Recency, frequency and monetary per customer from delivered, priced orders.
-
-    With ``date_col``, ``facts`` carries a scoring date per row and customers
-    are aggregated per scoring date, recency counted from that date.
-    """
-    keys = [date_col] if date_col else []
+def purchase_totals(facts: DataFrame, *keys: str) -> DataFrame:
+    """Last date, number and exact revenue of each customer's delivered, priced orders, per further ``keys``."""
     src = facts.filter(F.col("is_delivered") & F.col("gross_revenue").isNotNull())
-    agg = src.groupBy(*keys, "customer_unique_id").agg(
-        F.max("order_date").alias("_last"),
+    return src.groupBy("customer_unique_id", *keys).agg(
+        F.max("order_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(money("gross_revenue")).alias("_money"),
+        F.sum(money("gross_revenue")).alias("revenue"),
     )
-    as_of_col = F.col(date_col) if date_col else F.lit(as_date(as_of))
-    return agg.select(
-        *keys,
+
+
+def rfm_measures(totals: DataFrame, as_of: Column) -> DataFrame:
+    """Recency, frequency and monetary on the scoring date ``as_of`` from ``purchase_totals``."""
+    return totals.select(
         "customer_unique_id",
-        F.datediff(as_of_col, F.col("_last")).alias("recency_days"),
+        F.datediff(as_of, F.col("last_date")).alias("recency_days"),
         "frequency",
-        round_half_away("_money", 2).alias("monetary"),
-        as_of_col.alias("as_of_date"),
+        round_half_away("revenue", 2).alias("monetary"),
+        as_of.alias("as_of_date"),
     )
 
 
+def rfm_base(facts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary per customer from delivered, priced orders."""
+    return rfm_measures(purchase_totals(facts), F.lit(as_date(as_of)))
+
+
 def score_rfm(base: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Whole-table quintiles of recency, frequency and monetary, then the segment."""
     group_cols = group_cols or []

@@ -828,10 +828,10 @@ cent AS (SELECT geolocation_zip_code_prefix AS zip_code, avg(geolocation_lat) AS
                 avg(geolocation_lng) AS lng FROM geolocation GROUP BY 1),
 placed AS (
   SELECT o.delivery_days, o.delay_days,
-         2 * 6371.0 * asin(sqrt(least(
+         CASE WHEN sc.lat IS NOT NULL AND cc.lat IS NOT NULL THEN 2 * 6371.0 * asin(sqrt(least(
            pow(sin((radians(cc.lat) - radians(sc.lat)) / 2), 2)
            + cos(radians(sc.lat)) * cos(radians(cc.lat))
-             * pow(sin((radians(cc.lng) - radians(sc.lng)) / 2), 2), 1.0))) AS km
+             * pow(sin((radians(cc.lng) - radians(sc.lng)) / 2), 2), 1.0))) END AS km
   FROM stg_orders o
   LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
   JOIN stg_order_items i ON o.order_id = i.order_id
