@@ -49,6 +49,12 @@ def _manifest(spark: SparkSession, path: str) -> Row | None:
     return max(rows, key=lambda r: r.version, default=None)
 
 
+def table_buckets(spark: SparkSession, path: str, buckets: int | None = None) -> int:
+    """Buckets of the table at ``path``, or what a new one would get: ``buckets`` or the session setting."""
+    manifest = _manifest(spark, path)
+    return manifest.buckets if manifest else buckets or bucket_count(spark)
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """An upserted table exists at ``path``."""
     return _manifest(spark, path) is not None

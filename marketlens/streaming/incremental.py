@@ -2,8 +2,8 @@
 
 Order facts: each batch of the five order-level raw tables is landed, the
 orders it touches are found (by order id, or through a changed customer
-alias), and only those orders' fact rows are recomputed from everything
-landed so far and merged into the fact table. Seller dimension: new change
+alias), and only those orders' fact rows are recomputed from what has landed
+in their hash buckets and merged into the fact table. Seller dimension: new change
 rows are merged by rebuilding only the sellers they touch.
 """
 
@@ -14,19 +14,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.upsert import _exists, has_table, read_upserted, upsert_by_key
+from marketlens.operators.upsert import BUCKET, _exists, has_table, read_upserted, table_buckets, upsert_by_key, with_bucket
 from marketlens.plans import marts, staging
 from marketlens.sources import materialize, raw_schema, temporary_tables
 
 ORDER_TABLES = ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")
+#: Which orders a customer alias has, so that a changed alias finds them without a scan of all orders.
+ALIAS_ORDERS = "alias_orders"
+_BY_CUSTOMER = ("customers", ALIAS_ORDERS)
 
 
 class OrderFactsRefresher:
     """Keeps an order fact table equal to a full rebuild over all rows received.
 
     Layout under ``state_root``: ``landing/<table>/batch=<id>`` holds each
-    batch's raw rows (rewriting a batch replaces only its own folder),
-    ``order_facts`` is the bucketed fact table and ``commits/<id>`` marks a
+    batch's raw rows (rewriting a batch replaces only its own folder), split
+    by a hash bucket of the order or customer id, so that a batch reads only
+    the buckets it touches. There are as many buckets as the fact table has;
+    the smaller batches are beside the whole, the more pay off. ``order_facts`` is the bucketed fact table and ``commits/<id>`` marks a
     finished batch. A rerun skips committed batches, so a restart resumes
     after the last committed one.
     """
@@ -46,10 +51,24 @@ class OrderFactsRefresher:
     def committed(self, batch_id: int) -> bool:
         return _exists(self.spark, f"{self.root}/commits/{batch_id}")
 
-    def _landed(self, table: str) -> DataFrame:
-        if _exists(self.spark, self._landing(table)):
-            return self.spark.read.parquet(self._landing(table)).drop("batch")
-        return self.spark.createDataFrame([], raw_schema(table))
+    def _bucketed(self, table: str, rows: DataFrame) -> DataFrame:
+        key = "customer_id" if table in _BY_CUSTOMER else "order_id"
+        return with_bucket(rows, [key], table_buckets(self.spark, self.facts_path, self.buckets))
+
+    def _land(self, table: str, batch_id: int, rows: DataFrame) -> None:
+        (
+            self._bucketed(table, rows).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+            .parquet(f"{self._landing(table)}/batch={batch_id}")
+        )
+
+    def _landed(self, table: str, keys: DataFrame) -> DataFrame:
+        """All landed rows with one of the distinct ``keys`` (one column), read from their buckets alone."""
+        schema = raw_schema("shop_orders" if table == ALIAS_ORDERS else table)
+        if not _exists(self.spark, self._landing(table)):
+            return self.spark.createDataFrame([], schema)
+        buckets = [r[0] for r in self._bucketed(table, keys).select(BUCKET).distinct().collect()]
+        rows = self.spark.read.parquet(self._landing(table)).filter(F.col(BUCKET).isin(buckets))
+        return rows.drop("batch", BUCKET).join(keys, keys.columns, "left_semi")
 
     @temporary_tables()
     def apply(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
@@ -57,8 +76,9 @@ class OrderFactsRefresher:
         if self.committed(batch_id):
             return
         for table, rows in batch.items():
-            rows.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch_id}")
-        landed = {t: self._landed(t) for t in ORDER_TABLES}
+            self._land(table, batch_id, rows)
+        if "shop_orders" in batch:
+            self._land(ALIAS_ORDERS, batch_id, batch["shop_orders"].select("customer_id", "order_id"))
 
         ids = [
             batch[t].select("order_id")
@@ -66,31 +86,23 @@ class OrderFactsRefresher:
             if t in batch
         ]
         if "customers" in batch:
-            aliases = batch["customers"].select("customer_id").filter(F.col("customer_id").isNotNull())
-            ids.append(
-                landed["shop_orders"].join(aliases, "customer_id", "left_semi").select("order_id")
-            )
+            aliases = batch["customers"].select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+            ids.append(self._landed(ALIAS_ORDERS, aliases).select("order_id"))
         if ids:
             touched = materialize(
                 reduce(DataFrame.unionByName, ids).filter(F.col("order_id").isNotNull()).distinct()
             )
-            self._merge(landed, touched)
+            self._merge(touched)
         self._commit(batch_id)
 
-    def _merge(self, landed: dict[str, DataFrame], touched: DataFrame) -> None:
-        def only_touched(table: str) -> DataFrame:
-            return landed[table].join(touched, "order_id", "left_semi")
-
-        orders = only_touched("shop_orders")
-        customers = landed["customers"].join(
-            orders.select("customer_id").distinct(), "customer_id", "left_semi"
-        )
+    def _merge(self, touched: DataFrame) -> None:
+        orders = self._landed("shop_orders", touched)
         facts = marts.order_facts(
             staging.stage_orders(orders),
-            staging.stage_order_items(only_touched("order_items")),
-            staging.stage_order_payments(only_touched("order_payments")),
-            staging.stage_order_reviews(only_touched("order_reviews")),
-            staging.stage_customers(customers),
+            staging.stage_order_items(self._landed("order_items", touched)),
+            staging.stage_order_payments(self._landed("order_payments", touched)),
+            staging.stage_order_reviews(self._landed("order_reviews", touched)),
+            staging.stage_customers(self._landed("customers", orders.select("customer_id").distinct())),
         )
         upsert_by_key(facts, self.facts_path, ["order_id"], self.buckets, delete_keys=touched)
 
