@@ -50,40 +50,34 @@ def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     return points.withColumn("cluster", best.cast("int")).withColumn("distance", F.sqrt(best_d))
 
 
-def kmeans_fixed_point(
-    points: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100
-) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k-means to a fixed point: every centre is the mean of its members.
 
     Spark ML's k-means (k-means|| start, distributed Lloyd steps) finds the
-    centres; a few more Lloyd rounds over the DataFrame then run until the
-    assignment no longer changes, so the returned clusters are an exact
-    fixed point. An empty cluster is reseeded with the point farthest from
-    its centre. Each round is one small aggregate of k rows.
+    centres; Lloyd rounds over the DataFrame then run until no point changes
+    its cluster, which doesn't depend on the last digits of the means. An empty
+    cluster is reseeded with the point farthest from its centre. Each round is
+    one small aggregate of k rows.
     """
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
-    assigned = _assign(points, centers)
-    for _ in range(max_rounds):
+    assigned = _assign(points, centers).withColumn("_was", F.lit(-1))
+    while True:
         stats = assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in FEATURES]
+            F.count_if(F.col("cluster") != F.col("_was")).alias("moved"), *[F.avg(c).alias(c) for c in FEATURES]
         ).collect()
-        by_cluster = {r["cluster"]: r for r in stats}
-        new = []
-        for i in range(k):
-            r = by_cluster.get(i)
-            new.append([float(r[c]) for c in FEATURES] if r else None)
-        if any(c is None for c in new):
+        if not any(r["moved"] for r in stats):
+            return assigned.select("customer_unique_id", "cluster", "distance")
+        means = {r["cluster"]: [float(r[c]) for c in FEATURES] for r in stats}
+        if len(means) < k:
             far = assigned.orderBy(F.col("distance").desc()).select(*FEATURES).first()
-            new = [c if c is not None else [float(far[f]) for f in FEATURES] for c in new]
-        if new == centers:
-            break
-        centers = new
-        assigned = _assign(points, centers)
-    return assigned.select("customer_unique_id", "cluster", "distance")
+            means = {i: means.get(i, [float(x) for x in far]) for i in range(k)}
+        before = _assign(points, centers).withColumnRenamed("cluster", "_was")
+        centers = [means[i] for i in range(k)]
+        assigned = _assign(before, centers)
 
 
 # ----------------------------------------------------------- late deliveries
