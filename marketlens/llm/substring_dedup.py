@@ -8,7 +8,9 @@ windows share and neighbouring windows mostly share too.
 
 1. Anchors that occur in one document only are set aside.
 2. Runs of windows with a shared anchor are cut out as segments. Equal segments
-   are combined, then dealt into shards by anchor.
+   are combined, then dealt into shards by anchor. Windows of an anchor too
+   common for one shard go by a hash of all their words instead: equal ones
+   still meet, and the anchor spreads over many tasks.
 3. Each shard builds a compressed FM-index of its segments; a backward search
    over every window finds its range of occurrences and the earliest document
    among them.
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -35,6 +38,8 @@ from marketlens.llm.wordwise import GROUP_CHARS, text_groups
 GROUP_WORDS = 5
 _SHARD_WORDS = 100_000
 _MAX_WORDS = 600_000
+#: An anchor with more windows than this is common; the segments of any other fit in one task.
+COMMON_WINDOWS = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,18 +110,35 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 
 
 def _scan(rows: DataFrame, window: int) -> DataFrame:
-    """The anchors of every document."""
+    """The anchors of every document, with the number of windows in each run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_groups(batch, "text"):
-                text, _, _, anchor = anchors(*_split(texts), window)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(anchor)], ["doc_id", "anchor"])
+                text, _, windows, anchor = anchors(*_split(texts), window)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(text)), pa.array(anchor), pa.array(windows)], ["doc_id", "anchor", "windows"])
+
+    return rows.mapInArrow(run, "doc_id long, anchor long, windows long")
+
 
-    return rows.mapInArrow(run, "doc_id long, anchor long")
+def _single_windows(part: pa.RecordBatch, words: list[list[bytes]], text: np.ndarray, start: np.ndarray, windows: np.ndarray,
+                    window: int) -> pa.RecordBatch:
+    """Every window of some runs as a row of its own, named by 128 bits of hash."""
+    text = np.repeat(text, windows)
+    start = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(len(text))
+    digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[t][s : s + window])) for t, s in zip(text.tolist(), start.tolist(), strict=True))
+    halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays(
+        [part.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()),
+         pa.nulls(len(text), pa.binary())], ["doc_id", "start", "anchor", "digest", "words"])
 
 
 def _segments(rows: DataFrame, window: int) -> DataFrame:
-    """Stretches of words whose windows have one of the document's ``shared`` anchors."""
+    """Stretches of words whose windows have one of the document's ``shared`` anchors.
+
+    Windows of its ``common`` anchors come one by one, without their words:
+    ``anchor`` and ``digest`` are then the halves of a hash of all of them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[tuple[int, int]] = set()  # segments whose words this task has sent before
         for part, words in _unpacked(batches):
@@ -128,6 +150,10 @@ def _segments(rows: DataFrame, window: int) -> DataFrame:
             numbers, own = np.unique(np.concatenate([shared.flatten().to_numpy(), anchor]), return_inverse=True)
             pairs = np.concatenate([owner, text]) * len(numbers) + own
             keep = np.flatnonzero(np.isin(pairs[len(owner) :], pairs[: len(owner)]))
+            common = np.isin(anchor[keep], part.column("common").flatten().to_numpy())
+            if common.any():
+                yield _single_windows(part, words, *(x[keep[common]] for x in (text, start, windows)), window)
+                keep = keep[~common]
             cut = [b" ".join(words[t][s : s + n + window - 1]) for t, s, n in
                    zip(text[keep].tolist(), start[keep].tolist(), windows[keep].tolist(), strict=True)]
             digests = [xxhash.xxh64_intdigest(c) - (1 << 63) for c in cut]
@@ -183,6 +209,12 @@ def _search(distinct: DataFrame, window: int) -> DataFrame:
         held: list[tuple[int, int, bytes, int]] = []
         size = 0
         for batch in batches:
+            # a window without words was compared by its hash
+            alone = batch.filter(pc.is_null(batch.column("words")))
+            if alone.num_rows:
+                earliest = pa.ListArray.from_arrays(pa.array(np.arange(alone.num_rows + 1), pa.int32()), alone.column("first_id"))
+                yield pa.RecordBatch.from_arrays([alone.column("anchor"), alone.column("digest"), earliest], ["anchor", "digest", "earliest"])
+                batch = batch.filter(pc.is_valid(batch.column("words")))
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "words", "first_id")), strict=True):
                 if size >= 6 * _SHARD_WORDS and row[0] != held[-1][0]:
                     yield found(held)
@@ -200,8 +232,11 @@ def repeated_windows(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
     found = stored(_scan(rows, window), "anchors")
     # an anchor that one document holds twice passes too and drops out in the search
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    per_document = stored(found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "shared-anchors")
+    shared = found.groupBy("anchor").agg(F.count("*").alias("runs"), (F.sum("windows") > COMMON_WINDOWS).alias("common")).where("runs > 1")
+    per_document = stored(
+        found.select("doc_id", "anchor").join(shared.select("anchor", "common"), "anchor").groupBy("doc_id")
+        .agg(F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias("common")),
+        "shared-anchors")
     discard(found)
     segments = stored(_segments(_packed(rows).join(per_document, "doc_id"), window), "segments")
     distinct = segments.groupBy("anchor", "digest").agg(F.max("words").alias("words"), F.min("doc_id").alias("first_id"))

@@ -56,3 +56,23 @@ def test_small_rows(spark):
     assert got.pop(None) == (20, 0, pool[0])
     assert got == expected(docs)
     assert substring_dedup.remove_repeats(rows.limit(0)).count() == 0
+
+
+def test_common_anchor_spreads(spark, monkeypatch):
+    """One line in every text, with other words around it each time, does not end up in one shard."""
+    monkeypatch.setattr(substring_dedup, "COMMON_WINDOWS", 20)
+    line = " ".join(f"licence{i}" for i in range(14))
+    docs = {i: " ".join([*(f"a{i}x{k}" for k in range(15)), line, *(f"b{i}x{k}" for k in range(15))]) for i in range(120)}
+    docs |= {200: "one " * 300, 201: "two one " + "one " * 300}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    shards = []
+    search = substring_dedup._search
+
+    def watched(distinct, window):
+        shards.extend(r["count"] for r in distinct.groupBy("anchor").count().collect())
+        return search(distinct, window)
+
+    monkeypatch.setattr(substring_dedup, "_search", watched)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(rows).collect()}
+    assert got == expected(docs)
+    assert max(shards) <= 20
