@@ -25,10 +25,10 @@ _DAYS = 270  # squared: dates up to August 2099
 
 _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 _IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-_DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w|[./-]\d)"
+_DATE = r"(?<![\w./-])(?:\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\w|[./-]\d)"
 _SSN = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 _PHONE = (r"(?<!\w)\+\d(?:[ .()-]{0,2}\d){7,14}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)"
-          r"|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\w|[.-]\d)")
+          r"|(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w|[.-]\d)")
 _CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|[.-]\d)"
 _ANY = "|".join((_EMAIL, _IPV4, _DATE, _SSN, _PHONE, _CARD))
 
@@ -113,13 +113,17 @@ def _ipv4(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Month first in dates with slashes, unless only day first makes a date."""
-    formats = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+    """Month first in dates with slashes, unless only day first makes a date.
+
+    A date with a one-digit day or month gets one without leading zeros.
+    """
+    formats = ("yyyy-M-d", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy")
+    short = found.rlike(r"(?<!\d)\d(?!\d)")
 
     def moved(day: Column, form: str) -> Column:
         at = F.datediff(day, F.lit(_FIRST_DAY).cast("date")).cast("long")
         new = F.date_add(F.lit(_FIRST_DAY).cast("date"), permute(at, _DAYS, _DAYS, key, "date").cast("int"))
-        return F.when(at.between(0, _DAYS * _DAYS - 1), F.date_format(new, form))
+        return F.when(at.between(0, _DAYS * _DAYS - 1), F.call_function("date_format", new, F.when(short, form).otherwise(form.replace("d", "dd").replace("M", "MM"))))
 
     return F.coalesce(*(moved(F.try_to_timestamp(found, F.lit(f)).cast("date"), f) for f in formats))
 
@@ -129,8 +133,8 @@ def _email(found: Column, key: str) -> Column:
 
 
 _KINDS: tuple[tuple[str, Callable[[Column, str], Column]], ...] = (
-    ("@", _email), (r"^\d{1,3}(?:\.\d{1,3}){3}$", _ipv4), (r"^(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})$", _date),
-    (r"^\d{3}-\d\d-\d{4}$", _ssn), (r"^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$", _phone), ("", _card))
+    ("@", _email), (r"^\d{1,3}(?:\.\d{1,3}){3}$", _ipv4), (r"^(?:\d{4}-\d\d?-\d\d?|\d\d?([./])\d\d?\1\d{4})$", _date),
+    (r"^\d{3}-\d\d-\d{4}$", _ssn), (r"^[+(]|^(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}$", _phone), ("", _card))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -36,6 +36,8 @@ def test_formats(spark):
         "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}", "(212) 555-0187": r"\(\d{3}\) \d{3}-\d{4}", "+49 170 5550123": r"\+\d\d \d{3} \d{7}",
         "144.137.247.239": r"\d+\.\d+\.\d+\.\d+", "123-45-6789": r"\d{3}-\d\d-\d{4}",
         "2021-03-04": r"\d{4}-\d\d-\d\d", "31.12.1999": r"\d\d\.\d\d\.\d{4}", "25/12/2001": r"\d\d/\d\d/\d{4}",
+        "5.3.1999": r"[1-9]\d?\.[1-9]\d?\.\d{4}", "7/4/1976": r"[1-9]\d?/[1-9]\d?/\d{4}", "2003-7-14": r"\d{4}-[1-9]\d?-[1-9]\d?",
+        "212 555 0187": r"\d{3} \d{3} \d{4}", "1-212-555-0187": r"1-\d{3}-\d{3}-\d{4}", "1 212 555 0187": r"1 \d{3} \d{3} \d{4}",
         "jo.do@mail.example.org": r"user-[0-9a-f]{15}@example\.com",
     }
     got = moved(spark, [f"a {v}, b {v}! ({v})" for v in found])
