@@ -83,6 +83,12 @@ def anchors(words: list[list[bytes]], counts: np.ndarray, window: int) -> tuple[
     return text[new], starts, np.diff(np.append(new, len(windows))), least[new].view(np.int64)
 
 
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts; ``text_id`` tells different texts under one id apart, whose words have places of their own."""
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), text.alias("text"))
+
+
 def _packed(rows: DataFrame) -> DataFrame:
     """Texts compressed one by one, for the joins that must move them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +96,10 @@ def _packed(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for part, texts in text_groups(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([pack(t.encode()) for t in texts], pa.binary())], ["doc_id", "packed"])
+                    [part.column("doc_id"), part.column("text_id"), pa.array([pack(t.encode()) for t in texts], pa.binary())],
+                    ["doc_id", "text_id", "packed"])
 
-    return rows.mapInArrow(run, "doc_id long, packed binary")
+    return rows.mapInArrow(run, "doc_id long, text_id long, packed binary")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -129,8 +136,9 @@ def _single_windows(part: pa.RecordBatch, words: list[list[bytes]], text: np.nda
     digests = b"".join(xxhash.xxh3_128_digest(b" ".join(words[t][s : s + window])) for t, s in zip(text.tolist(), start.tolist(), strict=True))
     halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()),
-         pa.nulls(len(text), pa.binary())], ["doc_id", "start", "anchor", "digest", "words"])
+        [part.column("doc_id").take(pa.array(text)), part.column("text_id").take(pa.array(text)), pa.array(start),
+         pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pa.nulls(len(text), pa.binary())],
+        ["doc_id", "text_id", "start", "anchor", "digest", "words"])
 
 
 def _segments(rows: DataFrame, window: int) -> DataFrame:
@@ -163,10 +171,11 @@ def _segments(rows: DataFrame, window: int) -> DataFrame:
                 elif len(sent) < _MAX_WORDS:
                     sent.add(segment)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(text[keep])), pa.array(start[keep]), pa.array(anchor[keep]),
-                 pa.array(digests, pa.int64()), pa.array(cut, pa.binary())], ["doc_id", "start", "anchor", "digest", "words"])
+                [part.column("doc_id").take(pa.array(text[keep])), part.column("text_id").take(pa.array(text[keep])), pa.array(start[keep]),
+                 pa.array(anchor[keep]), pa.array(digests, pa.int64()), pa.array(cut, pa.binary())],
+                ["doc_id", "text_id", "start", "anchor", "digest", "words"])
 
-    return rows.mapInArrow(run, "doc_id long, start long, anchor long, digest long, words binary")
+    return rows.mapInArrow(run, "doc_id long, text_id long, start long, anchor long, digest long, words binary")
 
 
 def earliest_occurrences(segments: list[bytes], first_ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -228,8 +237,8 @@ def _search(distinct: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document with repeats: its id and ``windows``, the first words of windows that an earlier document holds."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
+    """Per text with repeats: ``doc_id``, ``text_id`` and ``windows``, the first words of windows that an earlier document holds."""
+    rows = _rows(docs, id_col, text_col).where("doc_id is not null")
     found = stored(_scan(rows, window), "anchors")
     # an anchor that one document holds twice passes too and drops out in the search
     shared = found.groupBy("anchor").agg(F.count("*").alias("runs"), (F.sum("windows") > COMMON_WINDOWS).alias("common")).where("runs > 1")
@@ -244,8 +253,8 @@ def repeated_windows(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     repeats = F.filter(
         F.transform("earliest", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), lambda at: at.isNotNull())
     windows = stored(
-        segments.drop("words").join(earliest, ["anchor", "digest"]).select("doc_id", repeats.alias("windows"))
-        .where(F.size("windows") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("windows")).alias("windows")),
+        segments.drop("words").join(earliest, ["anchor", "digest"]).select("doc_id", "text_id", repeats.alias("windows"))
+        .where(F.size("windows") > 0).groupBy("doc_id", "text_id").agg(F.flatten(F.collect_list("windows")).alias("windows")),
         "repeated-windows")
     discard(per_document)
     discard(segments)
@@ -261,7 +270,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     an id count as one document among the others.
     """
     windows = repeated_windows(docs, window, id_col, text_col)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    rows = _rows(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _unpacked(batches):
@@ -278,5 +287,5 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
                 [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    out = _packed(rows).join(windows, "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_text string")
+    out = _packed(rows).join(windows, ["doc_id", "text_id"], "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_text string")
     return out.withColumnRenamed("doc_id", id_col)

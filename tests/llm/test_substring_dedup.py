@@ -76,3 +76,12 @@ def test_common_anchor_spreads(spark, monkeypatch):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(rows).collect()}
     assert got == expected(docs)
     assert max(shards) <= 20
+
+
+def test_texts_under_one_id(spark):
+    """Each text loses its own repeats only, whatever else has its id; repeated rows come out alike."""
+    passage, own = (" ".join(f"{w}{i}" for i in range(20)) for w in ("p", "q"))
+    docs = [(1, passage), (2, f"{own} {passage}"), (2, "short text"), (2, f"{passage} {own}"), (3, passage), (3, passage)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(rows).collect())
+    assert got == [(1, 20, 0, passage), (2, 2, 0, "short text"), (2, 40, 20, own), (2, 40, 20, own), (3, 20, 20, ""), (3, 20, 20, "")]
