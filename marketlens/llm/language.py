@@ -4,6 +4,8 @@ A word's scripts (Latin, Greek, Han, ...) leave the languages that were learned
 with them; character sequences score the word under each. A Viterbi search
 finds the best labelling of all words when every change of language costs a
 penalty, so single borrowed words don't break a span but a quoted passage does.
+Scripts without spaces run on for whole paragraphs; such long words are cut
+into pieces, which the search labels one by one.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ SCRIPTS = (
     (0xAC00, "Hangul"), (0xD800, "other"), (0xF900, "Han"), (0xFB00, "other"), (0x20000, "Han"),
 )
 _STARTS = np.array([s for s, _ in SCRIPTS])
+_NAMES = np.unique([name for _, name in SCRIPTS], return_inverse=True)[1]
 _GRAM_CHARS = 3
 _MAX_WORD = 40
 _RULED_OUT = -1e4
@@ -47,13 +50,33 @@ class LanguageModel:
     key: str
 
 
+def _pieces(word: str) -> list[str]:
+    """A word in pieces of at most 40 letters of one script; a space leads all but the first."""
+    letters = np.flatnonzero(np.fromiter(map(str.isalpha, word), bool, len(word)))
+    if len(letters) <= _MAX_WORD:
+        return [word]
+    codes = np.frombuffer(word.encode("utf-32-le"), "<u4")[letters]
+    script = _NAMES[np.searchsorted(_STARTS, codes, side="right") - 1]
+    runs = np.flatnonzero(np.append(True, script[1:] != script[:-1]))
+    place = np.arange(len(letters)) - np.repeat(runs, np.diff(np.append(runs, len(letters))))
+    cuts = [*letters[place % _MAX_WORD == 0][1:].tolist(), len(word)]
+    return [word[: cuts[0]], *(" " + word[a:b] for a, b in zip(cuts, cuts[1:], strict=False))]
+
+
+def split_words(text: str) -> list[str]:
+    """Words parted by white space, long ones in pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= _MAX_WORD:
+        return words
+    return [piece for word in words for piece in (_pieces(word) if len(word) > _MAX_WORD else (word,))]
+
+
 def _letters(word: str) -> str:
     return "".join(filter(str.isalpha, word.lower()))
 
 
 def _grams(letters: str) -> Iterator[str]:
-    # very long runs of letters are no words; their start and end say enough about the language
-    text = f"^{letters if len(letters) <= _MAX_WORD else letters[:20] + letters[-20:]}$"
+    text = f"^{letters}$"
     for n in range(1, _GRAM_CHARS + 1):
         for i in range(len(text) - n + 1):
             yield text[i : i + n]
@@ -75,7 +98,7 @@ def fit(sample: DataFrame, switch_penalty: float = 12.0) -> LanguageModel:
             for part, texts in text_groups(batch, "text"):
                 words: Counter = Counter()
                 for text, label in zip(texts, part.column("label").to_pylist(), strict=True):
-                    words.update((label, w) for w in map(_letters, text.split()) if w)
+                    words.update((label, w) for w in map(_letters, split_words(text)) if w)
                 for (label, word), n in words.items():
                     for gram in _grams(word):
                         grams[label, gram] += n
@@ -109,8 +132,9 @@ def fit(sample: DataFrame, switch_penalty: float = 12.0) -> LanguageModel:
 
 
 def _describe(model: LanguageModel, words: list[str]) -> np.ndarray:
-    """For each word its score under each language, and its number of letters."""
-    out = np.zeros((len(words), len(model.languages) + 1), np.float32)
+    """For each word its score under each language, its number of letters, and whether it goes on with the word before."""
+    out = np.zeros((len(words), len(model.languages) + 2), np.float32)
+    out[:, -1] = [word[0] == " " for word in words]
     ids: list[int] = []
     starts, scored = [], []
     known = model.grams
@@ -118,15 +142,15 @@ def _describe(model: LanguageModel, words: list[str]) -> np.ndarray:
     for i, word in enumerate(words):
         letters = _letters(word)
         if letters:
-            out[i, -1] = len(letters)
+            out[i, -2] = len(letters)
             starts.append(len(ids))
             scored.append(i)
             ids += [known.get(g, 0) for g in _grams(letters)]
             for script in ("Latin",) if letters.isascii() else set(map(_script, letters)):
                 if script in ruled_out:
-                    out[i, :-1] += ruled_out[script]
+                    out[i, :-2] += ruled_out[script]
     if scored and model.languages:
-        out[scored, :-1] += np.add.reduceat(model.scores[ids], starts, axis=0)
+        out[scored, :-2] += np.add.reduceat(model.scores[ids], starts, axis=0)
     return out
 
 
@@ -167,7 +191,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
     ``language`` covers most letters and ``score`` is its share of them. Texts
     that are NULL or hold no letter get ``und`` and 0. A span has a first word,
-    a number of words (parted by white space) and a language.
+    a number of words (parted by white space) and a language; a long word that
+    changes its language belongs to several spans.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     names = np.array([*model.languages, UNDETERMINED], object)
@@ -176,11 +201,12 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model.key not in _tables:
             _tables.clear()
-            _tables[model.key] = WordTable(lambda words: _describe(model, words))
+            _tables[model.key] = WordTable(lambda words: _describe(model, words), split_words)
         for batch in batches:
             for part, texts in text_groups(batch, "text"):
                 found, counts = _tables[model.key].look_up(texts)
-                scores, letters = found[:, :-1], found[:, -1].astype(np.float64)
+                scores, letters = found[:, :-2], found[:, -2].astype(np.float64)
+                word = np.cumsum(found[:, -1] == 0)
                 text = np.repeat(np.arange(len(texts)), counts)
                 size = len(model.languages)
                 labels = best_labels(scores, counts, model.switch_penalty) if size else np.zeros(len(text), np.int8)
@@ -189,8 +215,9 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
                 best = np.where(all_letters > 0, share.argmax(axis=1), size)
                 score = np.where(best < size, share.max(axis=1) / np.maximum(all_letters, 1), 0.0)
                 new = np.flatnonzero(np.concatenate([[True], (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])])[: len(text)])
+                last = np.append(new[1:], len(text))[: len(new)] - 1
                 spans = pa.StructArray.from_arrays(
-                    [pa.array(new - (np.cumsum(counts) - counts)[text[new]]), pa.array(np.diff(np.append(new, len(text)))),
+                    [pa.array(word[new] - word[(np.cumsum(counts) - counts)[text[new]]]), pa.array(word[last] - word[new] + 1),
                      pa.array(names[labels[new]], pa.string())], fields=list(schema))
                 offsets = np.searchsorted(text[new], np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -162,11 +162,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTable:
     """Numbers that depend on a word alone, computed once for each distinct word of a worker.
 
-    ``describe`` turns a list of words into an array with one row each.
+    ``describe`` turns a list of words into an array with one row each;
+    ``split`` cuts a text into its words.
     """
 
-    def __init__(self, describe: Callable[[list[str]], np.ndarray]):
+    def __init__(self, describe: Callable[[list[str]], np.ndarray], split: Callable[[str], list[str]] = str.split):
         self._describe = describe
+        self._split = split
         self._clear()
 
     def _clear(self) -> None:
@@ -176,13 +178,13 @@ class WordTable:
         self._filled = 0
 
     def look_up(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of all words, parted by white space, and the number of words of each text."""
+        """The rows of all words, and the number of words of each text."""
         if len(self._known) > MAX_PIECES or self._chars > MAX_PIECE_CHARS:
             self._clear()
         words: list[str] = []
         counts = np.zeros(len(texts), dtype=np.int64)
         for i, text in enumerate(texts):
-            own = text.split()
+            own = self._split(text)
             counts[i] = len(own)
             words += own
         which = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))

@@ -50,3 +50,17 @@ def test_mixed_and_odd_texts(spark):
     nothing = language.fit(sample.limit(0))
     assert {r.language for r in language.label_languages(docs, nothing).collect()} == {"und"}
     assert language.label_languages(docs.limit(0), model).count() == 0
+
+
+def test_passage_inside_a_long_word(spark):
+    """Invented texts without spaces: every part of them is scored."""
+    chinese, thai = "我们今天在学校里学习新的课文和老师一起读书", "วนนเราไปโรงเรยนและอานหนงสอกบคร"
+    english, german = "thecatandthedogwentouttothehouseonthehill", "derhundunddiekatzegingendurchdashausaufdemberg"
+    sample = spark.createDataFrame(
+        [(t * 8, label) for t, label in ((chinese, "zh"), (thai, "th"), (english, "en"), (german, "de"))], "text string, label string")
+    texts = [chinese * 3 + thai * 6 + chinese * 3, "a " + english * 5 + german * 14 + english * 5 + " the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = language.label_languages(docs, language.fit(sample)).orderBy("doc_id").collect()
+    assert [r.language for r in rows] == ["th", "de"]
+    assert [tuple(s) for s in rows[0].spans] == [(0, 1, "zh"), (0, 1, "th"), (0, 1, "zh")]
+    assert [tuple(s) for s in rows[1].spans] == [(0, 2, "en"), (1, 1, "de"), (1, 2, "en")]
