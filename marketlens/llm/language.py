@@ -160,7 +160,7 @@ def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
     starts, lengths = (np.cumsum(counts) - counts)[order], counts[order]
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")  # texts longer than each step
-    came_from = np.zeros(len(scores), np.int8)  # best language one word earlier
+    came_from = np.zeros(len(scores), np.int16)  # best language one word earlier
     stayed = np.zeros(scores.shape, bool)
     total = np.zeros((len(counts), scores.shape[1]), np.float64)
     for step in range(steps):
@@ -172,7 +172,7 @@ def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
         stayed[at] = now >= change
         came_from[at] = best
         total[:n] = np.maximum(now, change) + scores[at]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     current = total.argmax(axis=1)
     for step in range(steps - 1, -1, -1):
         n = active[step]
@@ -209,7 +209,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
                 word = np.cumsum(found[:, -1] == 0)
                 text = np.repeat(np.arange(len(texts)), counts)
                 size = len(model.languages)
-                labels = best_labels(scores, counts, model.switch_penalty) if size else np.zeros(len(text), np.int8)
+                labels = best_labels(scores, counts, model.switch_penalty) if size else np.zeros(len(text), np.int16)
                 share = np.bincount(text * (size + 1) + labels, letters, len(texts) * (size + 1)).reshape(-1, size + 1)
                 all_letters = share.sum(axis=1)
                 best = np.where(all_letters > 0, share.argmax(axis=1), size)

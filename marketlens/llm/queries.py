@@ -24,6 +24,8 @@ from marketlens.llm.wordwise import tokenizer_file
 
 #: Texts that the classifiers learn from, at most.
 LANGUAGE_SAMPLE, TOXICITY_SAMPLE = 4_000, 20_000
+#: Texts of each language that are learned from besides, so that rare ones are known too.
+EACH_LANGUAGE = 1_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +106,7 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     """The main language of every document, learned from the labels of three quarters of them."""
     docs = documents(spark, root)
     labels = docs.where(~_held_out(4, 2)).select("doc_id", F.col("lang").alias("label"))
-    model = language.fit(labelled_sample(docs, labels, LANGUAGE_SAMPLE))
+    model = language.fit(labelled_sample(docs, labels, LANGUAGE_SAMPLE, EACH_LANGUAGE))
     return language.label_languages(docs, model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, each: int = 0) -> DataFrame:
     """Texts of at most ``limit`` rows of ``labels`` (``doc_id``, ``label``), chosen by a hash of the id.
 
-    Rows without an id or label are left out.
+    Rows without an id or label are left out. With ``each``, the first so many
+    rows of every label are added where the others lack them.
     """
-    chosen = labels.select("doc_id", "label").where("doc_id is not null and label is not null").orderBy(
-        F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(limit)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `limit` rows at most
+    known = labels.select("doc_id", "label").where("doc_id is not null and label is not null")
+    order = F.xxhash64(F.col("doc_id").cast("string")), F.col("doc_id")
+    chosen = known.orderBy(*order).limit(limit)
+    if each:
+        number = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        chosen = chosen.union(known.withColumn("_number", number).where(F.col("_number") <= each).drop("_number")).distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `limit` rows and `each` a label at most

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlens.llm import language, queries
+from marketlens.llm.sampling import labelled_sample
 
 
 @settings(max_examples=60, deadline=None)
@@ -64,3 +65,12 @@ def test_passage_inside_a_long_word(spark):
     assert [r.language for r in rows] == ["th", "de"]
     assert [tuple(s) for s in rows[0].spans] == [(0, 1, "zh"), (0, 1, "th"), (0, 1, "zh")]
     assert [tuple(s) for s in rows[1].spans] == [(0, 2, "en"), (1, 1, "de"), (1, 2, "en")]
+
+
+def test_rare_and_many_languages(spark):
+    docs = spark.range(3_000).selectExpr("id doc_id", "'x' text", "if(id % 1000 = 7, 'rare', 'common') label")
+    counts = {r.label: r["count"] for r in labelled_sample(docs, docs, 20, each=5).groupBy("label").count().collect()}
+    assert counts["rare"] == 3 and 17 <= counts["common"] <= 20
+    scores = np.zeros((3, 200), np.float32)
+    scores[:, 190] = 5
+    assert language.best_labels(scores, np.array([3]), 1.0).tolist() == [190] * 3
