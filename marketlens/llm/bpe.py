@@ -34,7 +34,7 @@ _MAX_CACHED_WORDS = 350_000
 _NEVER = 1 << 60
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -72,7 +72,7 @@ class BacktrackingBPE:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._symbols = str.maketrans({chr(b): s for b, s in enumerate(_byte_symbols())})
+        self._symbols = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
 
     def _boundary_kept(self, left: int, right: int) -> bool:
         """Whether merging the joint text of two tokens leaves them as these two.

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    alignment,
     bpe,
     exact_dedup,
     language,
     packing,
     pseudonyms,
     repetition,
+    resampling,
     simhash,
     substring_dedup,
     token_archive,
     toxicity,
+    url_rules,
 )
 from marketlens.llm.sampling import labelled_sample
 from marketlens.llm.storage import shared_path, stored
@@ -118,3 +121,42 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), TOXICITY_SAMPLE))
     return toxicity.score_texts(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual its links are in the corpus."""
+    aligned = alignment.align_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"))) + 1)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    described = aligned.select("doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links")
+    return alignment.with_link_support(stored(described, "aligned-tokens"))
+
+
+#: The share of documents to draw in percent, and the fewest words of a drawn one.
+DRAWN_PERCENT, DRAWN_WORDS = 10, 20
+FEATURE_BUCKETS = 10_000
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh every document by how much it reads like the benchmark texts, and draw a tenth of them by weight."""
+    source = stored(resampling.hashed_ngrams(documents(spark, root).select("doc_id", "text"), FEATURE_BUCKETS), "hashed-words")
+    target = resampling.hashed_ngrams(spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet").select("text"), FEATURE_BUCKETS)
+    gains = resampling.bucket_gains(*(resampling.bucket_totals(t, FEATURE_BUCKETS) for t in (target, source)))
+    drawn = resampling.draw(resampling.with_weights(source, gains), DRAWN_PERCENT, DRAWN_WORDS, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+#: Which top-level domains, sites and language sections of the crawl are wanted.
+HOST_RULES = (
+    url_rules.HostRule("com", "/", "allow"),
+    url_rules.HostRule("example.com", "/en/", "block"),
+    url_rules.HostRule("www.example.com", "/en/", "allow"),
+    url_rules.HostRule("net", "/es/", "block"),
+    url_rules.HostRule("net", "/fr/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep, going by their addresses alone."""
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, HOST_RULES).drop("url")

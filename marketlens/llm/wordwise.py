@@ -45,7 +45,7 @@ def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers keys in the order they are first looked up, and lists the new ones."""
 
     def __init__(self) -> None:
@@ -74,7 +74,7 @@ class WordwiseEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._known = _Numbers()
+        self._known = Numbers()
         self._chars = 0
         self._ids = array("I")
         self._ends = array("q", [0])
@@ -172,7 +172,7 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self._known = _Numbers()
+        self._known = Numbers()
         self._chars = 0
         self._rows: np.ndarray | None = None
         self._filled = 0
