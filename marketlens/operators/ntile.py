@@ -1,15 +1,14 @@
-"""Exact equal-count buckets over a whole table, without a single-task window.
+"""Exact equal-count buckets over a whole table, without sorting it.
 
-``ntile(n)`` over an unpartitioned window moves every row into one task. This
-operator returns the same buckets while keeping the work spread out:
+``ntile(n)`` over an unpartitioned window moves every row into one task. The
+same buckets follow from their ``n - 1`` cut rows, the first ones of buckets 2
+to ``n``:
 
-1. Rows are range-partitioned and sorted on the full ordering, which ends in a
-   unique key, so even a heavily tied value is spread over partitions. A row's
-   place is its partition and its position there.
-2. Rows are counted per group and partition; the running sums of that small
-   table give each partition's first rank within its group.
-3. The bucket follows from the rank as in ``ntile``: with ``q, r = divmod(N, n)``
-   the first ``r`` buckets hold ``q + 1`` rows and the rest ``q``.
+1. The ordering columns alone are range-partitioned. The number of rows in each
+   range and its first and last row tell which range holds each cut row, and how
+   many of its rows come before.
+2. Only the rows of those ranges are ranked, which gives the cut rows.
+3. A row's bucket is one more than the number of cut rows it doesn't precede.
 
 Groups (``group_cols``) are independent rankings, e.g. one per scoring date.
 """
@@ -17,20 +16,48 @@ Groups (``group_cols``) are independent rankings, e.g. one per scoring date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import materialize
 
+# A stored column with one value, so that a ranking without groups has one to join on.
+_ALL = "_all"
 
-def _bucket(rank0: Column, size: Column, n: int) -> Column:
-    q = F.call_function("div", size, F.lit(n))
-    r = size - q * F.lit(n)
-    big = r * (q + F.lit(1))
-    return F.when(rank0 < big, F.call_function("div", rank0, q + F.lit(1)) + F.lit(1)).otherwise(
-        r + F.call_function("div", rank0 - big, F.greatest(q, F.lit(1))) + F.lit(1)
-    )
+
+def _place(order_cols: Sequence[str]) -> Column:
+    """A row's values in an ordering with NULLs last, comparable as a whole."""
+    return F.struct(*[part for i, c in enumerate(order_cols)
+                      for part in (F.col(c).isNull().alias(f"missing{i}"), F.col(c).alias(f"value{i}"))])
+
+
+def _same(left: str, right: str, columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
+
+
+def _cut_rows(stored: DataFrame, order_cols: Sequence[str], n: int, groups: list[str], num_ranges: int | None, out: str) -> DataFrame:
+    """One row per group: the array ``out`` of its cut rows in order."""
+    places = stored.select(*groups, _place(order_cols).alias("_place"))
+    ranged = places.repartitionByRange(*([num_ranges] if num_ranges else []), *groups, "_place")
+    spans = ranged.withColumn("_part", F.spark_partition_id()).groupBy(*groups, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    # as many rows as ranges and groups
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_size": F.sum("_n").over(group)})
+    spans = spans.withColumn("_bucket", F.explode(F.sequence(F.lit(1), F.lit(n - 1))))
+    k, low = F.col("_bucket"), F.call_function("div", F.col("_size"), F.lit(n))
+    # the first buckets hold one row more where the size isn't a multiple of n
+    skipped = k * low + F.least(k.cast("long"), F.col("_size") - low * n) - F.col("_before")
+    bounds = spans.withColumn("_skipped", skipped).where((F.col("_skipped") >= 0) & (F.col("_skipped") < F.col("_n")))
+    near = places.alias("_p").join(bounds.alias("_b"), _same("_p", "_b", groups)).where(
+        F.col("_p._place").between(F.col("_b._first"), F.col("_b._last")))
+    near = near.select(*[F.col(f"_p.{g}").alias(g) for g in groups], "_p._place", "_bucket", "_skipped")
+    at = F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy("_place"))
+    cuts = near.withColumn("_at", at).where(F.col("_at") == F.col("_skipped") + 1)
+    return cuts.groupBy(*groups).agg(F.array_sort(F.collect_list("_place")).alias(out))
 
 
 def exact_ntiles(
@@ -44,28 +71,27 @@ def exact_ntiles(
 
     Each ordering is ascending with NULLs last and must be total (end it
     with a unique key), or ties would be split arbitrarily. ``num_ranges``
-    defaults to the session's shuffle partitions. Each ordering is stored
-    once, so that positions stay what they were when they were counted.
+    defaults to the session's shuffle partitions. The table is stored once, and
+    so are its cut rows.
     """
-    groups = list(group_cols)
-    out = df
-    for out_col, order_cols in specs:
-        order = [F.col(c).asc_nulls_last() for c in (*groups, *order_cols)]
-        dealt = out.repartitionByRange(num_ranges, *order) if num_ranges else out.repartitionByRange(*order)
-        ranked = materialize(
-            dealt.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
-        ranked = ranked.withColumn("_part", F.shiftright("_at", 33))
-        # one row per partition and group: far fewer than rows, as groups are contiguous
-        spans = ranked.groupBy(*groups, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-        group = Window.partitionBy(F.lit(0), *groups)
-        earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        spans = spans.withColumns({
-            "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_size": F.sum("_n").over(group)})
-        same = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in (*groups, "_part")]
-        rank0 = F.col("_at") - F.col("_first") + F.col("_before")
-        out = ranked.alias("_r").join(spans.alias("_s"), same).select(
-            *[F.col(f"_r.{c}") for c in out.columns], _bucket(rank0, F.col("_size"), n).cast("int").alias(out_col))
-    return out
+    stored = materialize(df.withColumn(_ALL, F.lit(0)), "ranked")
+    groups = [_ALL, *group_cols]
+    found = [_cut_rows(stored, order_cols, n, groups, num_ranges, out).alias(out) for out, order_cols in specs]
+
+    def both(left: DataFrame, right: DataFrame) -> DataFrame:
+        new = right.columns[-1]
+        return left.alias("_l").join(right.alias("_r"), _same("_l", "_r", groups), "left").select("_l.*", F.col(f"_r.{new}"))
+
+    # every group has its rows in all orderings, so the first one names them all
+    cuts = materialize(reduce(both, found), "cuts")
+    joined = stored.alias("_t").join(F.broadcast(cuts).alias("_c"), _same("_t", "_c", groups), "left")  # one row per group
+
+    def bucket(out: str, order_cols: Sequence[str]) -> Column:
+        passed = [F.coalesce((_place([f"_t.{c}" for c in order_cols]) >= F.get(F.col(f"_c.{out}"), F.lit(k))).cast("int"), F.lit(0))
+                  for k in range(n - 1)]
+        return sum(passed, F.lit(1)).cast("int").alias(out)
+
+    return joined.select(*[F.col(f"_t.{c}") for c in df.columns], *[bucket(*spec) for spec in specs])
 
 
 def exact_ntile(

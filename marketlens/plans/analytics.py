@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from marketlens.functions import money, month_start, rounded_ratio, seconds_between, to_double
 from marketlens.operators.versions import changes_from_previous
 from marketlens.plans import marts
-from marketlens.sources.tables import materialize
 
 
 def order_dates(orders: DataFrame) -> DataFrame:
@@ -172,7 +171,7 @@ def rfm_over_dates(facts: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
     All dates are ranked in one pass: the exact quintile operator treats each
     date as its own group.
     """
-    base = materialize(marts.rfm_measures(totals_over_dates(facts, dates), F.col("as_of")).withColumn("_as_of", F.col("as_of_date")))
+    base = marts.rfm_measures(totals_over_dates(facts, dates), F.col("as_of")).withColumn("_as_of", F.col("as_of_date"))
     return marts.score_rfm(base, group_cols=["_as_of"]).drop("_as_of")
 
 

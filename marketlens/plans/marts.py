@@ -26,7 +26,6 @@ from marketlens.functions import (
 )
 from marketlens.operators.ntile import exact_ntiles
 from marketlens.operators.versions import add_versions
-from marketlens.sources.tables import materialize
 
 DEFAULT_AS_OF = _dt.date(2018, 10, 17)
 
@@ -293,16 +292,9 @@ def score_rfm(base: DataFrame, group_cols: list[str] | None = None) -> DataFrame
     )
 
 
-def rfm_segments(facts: DataFrame, as_of=DEFAULT_AS_OF, checkpoint: bool = True) -> DataFrame:
-    """RFM scores and segment per customer as of a scoring date.
-
-    The per-customer aggregate is read several times by the ranking, so it
-    is checkpointed to the session's checkpoint folder first.
-    """
-    base = rfm_base(facts, as_of)
-    if checkpoint:
-        base = materialize(base)
-    return score_rfm(base)
+def rfm_segments(facts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """RFM scores and segment per customer as of a scoring date."""
+    return score_rfm(rfm_base(facts, as_of))
 
 
 # --------------------------------------------------------------------- LTV

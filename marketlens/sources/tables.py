@@ -8,9 +8,12 @@ with, never on a machine-local folder.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +40,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+#: One writer at a time for each table of this process.
+_writers: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
 def write_table(
     df: DataFrame,
     namespace: str,
@@ -51,7 +58,8 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    writer.option("path", path).saveAsTable(f"`{namespace}`.`{name}`")
+    with _writers[path]:
+        writer.option("path", path).saveAsTable(f"`{namespace}`.`{name}`")
     return spark.read.parquet(path)
 
 
@@ -59,8 +67,10 @@ def read_table(spark: SparkSession, namespace: str, name: str, root: str | None
     return spark.read.parquet(table_path(spark, namespace, name, root))
 
 
-#: Folders written by ``materialize`` in this process, by the frame that reads them.
-_materialized: dict[int, str] = {}
+#: Folders written by ``materialize`` in this process and the session that wrote them, by the frame that reads them.
+_materialized: dict[int, tuple[SparkSession, str]] = {}
+#: What the innermost ``temporary_tables`` block of this thread has stored so far.
+_block: ContextVar[list[int] | None] = ContextVar("_block", default=None)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -76,7 +86,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     read = spark.read.schema(df.schema).parquet(path)
-    _materialized[read.semanticHash()] = path
+    key = read.semanticHash()
+    _materialized[key] = spark, path
+    block = _block.get()
+    if block is not None:
+        block.append(key)
     return read
 
 
@@ -87,9 +101,13 @@ def _delete(spark: SparkSession, folder: str) -> None:
 
 def discard(df: DataFrame) -> None:
     """Delete the files behind a frame that ``materialize`` returned in this process."""
-    folder = _materialized.pop(df.semanticHash(), None)
-    if folder:
-        _delete(df.sparkSession, folder)
+    _discard(df.semanticHash())
+
+
+def _discard(key: int) -> None:
+    stored = _materialized.pop(key, None)
+    if stored:
+        _delete(*stored)
 
 
 @contextmanager
@@ -97,12 +115,13 @@ def temporary_tables() -> Iterator[None]:
     """Delete what ``materialize`` stored inside the block, or the decorated job, when it ends.
 
     For jobs that have written their result by then, not for those that return
-    a frame still to be computed.
+    a frame still to be computed. Jobs in other threads keep their tables.
     """
-    before = set(_materialized)
+    own: list[int] = []
+    outer = _block.set(own)
     try:
         yield
     finally:
-        spark = SparkSession.getActiveSession()
-        for key in [k for k in _materialized if k not in before]:
-            _delete(spark, _materialized.pop(key))
+        _block.reset(outer)
+        for key in own:
+            _discard(key)
