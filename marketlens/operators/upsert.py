@@ -5,7 +5,8 @@ buckets it touches. Every bucket has two places; new contents go to the one not
 in use, and a small manifest then says which place each bucket has now. Readers
 follow the manifest, so they see a whole upsert or none of it, and an upsert
 that stopped midway can simply be repeated. The manifest also keeps the number
-of buckets, which stays what it was when the table was made.
+of buckets, which stays what it was when the table was made, and the last merged
+batch, for updates that must not be merged twice.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ BUCKET = "_bucket"
 # Session setting for the number of hash buckets of new tables.
 BUCKETS_CONF = "marketlens.upsert.buckets"
 DEFAULT_BUCKETS = 16
-_MANIFEST = "version long, buckets int, schema string, places map<int, int>"
+_MANIFEST = "version long, buckets int, schema string, places map<int, int>, batch long"
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -78,22 +79,50 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, manifest, sorted(manifest.places))
 
 
+def merged_batch(spark: SparkSession, path: str) -> int | None:
+    """The last batch that was merged into the table with its number."""
+    manifest = _manifest(spark, path)
+    return manifest and manifest.batch
+
+
+def read_keys(path: str, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The table's rows with one of the distinct ``keys``, read from their buckets alone.
+
+    ``keys`` holds the columns that the table is upserted by; NULLs match each
+    other. Without a table, the result is empty and has the columns of ``like``.
+    """
+    spark = keys.sparkSession
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        if like is None:
+            raise FileNotFoundError(f"no upserted table at {path}")
+        return spark.createDataFrame([], like.schema)
+    buckets = [r[0] for r in with_bucket(keys, keys.columns, manifest.buckets).select(BUCKET).distinct().collect()]
+    same = [F.col(f"_o.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in keys.columns]
+    return _read(spark, path, manifest, sorted(buckets)).alias("_o").join(keys.alias("_k"), same, "left_semi")
+
+
 def upsert_by_key(
     updates: DataFrame,
     path: str,
     keys: Sequence[str],
     buckets: int | None = None,
     delete_keys: DataFrame | None = None,
+    batch: int | None = None,
 ) -> None:
     """Replace rows of ``path`` whose ``keys`` occur in ``updates``; add new keys.
 
     ``buckets`` (or the session setting) counts when the table is made and is
     ignored afterwards. Keys compare NULL-safely. ``delete_keys`` (key columns
     only) removes further keys without replacement. All rows of a key are
-    replaced together, so a key may hold several rows.
+    replaced together, so a key may hold several rows. With ``batch``, an upsert
+    is left out when that batch or a later one has been merged.
     """
     spark, keys, base = updates.sparkSession, list(keys), path.rstrip("/")
     manifest = _manifest(spark, path)
+    last = manifest.batch if manifest else None
+    if batch is not None and last is not None and last >= batch:
+        return
     count = manifest.buckets if manifest else buckets or bucket_count(spark)
     # compute the update once; every later step reads the stored copy
     new = materialize(with_bucket(updates, keys, count))
@@ -125,7 +154,7 @@ def upsert_by_key(
                 places[b] = place
         discard(merged)
     version = manifest.version + 1 if manifest else 0
-    row = (version, count, new.drop(BUCKET).schema.json(), places)
+    row = (version, count, new.drop(BUCKET).schema.json(), places, last if batch is None else batch)
     (
         spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("overwrite")
         .parquet(f"{base}/manifest/place={version % 2}")

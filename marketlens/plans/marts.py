@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import (
+    MONEY,
     as_date,
     concat_key,
     money,
@@ -160,15 +161,8 @@ def delivery_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame)
 # --------------------------------------------------------- seller performance
 
 
-def seller_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Lifetime scorecard per seller over all its order lines, any order status.
-
-    Everything is first aggregated per ``seller_id`` (distinct counts are
-    taken on (seller, order) pairs, which spreads a dominant seller over
-    many tasks), then joined to the seller rows. If a seller id had several
-    identical seller rows, additive measures scale by that multiplicity,
-    exactly as a row-level join would.
-    """
+def seller_sums(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """Order lines summed per seller; distinct counts are taken on pairs, which spreads a dominant seller over many tasks."""
     f = facts.select(
         "order_id", "is_delivered", "is_canceled", "is_late", "delivery_days", "review_score",
         "review_is_positive", "review_is_negative",
@@ -176,7 +170,7 @@ def seller_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -
     rows = items.select("order_id", "seller_id", "product_id", "price", "freight_value").join(
         f, "order_id", "left"
     )
-    per_seller = rows.groupBy("seller_id").agg(
+    return rows.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("product_id").alias("distinct_products"),
         F.sum(money("price")).alias("price_sum"),
@@ -192,10 +186,18 @@ def seller_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -
         F.count_if(F.col("review_is_positive")).alias("positive"),
         F.count_if(F.col("review_is_negative")).alias("negative"),
     )
+
+
+def finish_sellers(sums: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Attach the seller rows to ``seller_sums`` and compute the rounded measures.
+
+    If a seller id had several identical seller rows, additive measures scale
+    by that multiplicity, exactly as a row-level join would.
+    """
     seller_rows = sellers.groupBy("seller_id", "seller_city", "seller_state").agg(
         F.count(F.lit(1)).alias("_m")
     )
-    j = per_seller.join(seller_rows, "seller_id", "left").withColumn(
+    j = sums.join(seller_rows, "seller_id", "left").withColumn(
         "_m", F.coalesce(F.col("_m"), F.lit(1))
     )
     m = F.col("_m")
@@ -220,6 +222,11 @@ def seller_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -
     )
 
 
+def seller_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Lifetime scorecard per seller over all its order lines, any order status."""
+    return finish_sellers(seller_sums(facts, items), sellers)
+
+
 # ----------------------------------------------------------------------- RFM
 
 DEFAULT_SEGMENT = "Potential Loyalists"
@@ -309,9 +316,19 @@ def tier_of(orders: Column) -> Column:
     )
 
 
+def customer_days(facts: DataFrame) -> DataFrame:
+    """Delivered orders summed per customer and purchase date."""
+    return facts.filter(F.col("is_delivered")).groupBy("customer_unique_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("gross_revenue").alias("priced"),
+        F.sum(money("gross_revenue")).alias("revenue"),
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scored"),
+    )
+
+
 def customer_ltv(facts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Order history, spend, gaps, annualized value and tier per customer."""
-    as_of_col = F.lit(as_date(as_of))
     src = facts.filter(F.col("is_delivered"))
     agg = src.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -322,6 +339,31 @@ def customer_ltv(facts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.sum("review_score").alias("_score_sum"),
         F.count("review_score").alias("reviewed_orders"),
     )
+    return _finish_ltv(agg, as_of)
+
+
+def ltv_from_days(days: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The rows of ``customer_ltv`` from ``customer_days``."""
+    agg = days.groupBy("customer_unique_id").agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum(F.when(F.col("priced") > 0, F.col("revenue"))).cast(MONEY).alias("_rev"),
+        F.sum("priced").alias("_rev_n"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum("score_sum").alias("_score_sum"),
+        F.sum("scored").alias("reviewed_orders"),
+    )
+    return _finish_ltv(agg, as_of)
+
+
+def totals_from_days(days: DataFrame) -> DataFrame:
+    """The rows of ``purchase_totals`` from ``customer_days``."""
+    return days.where("priced > 0").groupBy("customer_unique_id").agg(
+        F.max("order_date").alias("last_date"), F.sum("priced").alias("frequency"), F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
+def _finish_ltv(agg: DataFrame, as_of) -> DataFrame:
+    as_of_col = F.lit(as_date(as_of))
     age = F.datediff(as_of_col, F.col("first_order_date"))
     span = F.datediff(F.col("last_order_date"), F.col("first_order_date"))
     total_cents = F.round(F.col("_rev"), 2) * F.lit(100)

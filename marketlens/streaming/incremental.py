@@ -21,7 +21,8 @@ from marketlens.sources import materialize, raw_schema, temporary_tables
 ORDER_TABLES = ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")
 #: Which orders a customer alias has, so that a changed alias finds them without a scan of all orders.
 ALIAS_ORDERS = "alias_orders"
-_BY_CUSTOMER = ("customers", ALIAS_ORDERS)
+#: What the rows of a landed table are found by; the others go by order.
+_LANDED_BY = {"customers": "customer_id", ALIAS_ORDERS: "customer_id", "sellers": "seller_id", "seller_location_history": "seller_id"}
 
 
 class OrderFactsRefresher:
@@ -52,8 +53,7 @@ class OrderFactsRefresher:
         return _exists(self.spark, f"{self.root}/commits/{batch_id}")
 
     def _bucketed(self, table: str, rows: DataFrame) -> DataFrame:
-        key = "customer_id" if table in _BY_CUSTOMER else "order_id"
-        return with_bucket(rows, [key], table_buckets(self.spark, self.facts_path, self.buckets))
+        return with_bucket(rows, [_LANDED_BY.get(table, "order_id")], table_buckets(self.spark, self.facts_path, self.buckets))
 
     def _land(self, table: str, batch_id: int, rows: DataFrame) -> None:
         (
@@ -61,13 +61,18 @@ class OrderFactsRefresher:
             .parquet(f"{self._landing(table)}/batch={batch_id}")
         )
 
-    def _landed(self, table: str, keys: DataFrame) -> DataFrame:
-        """All landed rows with one of the distinct ``keys`` (one column), read from their buckets alone."""
+    def _landed(self, table: str, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Landed rows with one of the distinct ``keys`` (one column), read from their buckets alone.
+
+        With ``before``, only those of earlier batches.
+        """
         schema = raw_schema("shop_orders" if table == ALIAS_ORDERS else table)
         if not _exists(self.spark, self._landing(table)):
             return self.spark.createDataFrame([], schema)
         buckets = [r[0] for r in self._bucketed(table, keys).select(BUCKET).distinct().collect()]
         rows = self.spark.read.parquet(self._landing(table)).filter(F.col(BUCKET).isin(buckets))
+        if before is not None:
+            rows = rows.filter(F.col("batch") < before)
         return rows.drop("batch", BUCKET).join(keys, keys.columns, "left_semi")
 
     @temporary_tables()
@@ -75,11 +80,20 @@ class OrderFactsRefresher:
         """Land one batch (absent tables count as empty) and merge the touched orders."""
         if self.committed(batch_id):
             return
+        self._land_all(batch_id, batch)
+        touched = self._touched_orders(batch)
+        if touched is not None:
+            upsert_by_key(self._order_facts(touched), self.facts_path, ["order_id"], self.buckets, delete_keys=touched)
+        self._commit(batch_id)
+
+    def _land_all(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         for table, rows in batch.items():
             self._land(table, batch_id, rows)
         if "shop_orders" in batch:
             self._land(ALIAS_ORDERS, batch_id, batch["shop_orders"].select("customer_id", "order_id"))
 
+    def _touched_orders(self, batch: dict[str, DataFrame]) -> DataFrame | None:
+        """Ids of orders with new rows, or whose customer has a new row."""
         ids = [
             batch[t].select("order_id")
             for t in ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -88,23 +102,18 @@ class OrderFactsRefresher:
         if "customers" in batch:
             aliases = batch["customers"].select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
             ids.append(self._landed(ALIAS_ORDERS, aliases).select("order_id"))
-        if ids:
-            touched = materialize(
-                reduce(DataFrame.unionByName, ids).filter(F.col("order_id").isNotNull()).distinct()
-            )
-            self._merge(touched)
-        self._commit(batch_id)
+        return materialize(reduce(DataFrame.unionByName, ids).filter(F.col("order_id").isNotNull()).distinct()) if ids else None
 
-    def _merge(self, touched: DataFrame) -> None:
+    def _order_facts(self, touched: DataFrame) -> DataFrame:
+        """Fact rows of the touched orders over everything that has landed."""
         orders = self._landed("shop_orders", touched)
-        facts = marts.order_facts(
+        return marts.order_facts(
             staging.stage_orders(orders),
             staging.stage_order_items(self._landed("order_items", touched)),
             staging.stage_order_payments(self._landed("order_payments", touched)),
             staging.stage_order_reviews(self._landed("order_reviews", touched)),
             staging.stage_customers(self._landed("customers", orders.select("customer_id").distinct())),
         )
-        upsert_by_key(facts, self.facts_path, ["order_id"], self.buckets, delete_keys=touched)
 
     def _commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite").parquet(
