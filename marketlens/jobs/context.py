@@ -91,5 +91,36 @@ class Marketplace:
         return marts.seller_scd(self.raw.seller_location_history)
 
 
+class PublishedMarts:
+    """The marts as they were last published, under the names of a ``Marketplace``.
+
+    Metric jobs take it in place of the folder of raw tables, and then rebuild
+    nothing: ``metrics.order_metrics(spark, PublishedMarts(spark))``.
+    """
+
+    TABLES = {
+        "facts": "fct_orders",
+        "lanes": "fct_delivery_performance",
+        "seller_scores": "fct_seller_performance",
+        "rfm": "fct_rfm_segments",
+        "ltv": "fct_customer_ltv",
+        "seller_dim": "dim_sellers_scd",
+    }
+
+    def __init__(self, spark: SparkSession, namespace: str = "marts"):
+        self.spark = spark
+        self.namespace = namespace
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in self.TABLES:
+            return self.spark.table(f"`{self.namespace}`.`{self.TABLES[name]}`").drop("_loaded_at")
+        raise AttributeError(name)
+
+
+def open_marts(spark: SparkSession, source: str | PublishedMarts, **options) -> Marketplace | PublishedMarts:
+    """Published marts as they are, or marts built from the folder of raw tables."""
+    return source if isinstance(source, PublishedMarts) else Marketplace(spark, source, **options)
+
+
 def now_utc() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)

@@ -1,4 +1,8 @@
-"""BI metric jobs over the order, RFM and lane marts."""
+"""BI metric jobs over the order, RFM and lane marts.
+
+``root`` is the folder of raw tables, from which the marts are then built, or
+``PublishedMarts``, which are read as they are.
+"""
 
 from __future__ import annotations
 
@@ -17,30 +21,30 @@ from marketlens.functions import (
     to_double,
     year_start,
 )
-from marketlens.jobs.context import Marketplace
+from marketlens.jobs.context import PublishedMarts, open_marts
 from marketlens.plans import metrics as m
 
 
-def order_metrics(spark: SparkSession, root: str) -> DataFrame:
+def order_metrics(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """The ten order measures by customer state and order status."""
-    return m.measure(Marketplace(spark, root).facts, ["customer_state", "order_status"],
+    return m.measure(open_marts(spark, root).facts, ["customer_state", "order_status"],
                      m.order_measures())
 
 
-def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
+def customer_metrics(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """The six customer measures by RFM segment."""
-    return m.measure(Marketplace(spark, root).rfm, ["segment"], m.customer_measures())
+    return m.measure(open_marts(spark, root).rfm, ["segment"], m.customer_measures())
 
 
-def lane_metrics(spark: SparkSession, root: str) -> DataFrame:
+def lane_metrics(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """The seven lane measures by delivery lane (seller state → customer state)."""
-    lanes = Marketplace(spark, root).lanes.withColumn("delivery_lane", m.delivery_lane())
+    lanes = open_marts(spark, root).lanes.withColumn("delivery_lane", m.delivery_lane())
     return m.measure(lanes, ["delivery_lane"], m.lane_measures())
 
 
-def joined_metrics(spark: SparkSession, root: str) -> DataFrame:
+def joined_metrics(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Order, customer and lane measures by customer state, each row counted once."""
-    mp = Marketplace(spark, root, reuse_facts=True)
+    mp = open_marts(spark, root, reuse_facts=True)
     out = m.explore(
         mp.facts, mp.rfm, mp.lanes,
         ["orders.customer_state"],
@@ -58,7 +62,7 @@ def joined_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_hoc_metric_query(
     spark: SparkSession,
-    root: str,
+    root: str | PublishedMarts,
     dimensions: Sequence[str] = ("orders.customer_state", "rfm.segment_health"),
     measures: Sequence[str] = (
         "orders.count_orders", "orders.avg_order_value", "orders.late_rate", "rfm.count_customers",
@@ -69,13 +73,13 @@ def ad_hoc_metric_query(
 
     See ``marketlens.plans.metrics.explore`` for field names and conditions.
     """
-    mp = Marketplace(spark, root, reuse_facts=True)
+    mp = open_marts(spark, root, reuse_facts=True)
     return m.explore(mp.facts, mp.rfm, mp.lanes, dimensions, measures, where)
 
 
-def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_segment(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Revenue, orders and customers by RFM segment; unscored customers' orders under NULL."""
-    mp = Marketplace(spark, root, reuse_facts=True)
+    mp = open_marts(spark, root, reuse_facts=True)
     scored = mp.rfm.select(F.col("customer_unique_id").alias("_cuid"), "segment")
     joined = mp.facts.join(scored, F.col("customer_unique_id") == F.col("_cuid"), "left")
     return joined.groupBy("segment").agg(
@@ -85,9 +89,9 @@ def revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def late_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+def late_rate_by_month(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Orders, late orders and late rate by purchase month, all statuses."""
-    facts = Marketplace(spark, root).facts
+    facts = open_marts(spark, root).facts
     return facts.groupBy(month_start("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("count_orders"),
         F.count_if(F.col("is_late")).alias("count_late_orders"),
@@ -95,9 +99,9 @@ def late_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def delivery_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
+def delivery_by_seller_state(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Unweighted lane means by seller state over the lanes that orders reach."""
-    mp = Marketplace(spark, root, reuse_facts=True)
+    mp = open_marts(spark, root, reuse_facts=True)
     out = m.explore(
         mp.facts, mp.rfm, mp.lanes,
         ["lanes.seller_state"],
@@ -114,9 +118,9 @@ def delivery_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
 AT_RISK_SEGMENTS = ("At Risk", "Cant Lose Them")
 
 
-def at_risk_customers(spark: SparkSession, root: str) -> DataFrame:
+def at_risk_customers(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """At-risk customers with their RFM score, lifetime revenue and recency."""
-    rfm = Marketplace(spark, root).rfm
+    rfm = open_marts(spark, root).rfm
     return (
         rfm.filter(F.col("segment").isin(*AT_RISK_SEGMENTS))
         .groupBy("customer_unique_id", "rfm_score")
@@ -127,39 +131,39 @@ def at_risk_customers(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def drill_down_orders(spark: SparkSession, root: str, month: str = "2018-03") -> DataFrame:
+def drill_down_orders(spark: SparkSession, root: str | PublishedMarts, month: str = "2018-03") -> DataFrame:
     """Late orders purchased in one month (the rows behind its late-order count)."""
     start = _dt.date.fromisoformat(f"{month}-01")
-    facts = Marketplace(spark, root).facts
+    facts = open_marts(spark, root).facts
     return facts.filter(F.col("is_late") & (month_start("order_date") == F.lit(start))).select(
         "order_id", "customer_unique_id", "order_date", "order_status", "gross_revenue"
     )
 
 
-def drill_down_customers(spark: SparkSession, root: str, segment: str = "Champions") -> DataFrame:
+def drill_down_customers(spark: SparkSession, root: str | PublishedMarts, segment: str = "Champions") -> DataFrame:
     """The RFM rows behind one segment's customer count."""
-    rfm = Marketplace(spark, root).rfm
+    rfm = open_marts(spark, root).rfm
     return rfm.filter(F.col("segment") == F.lit(segment)).select(
         "customer_unique_id", "segment", "rfm_score", "recency_days", "frequency", "monetary"
     )
 
 
-def drill_down_lanes(spark: SparkSession, root: str, seller_state: str = "KA") -> DataFrame:
+def drill_down_lanes(spark: SparkSession, root: str | PublishedMarts, seller_state: str = "KA") -> DataFrame:
     """The lane rows behind one seller state's lane count."""
-    lanes = Marketplace(spark, root).lanes
+    lanes = open_marts(spark, root).lanes
     return lanes.filter(F.col("seller_state") == F.lit(seller_state)).select(
         "seller_id", "seller_state", "customer_state", "year_month", "orders_delivered",
         "avg_delivery_days", "late_rate_pct",
     )
 
 
-def order_time_grains(spark: SparkSession, root: str) -> DataFrame:
+def order_time_grains(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Orders and gross revenue per date, month, quarter and year of purchase.
 
     Each order row is expanded to its four periods and all grains are
     counted in one aggregation.
     """
-    facts = Marketplace(spark, root).facts.filter(F.col("order_date").isNotNull())
+    facts = open_marts(spark, root).facts.filter(F.col("order_date").isNotNull())
     periods = F.array(
         F.struct(F.lit("date").alias("grain"), F.col("order_date").alias("period_start")),
         F.struct(F.lit("month").alias("grain"), month_start("order_date").alias("period_start")),
@@ -177,13 +181,13 @@ def order_time_grains(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def formatted_order_metrics(spark: SparkSession, root: str) -> DataFrame:
+def formatted_order_metrics(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Order measures by status as display text (fixed decimals, percentage form).
 
     The displayed values are rounded half away from zero from their exact
     components: the decimal revenue sum, and integer sums over counts.
     """
-    facts = Marketplace(spark, root).facts
+    facts = open_marts(spark, root).facts
     delivered_days = F.when(F.col("is_delivered"), F.col("delivery_days"))
     agg = facts.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("count_orders"),
@@ -204,18 +208,18 @@ def formatted_order_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def segment_health_summary(spark: SparkSession, root: str) -> DataFrame:
+def segment_health_summary(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Customers and lifetime revenue by segment health group."""
-    rfm = Marketplace(spark, root).rfm
+    rfm = open_marts(spark, root).rfm
     return rfm.groupBy(m.segment_health("segment").alias("segment_health")).agg(
         F.count_distinct("customer_unique_id").alias("count_customers"),
         to_double(F.sum(money("monetary"))).alias("total_lifetime_revenue"),
     )
 
 
-def segments_by_score(spark: SparkSession, root: str) -> DataFrame:
+def segments_by_score(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """RFM segments ranked by mean RFM score (lowest first), then by label."""
-    rfm = Marketplace(spark, root).rfm
+    rfm = open_marts(spark, root).rfm
     per = rfm.groupBy("segment").agg(
         F.avg("rfm_score").alias("avg_rfm_score"), F.count(F.lit(1)).alias("count_customers")
     )
@@ -224,9 +228,9 @@ def segments_by_score(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("sort_rank", F.row_number().over(w).cast("int"))
 
 
-def order_flags_yes_no(spark: SparkSession, root: str) -> DataFrame:
+def order_flags_yes_no(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Orders and revenue by delivered and late flags shown as Yes/No."""
-    facts = Marketplace(spark, root).facts
+    facts = open_marts(spark, root).facts
     return facts.groupBy(
         m.yes_no("is_delivered").alias("is_delivered"), m.yes_no("is_late").alias("is_late")
     ).agg(
@@ -235,9 +239,9 @@ def order_flags_yes_no(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def estimated_month_metrics(spark: SparkSession, root: str) -> DataFrame:
+def estimated_month_metrics(spark: SparkSession, root: str | PublishedMarts) -> DataFrame:
     """Orders, late orders and mean delay by promised delivery month."""
-    facts = Marketplace(spark, root).facts
+    facts = open_marts(spark, root).facts
     return facts.groupBy(month_start("estimated_delivery_at").alias("estimated_month")).agg(
         F.count(F.lit(1)).alias("count_orders"),
         F.count_if(F.col("is_late")).alias("count_late_orders"),

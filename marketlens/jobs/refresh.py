@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from marketlens.jobs.build import publish_mart
@@ -60,11 +62,23 @@ def refresh_marts(
     for view, attr in STAGED_VIEWS.items():
         getattr(mp, attr).createOrReplaceTempView(view)
 
+    stored = build_marts(mp, seed, namespace, loaded_at)
+    checked = {view: spark.table(view) for view in STAGED_VIEWS}
+    checked.update(stored)
+    checked["seller_location_history"] = seed
+    rows = quality.quality_report(checked).collect()  # 55 rows
+    if strict and not all(r["passed"] for r in rows):
+        raise QualityCheckFailed(rows)
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def build_marts(mp: Marketplace, history: DataFrame, namespace: str, loaded_at: _dt.datetime) -> dict[str, DataFrame]:
+    """Replace all six stored marts; the order facts are built once and read back for the others."""
     def publish(df: DataFrame, name: str) -> DataFrame:
         return publish_mart(df, name, namespace, loaded_at)
 
     facts = publish(mp.facts, "fct_orders")
-    stored = {
+    return {
         "fct_orders": facts,
         "fct_delivery_performance": publish(
             marts.delivery_performance(facts, mp.items, mp.sellers), "fct_delivery_performance"
@@ -72,17 +86,10 @@ def refresh_marts(
         "fct_seller_performance": publish(
             marts.seller_performance(facts, mp.items, mp.sellers), "fct_seller_performance"
         ),
-        "fct_rfm_segments": publish(marts.rfm_segments(facts, as_of), "fct_rfm_segments"),
-        "fct_customer_ltv": publish(marts.customer_ltv(facts, as_of), "fct_customer_ltv"),
-        "dim_sellers_scd": publish(marts.seller_scd(seed), "dim_sellers_scd"),
+        "fct_rfm_segments": publish(marts.rfm_segments(facts, mp.as_of), "fct_rfm_segments"),
+        "fct_customer_ltv": publish(marts.customer_ltv(facts, mp.as_of), "fct_customer_ltv"),
+        "dim_sellers_scd": publish(marts.seller_scd(history), "dim_sellers_scd"),
     }
-    checked = {view: spark.table(view) for view in STAGED_VIEWS}
-    checked.update(stored)
-    checked["seller_location_history"] = seed
-    rows = quality.quality_report(checked).collect()  # 55 rows
-    if strict and not all(r["passed"] for r in rows):
-        raise QualityCheckFailed(rows)
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -142,17 +142,16 @@ def upsert_by_key(
             old = with_bucket(_read(spark, path, manifest, own), keys, count).alias("_o")
             cond = [F.col(f"_o.{k}").eqNullSafe(F.col(f"_g.{k}")) for k in keys]
             merged = old.join(gone.alias("_g"), cond, "left_anti").unionByName(merged)
-        merged = materialize(merged)
         (
             merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET).parquet(f"{base}/place{place}")
         )
-        filled = {r[0] for r in merged.select(BUCKET).distinct().collect()}
+        # only keys that go without replacement can leave a bucket empty
+        filled = own if delete_keys is None else [r[0] for r in merged.select(BUCKET).distinct().collect()]
         for b in own:
             places.pop(b, None)
             if b in filled:
                 places[b] = place
-        discard(merged)
     version = manifest.version + 1 if manifest else 0
     row = (version, count, new.drop(BUCKET).schema.json(), places, last if batch is None else batch)
     (

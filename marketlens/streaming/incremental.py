@@ -9,7 +9,7 @@ rows are merged by rebuilding only the sellers they touch.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.upsert import BUCKET, _exists, has_table, read_upserted, table_buckets, upsert_by_key, with_bucket
 from marketlens.plans import marts, staging
 from marketlens.sources import materialize, raw_schema, temporary_tables
+from marketlens.streaming.runner import together
 
 ORDER_TABLES = ("shop_orders", "customers", "order_items", "order_payments", "order_reviews")
 #: Which orders a customer alias has, so that a changed alias finds them without a scan of all orders.
@@ -87,10 +88,9 @@ class OrderFactsRefresher:
         self._commit(batch_id)
 
     def _land_all(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
-        for table, rows in batch.items():
-            self._land(table, batch_id, rows)
         if "shop_orders" in batch:
-            self._land(ALIAS_ORDERS, batch_id, batch["shop_orders"].select("customer_id", "order_id"))
+            batch = batch | {ALIAS_ORDERS: batch["shop_orders"].select("customer_id", "order_id")}
+        together(*[partial(self._land, table, batch_id, rows) for table, rows in batch.items()])
 
     def _touched_orders(self, batch: dict[str, DataFrame]) -> DataFrame | None:
         """Ids of orders with new rows, or whose customer has a new row."""

@@ -13,8 +13,8 @@ taken; after a stop, the job goes on with the tables that lack it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from marketlens.operators.upsert import has_table, merged_batch, read_keys, read
 from marketlens.plans import marts, staging
 from marketlens.sources import materialize, raw_schema, temporary_tables
 from marketlens.streaming.incremental import ORDER_TABLES, OrderFactsRefresher
+from marketlens.streaming.runner import together
 
 SOURCE_TABLES = (*ORDER_TABLES, "sellers", "seller_location_history")
 #: The marts and the column whose values find a row's stored version.
@@ -90,27 +91,32 @@ class MartRefresher(OrderFactsRefresher):
         if self.committed(batch_id):
             return
         changes = self._changes(batch_id, batch)
-        self._publish("fct_orders", changes["facts"], changes["orders"], batch_id)
-        new = changes["products"]
-        self._merge(f"{self.root}/sums/seller_products", new, new, ["seller_id", "product_id"], batch_id)
-        for name, sums, finish in (("fct_delivery_performance", "lanes", marts.finish_lanes),
-                                   ("fct_seller_performance", "sellers", marts.finish_sellers)):
-            path = self._add(sums, changes[sums], _SUMS[sums], batch_id)
-            # a new seller row changes the seller's state in all its rows
-            touched = materialize(changes[sums].select("seller_id").union(changes["seller_ids"]).distinct())
-            rows = finish(read_keys(path, touched, changes[sums]), staging.stage_sellers(self._landed("sellers", touched)))
-            self._publish(name, rows, touched, batch_id)
-        days = self._add("customer_days", changes["customer_days"], _SUMS["customer_days"], batch_id)
-        customers = materialize(changes["customer_days"].select("customer_unique_id").distinct())
-        history = read_keys(days, customers, changes["customer_days"])
-        self._publish("fct_customer_ltv", marts.ltv_from_days(history, self.as_of), customers, batch_id)
+        together(
+            lambda: self._publish("fct_orders", changes["facts"], changes["orders"], batch_id),
+            lambda: self._merge(f"{self.root}/sums/seller_products", changes["products"], changes["products"], ["seller_id", "product_id"], batch_id),
+            lambda: self._refresh_by_seller("fct_delivery_performance", "lanes", marts.finish_lanes, changes, batch_id),
+            lambda: self._refresh_by_seller("fct_seller_performance", "sellers", marts.finish_sellers, changes, batch_id),
+            lambda: self._refresh_customers(changes["customer_days"], batch_id),
+            lambda: self._publish("dim_sellers_scd", marts.seller_scd(self._landed("seller_location_history", changes["relocated"])),
+                                  changes["relocated"], batch_id),
+        )
+        self._commit(batch_id)
+
+    def _refresh_by_seller(self, mart: str, sums: str, finish: Callable, changes: dict[str, DataFrame], batch_id: int) -> None:
+        path = self._add(sums, changes[sums], batch_id)
+        # a new seller row changes the seller's state in all its rows
+        touched = materialize(changes[sums].select("seller_id").union(changes["seller_ids"]).distinct())
+        rows = finish(read_keys(path, touched, changes[sums]), staging.stage_sellers(self._landed("sellers", touched)))
+        self._publish(mart, rows, touched, batch_id)
+
+    def _refresh_customers(self, change: DataFrame, batch_id: int) -> None:
+        path = self._add("customer_days", change, batch_id)
+        touched = materialize(change.select("customer_unique_id").distinct())
+        self._publish("fct_customer_ltv", marts.ltv_from_days(read_keys(path, touched, change), self.as_of), touched, batch_id)
         if merged_batch(self.spark, self._mart("fct_rfm_segments")) != batch_id:
-            totals = marts.totals_from_days(read_upserted(self.spark, days))
+            totals = marts.totals_from_days(read_upserted(self.spark, path))
             scored = marts.score_rfm(marts.rfm_measures(totals, F.lit(marts.as_date(self.as_of))))
             self._publish("fct_rfm_segments", scored, None, batch_id)
-        relocated = changes["relocated"]
-        self._publish("dim_sellers_scd", marts.seller_scd(self._landed("seller_location_history", relocated)), relocated, batch_id)
-        self._commit(batch_id)
 
     def _changes(self, batch_id: int, batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """What a batch changes, stored before any mart is, and read again after a stop."""
@@ -140,17 +146,16 @@ class MartRefresher(OrderFactsRefresher):
             "seller_ids": batch["sellers"].select("seller_id").distinct(),
             "relocated": batch["seller_location_history"].select("seller_id").distinct(),
         }
-        for name in names:
-            found[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+        together(*[partial(found[name].write.mode("overwrite").parquet, f"{folder}/{name}") for name in names])
         upsert_by_key(self.spark.createDataFrame([(0,)], "id int"), f"{folder}/ready", ["id"], 1, batch=batch_id)
         return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names}
 
     def _merge(self, path: str, rows: DataFrame, touched: DataFrame, keys: list[str], batch_id: int) -> None:
         upsert_by_key(rows, path, keys, self.buckets, delete_keys=touched, batch=batch_id)
 
-    def _add(self, name: str, change: DataFrame, keys: list[str], batch_id: int) -> str:
+    def _add(self, name: str, change: DataFrame, batch_id: int) -> str:
         """Add a batch's change to stored sums, found by their first key; keys without rows go."""
-        path = f"{self.root}/sums/{name}"
+        path, keys = f"{self.root}/sums/{name}", _SUMS[name]
         if merged_batch(self.spark, path) != batch_id:
             touched = change.select(keys[0]).distinct()
             sums = _summed(read_keys(path, touched, change).unionByName(change), keys)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,6 +34,13 @@ def checkpoint_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{sink_path(spark, name, source)}/_progress"
 
 
+def together(*steps: Callable[[], None]) -> None:
+    """Run independent steps side by side, as small jobs leave most of a cluster idle."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        for step in [pool.submit(copy_context().run, step) for step in steps]:
+            step.result()
+
+
 def run_until_caught_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop (progress stays in the checkpoint).
 
