@@ -21,20 +21,37 @@ def _mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, to_double(total) / count)
 
 
-def order_measures() -> dict[str, Column]:
-    """The ten order measures. Money is summed exactly; means are not rounded."""
-    late = F.count_if(F.col("is_late"))
+def order_sums() -> dict[str, Column]:
+    """What the order measures are made from. All of it adds up over groups of orders; money is summed exactly."""
+    days = F.when(F.col("is_delivered"), F.col("delivery_days"))
     return {
-        "count_orders": F.count(F.lit(1)),
-        "total_gross_revenue": to_double(F.sum(money("gross_revenue"))),
-        "avg_order_value": _mean(F.sum(money("gross_revenue")), F.count("gross_revenue")),
-        "total_payment_value": to_double(F.sum(money("total_payment_value"))),
-        "total_freight": to_double(F.sum(money("total_freight"))),
-        "avg_review_score": F.avg("review_score"),
-        "avg_delivery_days": F.avg(F.when(F.col("is_delivered"), F.col("delivery_days"))),
-        "count_late_orders": late,
-        "late_rate": F.when(F.count(F.lit(1)) > 0, late / F.count(F.lit(1))),
-        "count_reviewed_orders": F.count("review_score"),
+        "orders": F.count(F.lit(1)),
+        "revenue": F.sum(money("gross_revenue")),
+        "priced": F.count("gross_revenue"),
+        "paid": F.sum(money("total_payment_value")),
+        "freight": F.sum(money("total_freight")),
+        "scores": F.sum("review_score"),
+        "scored": F.count("review_score"),
+        "days": F.sum(days),
+        "timed": F.count(days),
+        "late": F.count_if(F.col("is_late")),
+    }
+
+
+def order_measures(sums: dict[str, Column] | None = None) -> dict[str, Column]:
+    """The ten order measures, from order rows or from given sums. Means are not rounded."""
+    s = sums or order_sums()
+    return {
+        "count_orders": s["orders"],
+        "total_gross_revenue": to_double(s["revenue"]),
+        "avg_order_value": _mean(s["revenue"], s["priced"]),
+        "total_payment_value": to_double(s["paid"]),
+        "total_freight": to_double(s["freight"]),
+        "avg_review_score": _mean(s["scores"], s["scored"]),
+        "avg_delivery_days": _mean(s["days"], s["timed"]),
+        "count_late_orders": s["late"],
+        "late_rate": F.when(s["orders"] > 0, s["late"] / s["orders"]),
+        "count_reviewed_orders": s["scored"],
     }
 
 
@@ -175,6 +192,13 @@ def _q(field: str) -> tuple[str, str]:
     return table, name
 
 
+def _shown(value):
+    """A filter's value as the field shows it."""
+    if isinstance(value, (list, tuple, set)):
+        return [_shown(v) for v in value]
+    return {True: "Yes", False: "No"}[value] if isinstance(value, bool) else value
+
+
 def _alias(field: str) -> str:
     return field.replace(".", "__")
 
@@ -194,16 +218,17 @@ def explore(
     each row of its own table once per group, however many rows the joins
     pair it with: the joined rows are reduced to distinct pairs of (group,
     row key) of the measure's table before aggregating. Lanes are keyed by
-    their four grouping columns, RFM rows by customer, and order rows by a
-    row id assigned once on a stored copy of the facts (only needed when
-    lanes are grouped or filtered by), so the id never changes between reads.
-    Both sides of the lane join are reduced to distinct rows first: orders to
-    (group, state, month), and lanes to the requested fields, state and month.
+    their four grouping columns and RFM rows by customer. All orders of one
+    state and month reach the same lanes, so orders are summed per (group,
+    state, month) first, and each sum is added once per group. Lanes are
+    reduced to their distinct requested fields, state and month.
 
     ``dimensions`` and ``measures`` are qualified names such as
     ``orders.customer_state`` or ``lanes.avg_late_rate``; ``where`` holds
     ``(field, op[, value])`` conditions combined with AND and applied after
-    the joins, so orders that reach no lane form NULL lane groups.
+    the joins, so orders that reach no lane form NULL lane groups. Flags are
+    shown and filtered as Yes and No, with unknown as No; True and False stand
+    for the two.
     """
     dims = list(dimensions)
     fields = set(dims) | {w[0] for w in where}
@@ -223,21 +248,14 @@ def explore(
     group_pre = [g for g in group if not g.startswith(f"{LANES}__")]
 
     o = order_fields(facts)
-    if fan_out:
-        from marketlens.sources import materialize
-
-        o = materialize(o.withColumn("_row", F.monotonically_increasing_id()))
     base = o.select(
         F.lit(1).alias("_all"),
-        # flags are grouped as Yes and No, with unknown as No, and filtered as they are
         *[(yes_no(c) if o.schema[c].dataType.typeName() == "boolean" else F.col(c)).alias(_alias(f"{ORDERS}.{c}"))
           for c in cols_of(ORDERS)],
-        *[F.col(c).alias(f"_where_{_alias(f'{ORDERS}.{c}')}") for c in {_q(w[0])[1] for w in where if _q(w[0])[0] == ORDERS}],
         F.col("customer_unique_id").alias("_cuid"),
         F.col("customer_state").alias("_cstate"),
         month_start("order_date").alias("_month"),
-        *(["_row"] if fan_out else []),
-        *(_order_measure_inputs() if want_orders and not fan_out else []),
+        *(_order_measure_inputs() if want_orders else []),
     )
     if need_rfm:
         base = base.join(
@@ -250,17 +268,17 @@ def explore(
         )
     for field, op, *value in where:
         if _q(field)[0] != LANES:
-            column = f"_where_{_alias(field)}" if _q(field)[0] == ORDERS else _alias(field)
-            base = base.filter(_OPS[op](F.col(column), value[0] if value else None))
+            base = base.filter(_OPS[op](F.col(_alias(field)), _shown(value[0]) if value else None))
 
     lane_side = lane_fields(lanes).select(
         *[F.col(k).alias(f"_lk_{k}") for k in _LANE_KEY],
         *[F.col(c).alias(_alias(f"{LANES}.{c}")) for c in cols_of(LANES)],
     )
 
-    def with_lanes(extra: list[str], each_lane: bool = False) -> DataFrame:
+    def with_lanes(extra: list[str], each_lane: bool = False, sums: dict[str, Column] | None = None) -> DataFrame:
         """Rows joined to their lanes, or to the distinct requested fields of those lanes."""
-        reduced = base.select(*group_pre, "_cstate", "_month", *extra).distinct()
+        keys = [*group_pre, "_cstate", "_month", *extra]
+        reduced = base.groupBy(*keys).agg(*[c.alias(f"_sum_{n}") for n, c in sums.items()]) if sums else base.select(*keys).distinct()
         requested = [_alias(f"{LANES}.{c}") for c in cols_of(LANES)]
         j = reduced.join(
             lane_side if each_lane else lane_side.select("_lk_customer_state", "_lk_year_month", *requested).distinct(),
@@ -280,13 +298,12 @@ def explore(
         by_table.setdefault(t, []).append(name)
     for t, names in by_table.items():
         if t == ORDERS:
-            table_measures = order_measures()
             if fan_out:
-                rows = with_lanes(["_row"]).select(*group, "_row").distinct().join(
-                    o.select("_row", *_order_measure_inputs()), "_row"
-                )
+                # lanes that differ only in filtered fields repeat a sum
+                rows = with_lanes([], sums=order_sums()).dropDuplicates([*group, "_cstate", "_month"])
+                table_measures = order_measures({n: F.sum(f"_sum_{n}") for n in order_sums()})
             else:
-                rows = base
+                rows, table_measures = base, order_measures()
         elif t == RFM:
             table_measures = customer_measures()
             frame = with_lanes(["_rfm_key"]) if lanes_matter else base

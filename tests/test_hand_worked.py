@@ -140,6 +140,32 @@ def test_joined_measures_with_lane_dimension(shop):
     assert got == {"BB": (2, 1), "CC": (2, 1), None: (2, 1)}
 
 
+def test_filters_match_the_groups_shown(shop):
+    # o4 has no delivery date, so whether it was late is unknown and shows as No
+    measures = ["orders.count_orders", "orders.total_gross_revenue", "orders.avg_delivery_days"]
+    tables = shop["facts"], shop["rfm"], shop["lanes"]
+    groups = {r[0]: tuple(r)[1:] for r in metrics.explore(*tables, ["orders.is_late"], measures).collect()}
+    assert groups == {"Yes": (2, 77.0, 10.0), "No": (2, 45.0, 4.0)}
+    for shown, value in (("Yes", True), ("No", False), ("No", "No")):
+        for where in [("orders.is_late", "=", value)], [("orders.is_late", "in", [value])]:
+            assert tuple(metrics.explore(*tables, [], measures, where).first()) == groups[shown]
+
+
+def test_orders_are_summed_before_they_meet_lanes(shop):
+    out = metrics.explore(
+        shop["facts"], shop["rfm"], shop["lanes"], ["lanes.seller_id"],
+        ["orders.count_orders", "orders.avg_order_value", "orders.late_rate"],
+        [("lanes.orders_delivered", ">=", 1), ("orders.is_canceled", "=", False)])
+    # January's two orders reach both of its lanes; April's lane has no seller
+    assert {r[0]: tuple(r)[1:] for r in out.collect()} == {"s1": (2, 50.0, 0.5), "s2": (2, 50.0, 0.5), None: (1, None, 0.0)}
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [k for k, line in enumerate(plan) if " Join " in f" {line}" and "_lk_customer_state" in line]
+    assert joins
+    for k in joins:  # what comes from the orders has been grouped
+        below = next(line for line in plan[k + 1 :] if "Project" not in line and "Filter" not in line)
+        assert "Aggregate" in below
+
+
 def test_report_flags_the_two_known_failures(spark, shop):
     empty = {
         "stg_products": spark.createDataFrame([], "product_id string, category string"),
