@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs.context import Marketplace
 from marketlens.plans import analytics as a
+from marketlens.plans import insights
 from marketlens.sources import ensure_checkpoint_dir
 
 
@@ -137,3 +138,25 @@ def lane_history_by_state_at_purchase(spark: SparkSession, root: str) -> DataFra
     """Delivery scorecard keyed by the seller state valid when each order was placed."""
     mp = Marketplace(spark, root)
     return a.delivery_by_state_at_purchase(mp.orders, mp.customers, mp.items, mp.seller_dim)
+
+
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Which product categories the same customers buy."""
+    mp = Marketplace(spark, root)
+    return insights.category_affinity(mp.orders, mp.customers, mp.items, mp.products)
+
+
+def review_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words that mark negative reviews."""
+    return insights.complaint_terms(Marketplace(spark, root).reviews)
+
+
+def seller_dispatch_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """How often each seller ships too late, and which late deliveries followed from that."""
+    mp = Marketplace(spark, root)
+    return a.dispatch_punctuality(mp.items, mp.orders)
+
+
+def ltv_projection_backtest(spark: SparkSession, root: str, as_of: str = "2017-10-17") -> DataFrame:
+    """How well the projected annual value of a past date foretold the year after it."""
+    return a.ltv_backtest(Marketplace(spark, root).facts, _dt.date.fromisoformat(as_of))

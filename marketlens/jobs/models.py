@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions import as_date
 from marketlens.jobs.context import Marketplace
-from marketlens.plans import models
+from marketlens.plans import insights, models
 from marketlens.sources import materialize
 
 
@@ -17,6 +20,13 @@ def customer_rfm_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.kmeans_fixed_point(points, k=5)
 
 
+def repeat_purchase_model(
+    spark: SparkSession, root: str, as_of: str | _dt.date = "2018-04-20", horizon: int = 180
+) -> DataFrame:
+    """The chance that each customer seen by ``as_of`` orders again within ``horizon`` days."""
+    return insights.repeat_purchase_scores(Marketplace(spark, root).facts, as_date(as_of), horizon)
+
+
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Late-delivery probability for held-out delivered orders."""
     mp = Marketplace(spark, root)

@@ -498,3 +498,36 @@ def delivery_by_state_at_purchase(
         "late_orders",
         rounded_ratio(F.col("late_orders") * 100, "orders_delivered", 1).alias("late_rate_pct"),
     )
+
+
+def dispatch_punctuality(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller, delivered lines handed over late, and whether late deliveries go back to that or to the carrier."""
+    delivered = orders.filter(F.col("is_delivered")).select("order_id", "shipped_at", "delay_days")
+    dispatched_late, late = F.col("shipped_at") > F.col("shipping_limit_at"), F.col("delay_days") > 0
+    rows = items.select("order_id", "seller_id", "shipping_limit_at").join(delivered, "order_id")
+    return rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_items"),
+        F.count_if(dispatched_late).alias("late_dispatches"),
+        F.try_divide(F.count_if(dispatched_late) * F.lit(100.0), F.count("shipped_at")).alias("late_dispatch_pct"),
+        F.count_if(late).alias("late_items"),
+        F.count_if(late & dispatched_late).alias("late_by_seller"),
+        F.count_if(late & ~dispatched_late).alias("late_by_carrier"),
+    )
+
+
+def ltv_backtest(facts: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per tier, the annual value projected on ``as_of`` against what the same customers spent in the year after."""
+    projected = marts.customer_ltv(facts.filter(F.col("order_date") <= F.lit(as_of)), as_of).select(
+        "customer_unique_id", "customer_tier", "projected_annual_ltv").dropna()
+    year_after = F.datediff("order_date", F.lit(as_of)).between(1, 365)
+    spent = facts.filter(F.col("is_delivered") & year_after).groupBy("customer_unique_id").agg(
+        F.coalesce(F.sum(money("gross_revenue")), F.lit(0)).alias("_spent"))
+    both = projected.join(spent, "customer_unique_id", "left")
+    error = F.abs(F.col("projected_annual_ltv") - F.coalesce(to_double("_spent"), F.lit(0.0)))
+    return both.groupBy("customer_tier").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("_spent").alias("returning_customers"),
+        to_double(F.sum(money("projected_annual_ltv"))).alias("projected_revenue"),
+        F.coalesce(to_double(F.sum("_spent")), F.lit(0.0)).alias("actual_revenue"),
+        F.avg(error).alias("mean_abs_error"),
+    )

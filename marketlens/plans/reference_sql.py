@@ -863,3 +863,43 @@ SELECT seller_state_at_purchase, customer_state, {_month('order_date')} AS year_
            AS late_rate_pct
 FROM rows GROUP BY 1, 2, 3
 """
+
+CATEGORY_AFFINITY_SQL = f"""WITH {STAGING_CTES}, stg_products AS ({STG_PRODUCTS}),
+bought AS (
+  SELECT DISTINCT c.customer_unique_id AS customer, p.category
+  FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+  JOIN stg_order_items i ON o.order_id = i.order_id JOIN stg_products p ON i.product_id = p.product_id
+  WHERE o.is_delivered),
+single AS (SELECT category, count(*)::BIGINT AS customers FROM bought GROUP BY category),
+both_of AS (
+  SELECT a.category, b.category AS other_category, count(*)::BIGINT AS both_customers
+  FROM bought a JOIN bought b ON a.customer = b.customer AND a.category <> b.category GROUP BY 1, 2)
+SELECT x.category, x.other_category, a.customers, x.both_customers, x.both_customers / a.customers AS share,
+       x.both_customers / a.customers / (b.customers / (SELECT count(DISTINCT customer) FROM bought)) AS lift
+FROM both_of x JOIN single a ON x.category = a.category JOIN single b ON x.other_category = b.category
+"""
+
+SELLER_DISPATCH_PUNCTUALITY_SQL = f"""WITH {STAGING_CTES}
+SELECT i.seller_id, count(*)::BIGINT AS delivered_items,
+       (count(*) FILTER (WHERE shipped_at > shipping_limit_at))::BIGINT AS late_dispatches,
+       100.0::DOUBLE * count(*) FILTER (WHERE shipped_at > shipping_limit_at) / nullif(count(shipped_at), 0) AS late_dispatch_pct,
+       (count(*) FILTER (WHERE delay_days > 0))::BIGINT AS late_items,
+       (count(*) FILTER (WHERE delay_days > 0 AND shipped_at > shipping_limit_at))::BIGINT AS late_by_seller,
+       (count(*) FILTER (WHERE delay_days > 0 AND shipped_at <= shipping_limit_at))::BIGINT AS late_by_carrier
+FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id AND o.is_delivered
+GROUP BY i.seller_id
+"""
+
+LTV_PROJECTION_BACKTEST_SQL = f"""WITH {FACT_CTES},
+ltv AS ({FCT_CUSTOMER_LTV.replace('2018-10-17', '2017-10-17').replace('WHERE is_delivered', "WHERE is_delivered AND order_date <= DATE '2017-10-17'")}),
+later AS (
+  SELECT customer_unique_id, coalesce(sum({money_sql('gross_revenue')}), 0)::DOUBLE AS spent
+  FROM fct_orders WHERE is_delivered AND date_diff('day', DATE '2017-10-17', order_date) BETWEEN 1 AND 365
+  GROUP BY customer_unique_id)
+SELECT customer_tier, count(*)::BIGINT AS customers, count(later.customer_unique_id)::BIGINT AS returning_customers,
+       sum(projected_annual_ltv) AS projected_revenue, coalesce(sum(spent), 0) AS actual_revenue,
+       avg(abs(projected_annual_ltv - coalesce(spent, 0))) AS mean_abs_error
+FROM ltv LEFT JOIN later ON ltv.customer_unique_id = later.customer_unique_id
+WHERE ltv.customer_unique_id IS NOT NULL AND projected_annual_ltv IS NOT NULL
+GROUP BY customer_tier
+"""

@@ -68,6 +68,9 @@ CASES = {
     "lane_distance_delivery": (analytics.lane_distance_delivery, ref.LANE_DISTANCE_DELIVERY_SQL),
     "lane_history_by_state_at_purchase": (
         analytics.lane_history_by_state_at_purchase, ref.LANE_HISTORY_BY_STATE_AT_PURCHASE_SQL),
+    "category_affinity": (analytics.category_affinity, ref.CATEGORY_AFFINITY_SQL),
+    "seller_dispatch_punctuality": (analytics.seller_dispatch_punctuality, ref.SELLER_DISPATCH_PUNCTUALITY_SQL),
+    "ltv_projection_backtest": (analytics.ltv_projection_backtest, ref.LTV_PROJECTION_BACKTEST_SQL),
     "load_raw_tables": (loading.load_raw_tables, ref.LOAD_RAW_TABLES_SQL),
     "load_seller_history_seed": (loading.load_seller_history_seed, ref.LOAD_SELLER_HISTORY_SEED_SQL),
     "csv_round_trip_load": (loading.csv_round_trip_load, ref.CSV_ROUND_TRIP_LOAD_SQL),
@@ -95,6 +98,7 @@ ODD = ["build_order_facts", "build_delivery_performance", "build_seller_performa
        "build_rfm_segments", "build_customer_ltv", "joined_metrics", "delivery_by_seller_state",
        "quality_report", "referential_integrity_report", "duplicate_raw_rows",
        "seller_version_at_purchase", "payment_mix", "order_payment_reconciliation",
+       "category_affinity", "seller_dispatch_punctuality", "ltv_projection_backtest",
        "seller_state_moves_impact", "lane_distance_delivery", "lane_history_by_state_at_purchase"]
 
 
