@@ -33,10 +33,9 @@ def year_start(col: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Exact seconds from ``start`` to ``end`` (timestamps), as a long."""
-    return F.unix_timestamp(_c(end).cast("timestamp_ntz")) - F.unix_timestamp(
-        _c(start).cast("timestamp_ntz")
-    )
+    """Exact seconds from ``start`` to ``end`` (timestamps), fractions included, as a double."""
+    between = _c(end).cast("timestamp_ntz") - _c(start).cast("timestamp_ntz")
+    return between.cast("interval second").cast("decimal(24,6)").cast("double")
 
 
 def as_date(value: str | _dt.date) -> _dt.date:

@@ -7,6 +7,7 @@ from marketlens.sources.tables import (
     ensure_checkpoint_dir,
     materialize,
     read_table,
+    store_by_key,
     table_path,
     temporary_tables,
     warehouse_root,
@@ -15,5 +16,5 @@ from marketlens.sources.tables import (
 
 __all__ = [
     "RAW_TABLES", "RAW_TABLE_DDL", "RawTables", "conform", "discard", "ensure_checkpoint_dir", "materialize", "raw_schema",
-    "read_raw", "read_table", "table_path", "temporary_tables", "warehouse_root", "write_table",
+    "read_raw", "read_table", "store_by_key", "table_path", "temporary_tables", "warehouse_root", "write_table",
 ]

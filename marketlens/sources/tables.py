@@ -63,6 +63,21 @@ def write_table(
     return spark.read.parquet(path)
 
 
+def store_by_key(df: DataFrame, key: str, name: str, namespace: str = "by_key") -> DataFrame:
+    """Replace the stored table ``name`` by these rows, split and sorted by ``key``, and read it back.
+
+    Joins on the key then shuffle only their other side, however often they run.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    path = table_path(spark, namespace, name)
+    with _writers[path]:
+        writer = df.repartition(parts, key).write.mode("overwrite").bucketBy(parts, key).sortBy(key)
+        writer.option("path", path).saveAsTable(f"`{namespace}`.`{name}`")
+    return spark.table(f"`{namespace}`.`{name}`")
+
+
 def read_table(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame:
     return spark.read.parquet(table_path(spark, namespace, name, root))
 

@@ -3,22 +3,23 @@
 Each job reads new files under a source location (a folder or a glob of
 Parquet files), keeps its progress and operator state in a checkpoint folder
 under the session's checkpoint directory, and writes to a table under the
-warehouse. Aggregating jobs run Structured Streaming aggregations in update
-mode and upsert the changed rows into their table in ``foreachBatch``, where
-each upsert rewrites only the touched hash buckets; replaying a batch after a
-failure writes the same rows again, so results are exactly-once.
+warehouse. Jobs with few groups run Structured Streaming aggregations in update
+mode; those with a row per order merge each batch with the stored rows instead,
+so that the stream keeps no state of every order ever seen. Both upsert the
+changed rows in ``foreachBatch``, where each upsert rewrites only the touched
+hash buckets, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import month_start
-from marketlens.operators.upsert import read_upserted, upsert_by_key
+from marketlens.operators.upsert import merged_batch, read_keys, read_upserted, upsert_by_key
 from marketlens.plans import marts, staging
-from marketlens.sources import RawTables, materialize, raw_schema, temporary_tables
-from marketlens.streaming.runner import checkpoint_path, run_until_caught_up, sink_path
+from marketlens.sources import RawTables, discard, materialize, raw_schema, store_by_key
+from marketlens.streaming.runner import checkpoint_path, run_until_caught_up, sink_path, source_tag
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -87,18 +88,42 @@ def _upsert_stream(
     return read_upserted(spark, out)
 
 
+def _merge_stream(
+    rows: DataFrame, name: str, source: str, key: str, first: list[Column], again: list[Column]
+) -> DataFrame:
+    """Aggregate each batch by ``key`` and merge it with the stored aggregates, once each.
+
+    ``first`` are the aggregates of arriving rows, ``again`` those that join
+    stored and new ones.
+    """
+    spark = rows.sparkSession
+    out = sink_path(spark, name, source)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        done = merged_batch(spark, out)
+        if done is not None and done >= batch_id:
+            return
+        new = materialize(batch.groupBy(key).agg(*first))
+        both = read_keys(out, new.select(key), new).unionByName(new)
+        upsert_by_key(both.groupBy(key).agg(*again), out, [key], batch=batch_id)
+        discard(new)
+
+    run_until_caught_up(rows.writeStream.option("checkpointLocation", checkpoint_path(spark, name, source)).foreachBatch(merge))
+    return read_upserted(spark, out)
+
+
 def latest_reviews(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Keep each order's latest review current as raw reviews arrive.
 
     The winning review per order is the minimum of a sort key (see
-    ``staging.review_winner_key``), kept in the aggregation state, so a
+    ``staging.review_winner_key``), which is stored with it, so a
     late-arriving older review never replaces a newer one and the result
     does not depend on batch boundaries.
     """
     stream = staging.usable_reviews(read_stream(spark, source, "order_reviews", max_files))
-    updates = stream.groupBy("order_id").agg(F.min(staging.review_winner_key()).alias("_w"))
-    return _upsert_stream(updates, "latest_reviews", source, ["order_id"],
-                          staging.finish_latest_review)
+    winners = _merge_stream(stream, "review_winners", source, "order_id",
+                            [F.min(staging.review_winner_key()).alias("_w")], [F.min("_w").alias("_w")])
+    return staging.finish_latest_review(winners)
 
 
 def stream_latest_review(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +134,10 @@ def stream_latest_review(spark: SparkSession, root: str) -> DataFrame:
 def payment_totals(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Per-order payment totals, installments and primary type as payments arrive."""
     stream = staging.clean_payments(read_stream(spark, source, "order_payments", max_files))
-    updates = stream.groupBy("order_id").agg(*staging.payment_rollup_aggs())
-    return _upsert_stream(updates, "payment_totals", source, ["order_id"],
-                          staging.finish_payment_rollup)
+    again = [F.sum("_total").cast("decimal(34,6)").alias("_total"), F.max("max_installments").alias("max_installments"),
+             F.min("_winner").alias("_winner"), F.sum("payment_row_count").alias("payment_row_count")]
+    return staging.finish_payment_rollup(
+        _merge_stream(stream, "payment_sums", source, "order_id", staging.payment_rollup_aggs(), again))
 
 
 def stream_payment_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -147,8 +173,8 @@ def hourly_orders_by_state(
 ) -> DataFrame:
     """Hourly event-time order counts per customer state.
 
-    Orders join the staged customers (a static table) on the alias id. The
-    state holds one row per hour and state, so it stays small without a
+    Orders join the staged customers (a static table) on the alias id, by which
+    it is stored first. The state holds one row per hour and state, so it stays small without a
     watermark, and orders count however late they arrive.
     """
     orders = staging.stage_orders(read_stream(spark, source, "shop_orders", max_files))
@@ -156,7 +182,7 @@ def hourly_orders_by_state(
     hour_start = F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
-    cust = customers.select("customer_id", "customer_state")
+    cust = store_by_key(customers.select("customer_id", "customer_state"), "customer_id", f"hourly_customers_{source_tag(source)}")
     joined = orders.withColumn("window_start", hour_start).join(cust, "customer_id", "left")
     updates = joined.groupBy("window_start", "customer_state").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -183,7 +209,6 @@ def stream_hourly_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
     return hourly_orders_by_state(spark, table_files(root, "shop_orders"), customers)
 
 
-@temporary_tables()
 def delivery_performance_stream(
     spark: SparkSession,
     source: str,
@@ -196,21 +221,23 @@ def delivery_performance_stream(
     """Keep the delivery performance mart current as orders arrive.
 
     Arriving orders are staged, joined to the static customers, latest
-    reviews (stored once at start) and order lines, and summed per (seller,
-    customer state, month) in the aggregation state. Each batch upserts the changed partial
+    reviews and order lines (each stored by its join key at start, so that a
+    batch shuffles only its own rows), and summed per (seller, customer state,
+    month) in the aggregation state. Each batch upserts the changed partial
     sums, then recomputes and upserts only the lane rows built from them.
     """
     orders = staging.stage_orders(read_stream(spark, source, "shop_orders", max_files))
-    # the latest review per order is an aggregate over the whole review table;
-    # store it once so micro-batches scan it instead of recomputing it
-    latest_scores = materialize(reviews.select("order_id", "review_score"))
+    tag = source_tag(source)
+    aliases = store_by_key(customers.select("customer_id", "customer_state"), "customer_id", f"lane_customers_{tag}")
+    latest_scores = store_by_key(reviews.select("order_id", "review_score"), "order_id", f"lane_scores_{tag}")
+    lines = store_by_key(items.select("order_id", "seller_id"), "order_id", f"lane_lines_{tag}")
     facts_like = (
         orders.filter(F.col("is_delivered"))
-        .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .join(aliases, "customer_id", "left")
         .join(latest_scores, "order_id", "left")
         .withColumn("is_late", F.col("delay_days") > 0)
     )
-    updates = marts.lane_partials(facts_like, items)
+    updates = marts.lane_partials(facts_like, lines)
     partial_keys = ["seller_id", "customer_state", "year_month"]
     out = sink_path(spark, "delivery_performance", source)
     partials_path = sink_path(spark, "delivery_performance_partials", source)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from marketlens.functions import blank_to_null, days_between, month_start, quarter_start, title_case
+from marketlens.functions import blank_to_null, days_between, month_start, quarter_start, seconds_between, title_case
 
 
 def test_title_case_edge_cases(spark):
@@ -31,3 +31,9 @@ def test_calendar_days_ignore_time_of_day(spark):
     r = df.select(days_between("a", "b").alias("d"), month_start("b").alias("m"),
                   quarter_start(F.lit(dt.date(2020, 5, 17))).alias("q")).first()
     assert (r.d, r.m, r.q) == (1, dt.date(2020, 1, 1), dt.date(2020, 4, 1))
+
+
+def test_seconds_keep_fractions(spark):
+    times = spark.sql("""SELECT * FROM VALUES (timestamp_ntz'2020-03-08 01:00:00.9', timestamp_ntz'2020-03-08 04:00:01.1'),
+                         (timestamp_ntz'2020-01-02', timestamp_ntz'2020-01-01 12:00:00.5'), (NULL, timestamp_ntz'2020-01-01') AS t(a, b)""")
+    assert [r[0] for r in times.select(seconds_between("a", "b")).collect()] == [10800.2, -43199.5, None]

@@ -7,15 +7,18 @@ newer ones.
 
 from __future__ import annotations
 
+import os
 import tempfile
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.plans import marts, staging
-from marketlens.sources import read_raw
+from marketlens.sources import read_raw, store_by_key
 from marketlens.streaming import jobs as streams
+from marketlens.streaming.runner import checkpoint_path
 from tests.compare import assert_same_frames
 
 
@@ -111,3 +114,46 @@ def test_hourly_orders_count_however_late_they_arrive(spark, sf_dir):
         rows.coalesce(1).write.parquet(f"{folder}/arrival{i}")
         out = streams.hourly_orders_by_state(spark, f"{folder}/arrival*/*.parquet", customers)
     assert out.agg(F.sum("orders")).first()[0] == staging.stage_orders(orders).count()
+
+
+def test_reviews_and_payments_keep_no_stream_state(spark, small_dir):
+    for job, table in ((streams.latest_reviews, "order_reviews"), (streams.payment_totals, "order_payments")):
+        folder = tempfile.mkdtemp(prefix="arrivals-stateless-")
+        read_raw(spark, small_dir, table).coalesce(1).write.parquet(f"{folder}/arrival0")
+        source = f"{folder}/arrival*/*.parquet"
+        assert job(spark, source).count() > 0
+        name = {"order_reviews": "review_winners", "order_payments": "payment_sums"}[table]
+        progress = urlparse(checkpoint_path(spark, name, source)).path
+        assert os.path.isdir(f"{progress}/commits") and not os.path.isdir(f"{progress}/state")
+
+
+def test_payments_of_a_replayed_batch_count_once(spark, small_dir, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="arrivals-replay-")
+    raw = read_raw(spark, small_dir, "order_payments")
+    raw.coalesce(1).write.parquet(f"{folder}/arrival0")
+    merge = streams.upsert_by_key
+
+    def stop_after_merge(*args, **options):
+        merge(*args, **options)
+        raise RuntimeError("stopped")  # the table has the batch, the progress doesn't
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(streams, "upsert_by_key", stop_after_merge)
+        streams.payment_totals(spark, f"{folder}/arrival*/*.parquet")
+    assert_same_frames(streams.payment_totals(spark, f"{folder}/arrival*/*.parquet"), staging.stage_order_payments(raw))
+
+
+def test_tables_stored_by_key_are_not_shuffled_again(spark, small_dir):
+    stored = store_by_key(staging.stage_customers(read_raw(spark, small_dir, "customers")), "customer_id", "test_customers")
+    folder = tempfile.mkdtemp(prefix="arrivals-plan-")
+    read_raw(spark, small_dir, "shop_orders").coalesce(1).write.parquet(f"{folder}/a")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = streams.read_stream(spark, f"{folder}/*/*.parquet", "shop_orders").join(stored, "customer_id", "left")
+        query = joined.writeStream.format("noop").option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1, plan
