@@ -17,7 +17,7 @@ from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.wordwise import WordTable, text_groups
@@ -34,6 +34,7 @@ SCRIPTS = (
 _STARTS = np.array([s for s, _ in SCRIPTS])
 _NAMES = np.unique([name for _, name in SCRIPTS], return_inverse=True)[1]
 _GRAM_CHARS = 3
+_MAX_GRAMS = 30_000
 _MAX_WORD = 40
 _RULED_OUT = -1e4
 
@@ -89,8 +90,8 @@ def _script(letter: str) -> str:
 def fit(sample: DataFrame, switch_penalty: float = 12.0) -> LanguageModel:
     """Learn from ``text`` and ``label`` of a bounded sample.
 
-    The number of distinct character sequences, all that reaches the driver, is
-    bounded by the sample. An empty sample gives a model that knows no language.
+    Of each language the ``_MAX_GRAMS`` most frequent character sequences are
+    learned. An empty sample gives a model that knows no language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: Counter = Counter()
@@ -108,7 +109,9 @@ def fit(sample: DataFrame, switch_penalty: float = 12.0) -> LanguageModel:
                 [pa.array(labels), pa.array(texts), pa.array(list(grams.values()), pa.int64())], ["label", "gram", "n"])
 
     rows = sample.select(F.col("label").cast("string").alias("label"), "text").mapInArrow(count, "label string, gram string, n long")
-    rows = rows.groupBy("label", "gram").agg(F.sum("n").alias("n")).where("n > 1").orderBy("label", "gram").collect()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "gram"))
+    rows = rows.groupBy("label", "gram").agg(F.sum("n").alias("n")).where("n > 1").withColumn("place", place)
+    rows = rows.where(F.col("place") <= _MAX_GRAMS).orderBy("label", "gram").collect()
     languages = tuple(sorted({r.label for r in rows}))
     grams = {g: i for i, g in enumerate(sorted({r.gram for r in rows}), 1)}
     counts = np.full((len(grams) + 1, len(languages)), 0.5)

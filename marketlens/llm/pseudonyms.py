@@ -8,7 +8,7 @@ document and different values stay different. E-mail addresses, which are no
 numbers, get a keyed name of fixed form.
 
 Candidates that fail their check (a wrong card checksum, the 31st of June) are
-left as they are. Everything is built from SQL functions.
+left as they are, and so are dates before 1900 or after August 2099. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 _ROUNDS = 10
 _FIRST_DAY = "1900-01-01"
 _DAYS = 270  # squared: dates up to August 2099
+_SSN_AREAS = 898
 
 _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 _IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
@@ -93,8 +94,15 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _ssn(found: Column, key: str) -> Column:
+    """Areas go from 001 to 899 without 666, groups from 01 and serials from 0001."""
     issued = ~found.rlike(r"^(?:000|666|9)|-00-|-0000$")
-    return F.when(issued, _written_like(found, _permuted_digits(_digits(found), key, "ssn")))
+    area, group, serial = (F.substring(found, at, n).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    at = ((area - 1 - (area > 666).cast("long")) * 99 + group - 1) * 9999 + serial - 1
+    moved = permute(at, _SSN_AREAS * 99, 9999, key, "ssn")
+    rest = F.floor(moved / 9999).cast("long")
+    area = F.floor(rest / 99).cast("long") + 1
+    parts = (area + (area >= 666).cast("long"), 3), (rest % 99 + 1, 2), (moved % 9999 + 1, 4)
+    return F.when(issued, F.concat_ws("-", *[F.lpad(part.cast("string"), n, "0") for part, n in parts]))
 
 
 def _phone(found: Column, key: str) -> Column:

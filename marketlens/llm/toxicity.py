@@ -145,7 +145,7 @@ def fit(sample: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityModel:
     own = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("calibration")), F.lit(4)) != 0
     lexicon = learn_lexicon(sample.where(own))
     rows = with_features(sample.withColumn("own", own), lexicon)
-    rows = stored(rows.select("own", F.col("label").cast("double").alias("label"), "features").coalesce(4), "toxicity-features")
+    rows = stored(rows.select("own", F.col("label").cast("double").alias("label"), "features").repartition(4), "toxicity-features")
     if rows.select("own", "label").distinct().count() < 4:
         return ToxicityModel(lexicon, None, None)
     rows = rows.withColumn("features", array_to_vector("features"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,6 +38,19 @@ def test_places_hold_every_piece_once(counts):
     assert used <= 2 * sum(n * c for n, c in counts.items()) / 64 + 1
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 32), max_size=80))
+def test_as_few_sequences_as_best_fit_one_by_one(lengths):
+    gaps: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= length]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append((min(fitting) if fitting else 32) - length)
+    runs = packing.place_lengths(Counter(lengths), 32)
+    assert len({first + i for _, _, n, first, _ in runs for i in range(n)}) == len(gaps)
+
+
 def test_corpus(spark, sf_dir):
     rows = queries.sequence_packing(spark, sf_dir).collect()
     used = assert_packed([(r.sequence_id, r.offset, r.length) for r in rows], 2048)

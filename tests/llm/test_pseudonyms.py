@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,26 @@ def test_corpus(spark, sf_dir):
         assert bool(values) == (row.text != after[i].text)
         changed += bool(values)
     assert 0 < changed < len(before) / 4
+
+
+def plain_permutation(value: int, high: int, low: int, key: str, kind: str) -> int:
+    """Ten turns in plain Python that change one half of a number by a keyed digest of the other."""
+    a, b = divmod(value, low)
+    for turn in range(1, 11):
+        digest = int(sha256(f"{key}|{kind}|{turn}|{a if turn % 2 else b}".encode()).hexdigest()[:15], 16)
+        a, b = (a, (b + digest) % low) if turn % 2 else ((a + digest) % high, b)
+    return a * low + b
+
+
+def test_social_security_numbers_stay_valid(spark):
+    areas = [n for n in range(1, 900) if n != 666]
+    valid = ["001-01-0001", "899-99-9999", "665-50-0001", "667-01-9999"]
+    valid += [f"{areas[i * 37 % 898]:03}-{i % 99 + 1:02}-{i * 7919 % 9999 + 1:04}" for i in range(400)]
+    got = moved(spark, valid)
+    for before, after in zip(valid, got, strict=True):
+        area, group, serial = map(int, before.split("-"))
+        at = plain_permutation((areas.index(area) * 99 + group - 1) * 9999 + serial - 1, 898 * 99, 9999, "k", "ssn")
+        assert after == f"{areas[at // 9999 // 99]:03}-{at // 9999 % 99 + 1:02}-{at % 9999 + 1:04}"
+    assert len(set(got)) == len(set(valid))
+    never_issued = ["000-12-3456", "666-12-3456", "912-12-3456", "123-00-4567", "123-45-0000"]
+    assert moved(spark, never_issued) == never_issued
