@@ -22,7 +22,8 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop short texts and those that mostly repeat themselves."""
-    return repetition.with_repetition(docs, out="_verdict").where("_verdict.kept").drop("_verdict")
+    verdict = "_".join(["verdict", *docs.columns])  # a name that no column has
+    return repetition.with_repetition(docs, out=verdict).where(F.col(f"`{verdict}`.kept")).select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
