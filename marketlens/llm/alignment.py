@@ -33,8 +33,8 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _TWO_SPACES = re.compile(r"\s\s")
 #: Words that go to the tokenizers in one text.
 _TOGETHER = 500
-#: Beyond either bound the cache keeps only words that came up again, which keeps a worker's memory flat.
-_MAX_WORDS, _MAX_CHARS = 400_000, 20_000_000
+#: The cache is emptied beyond either bound, which keeps a worker's memory flat.
+_MAX_WORDS, _MAX_CHARS = 450_000, 20_000_000
 
 
 def placed_ends(ends: np.ndarray, sizes: np.ndarray, partial: np.ndarray) -> np.ndarray:
@@ -107,30 +107,16 @@ class WordAligner:
 
     def __init__(self, aligner: TokenAligner):
         self._aligner = aligner
+        self._clear()
+
+    def _clear(self) -> None:
         self._known = Numbers()
         self._chars = 0
-        self._uses = np.zeros(0, np.int64)  # how often each word came up
         self._groups: list[str] = []
         self._sizes = array("q")  # tokens of A, tokens of B, whether the bytes were kept
         self._links = array("I")  # id of A, id of B
         self._ends = array("q", [0])
 
-    def _forget_rare(self) -> None:
-        """Keep words that came up more than once, or none if they fill half the cache."""
-        chars = np.fromiter(map(len, self._known), np.int64, len(self._known))
-        kept = np.flatnonzero(self._uses > 1)
-        if len(kept) > _MAX_WORDS // 2 or chars[kept].sum() > _MAX_CHARS // 2:
-            kept = kept[:0]
-        ends = np.frombuffer(self._ends, np.int64)
-        sizes = ends[kept + 1] - ends[kept]
-        self._links = array("I", gather_runs(np.frombuffer(self._links, np.uint32), ends[kept], sizes).tobytes())
-        self._ends = array("q", np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64).tobytes())
-        self._sizes = array("q", np.frombuffer(self._sizes, np.int64).reshape(-1, 3)[kept].tobytes())
-        self._groups = list(map(self._groups.__getitem__, kept.tolist()))
-        self._known.keep(kept)
-        self._chars = int(chars[kept].sum())
-        self._uses = np.zeros(len(self._known), np.int64)
-
     def _learn(self, words: Sequence[str]) -> None:
         """Align words in one text and keep each one's part."""
         text = " ".join(words)
@@ -165,7 +151,7 @@ class WordAligner:
     def align(self, texts: Sequence[str]) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
         """For each text its numbers of tokens of A and B, its groups and its links (pairs of ids)."""
         if len(self._known) > _MAX_WORDS or self._chars > _MAX_CHARS:
-            self._forget_rare()
+            self._clear()
         which = [np.array(list(map(self._known.__getitem__, _words(t))), np.int64) for t in texts]
         fresh, self._known.fresh = self._known.fresh, []
         self._chars += sum(map(len, fresh))
@@ -181,9 +167,6 @@ class WordAligner:
                 together.append(word)
         if together:
             self._learn(together)
-        uses = np.bincount(np.concatenate([*which, self._uses[:0]]), minlength=len(self._known))
-        uses[: len(self._uses)] += self._uses
-        self._uses = uses
         sizes = np.frombuffer(self._sizes, np.int64).reshape(-1, 3)
         ends = np.frombuffer(self._ends, np.int64)
         links = np.frombuffer(self._links, np.uint32)

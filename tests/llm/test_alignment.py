@@ -80,14 +80,11 @@ def test_invented_texts(words, plain, texts):
     assert_aligned(words, plain, texts)
 
 
-@pytest.mark.parametrize(("most", "kept"), [(2, 0), (5, 2)])
-def test_words_learned_anew_give_the_same(words, plain, monkeypatch, most, kept):
-    monkeypatch.setattr(alignment, "_MAX_WORDS", most)
+def test_words_learned_anew_give_the_same(words, plain, monkeypatch):
+    monkeypatch.setattr(alignment, "_MAX_WORDS", 5)
     own = alignment.WordAligner(words._aligner)
     for i in range(4):
         assert_aligned(own, plain, ["one two three", "", "two four one", f"six{i} seven{i} eight{i}"])
-    own._forget_rare()
-    assert len(own._known) == kept
 
 
 def test_corpus_counts(spark, plain, tmp_path):
