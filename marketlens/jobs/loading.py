@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.sources import RAW_TABLES, raw_schema, read_raw, table_path, warehouse_root, write_table
 from marketlens.sources.raw import conform
-from marketlens.sources.csv import read_csv, write_csv
+from marketlens.sources.csv import normalize_headers, read_csv, write_csv
 
 RAW_NAMESPACE = "raw"
 SEED_NAMESPACE = "seeds"
@@ -45,8 +45,7 @@ def load_raw(
         else:
             # the files' own schema, so that a missing column raises instead of loading as NULLs
             df = conform(spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet"), name)
-        df = df.toDF(*[c.lower() for c in df.columns])
-        path = overwrite_table(df, namespace, name, target_root)
+        path = overwrite_table(normalize_headers(df), namespace, name, target_root)
         rows = spark.read.parquet(path).count()
         report.append((name, rows, len(df.columns)))
     return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs import loading, refresh
 from marketlens.sources import ensure_checkpoint_dir, raw_schema, read_table
-from marketlens.sources.csv import read_csv, write_csv
+from marketlens.sources.csv import normalize_headers, read_csv, write_csv
 from tests.compare import assert_same_frames
 
 
@@ -94,6 +94,16 @@ def test_missing_column_raises(spark, small_dir):
         loading.load_raw(spark, folder, tables=("sellers",), namespace="incomplete")
 
 
+def test_headers_are_stored_in_lower_case(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    sellers = spark.read.parquet(f"{small_dir}/sellers.parquet")
+    shouted = normalize_headers(sellers, "upper")
+    assert shouted.columns == [c.upper() for c in sellers.columns]
+    shouted.write.parquet(f"{folder}/sellers.parquet")
+    loading.load_raw(spark, folder, tables=("sellers",), namespace="headers")
+    assert spark.table("headers.sellers").columns == sellers.columns
+
+
 def test_loaded_tables_have_names(spark, small_dir):
     loading.load_raw(spark, small_dir, tables=("sellers",), namespace="raw_named")
     assert spark.table("raw_named.sellers").count() == spark.read.parquet(f"{small_dir}/sellers.parquet").count()
