@@ -35,6 +35,8 @@ _TWO_SPACES = re.compile(r"\s\s")
 _TOGETHER = 500
 #: The cache is emptied beyond either bound, which keeps a worker's memory flat.
 _MAX_WORDS, _MAX_CHARS = 450_000, 20_000_000
+#: Bytes of links that a task looks at together.
+_LINK_BYTES = 8_000_000
 
 
 def placed_ends(ends: np.ndarray, sizes: np.ndarray, partial: np.ndarray) -> np.ndarray:
@@ -222,10 +224,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.frombuffer(b"".join(batch.column("links").drop_null().to_pylist()), np.uint64)
-            pairs, counts = np.unique(found, return_counts=True)
-            ids = pairs.view(np.uint32).reshape(-1, 2).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(counts)], ["a", "b", "n"])
+            for _, packed in text_groups(batch, "links", _LINK_BYTES):
+                pairs, counts = np.unique(np.frombuffer(b"".join(p or b"" for p in packed), np.uint64), return_counts=True)
+                ids = pairs.view(np.uint32).reshape(-1, 2).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(counts)], ["a", "b", "n"])
 
     return aligned.select("links").mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
@@ -248,15 +250,15 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = table.value
         for batch in batches:
-            packed = [p or b"" for p in batch.column("links").to_pylist()]
-            sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
-            distinct, which = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_inverse=True)
-            at = np.searchsorted(pairs, distinct)[which]
-            upto = np.cumsum(sizes)
-            sums = [np.concatenate([[0], np.cumsum(v[at], dtype=np.int64)]) for v in (best, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(n) for n in names], pa.array(sizes), *[pa.array(s[upto] - s[upto - sizes]) for s in sums]],
-                [*names, "n_links", "n_best", "count_sum"])
+            for part, packed in text_groups(batch, "links", _LINK_BYTES):
+                sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 8
+                distinct, which = np.unique(np.frombuffer(b"".join(p or b"" for p in packed), np.uint64), return_inverse=True)
+                at = np.searchsorted(pairs, distinct)[which]
+                upto = np.cumsum(sizes)
+                sums = [np.concatenate([[0], np.cumsum(v[at], dtype=np.int64)]) for v in (best, counts)]
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(n) for n in names], pa.array(sizes), *[pa.array(s[upto] - s[upto - sizes]) for s in sums]],
+                    [*names, "n_links", "n_best", "count_sum"])
 
     schema = StructType([*kept, *StructType.fromDDL("n_links long, n_best long, count_sum long").fields])
     return aligned.select(*names, "links").mapInArrow(run, schema)
