@@ -57,6 +57,12 @@ class Numbers(dict):
         number = self[key] = len(self)
         return number
 
+    def keep(self, numbers: np.ndarray) -> None:
+        """Forget all keys but those with these ascending numbers, which are numbered anew."""
+        keys = list(self)
+        self.clear()
+        self.update(zip(map(keys.__getitem__, numbers.tolist()), range(len(numbers)), strict=True))
+
 
 class WordwiseEncoder:
     """Ids of whole texts from an encoder of single pieces.
