@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs.context import Marketplace
 from marketlens.plans import analytics as a
-from marketlens.plans import insights
+from marketlens.plans import cities, insights, statements
 from marketlens.sources import ensure_checkpoint_dir
 
 
@@ -160,3 +160,20 @@ def seller_dispatch_punctuality(spark: SparkSession, root: str) -> DataFrame:
 def ltv_projection_backtest(spark: SparkSession, root: str, as_of: str = "2017-10-17") -> DataFrame:
     """How well the projected annual value of a past date foretold the year after it."""
     return a.ltv_backtest(Marketplace(spark, root).facts, _dt.date.fromisoformat(as_of))
+
+
+def seller_payment_split(spark: SparkSession, root: str) -> DataFrame:
+    """What was paid for each order, split over its sellers to the cent."""
+    mp = Marketplace(spark, root)
+    return statements.split_payments(mp.items, mp.payments)
+
+
+def canonical_city_names(spark: SparkSession, root: str) -> DataFrame:
+    """One proper spelling for every city name in the raw tables."""
+    raw = Marketplace(spark, root).raw
+    return cities.canonical_cities([
+        raw.customers.select("customer_city", "customer_state"),
+        raw.sellers.select("seller_city", "seller_state"),
+        raw.geolocation.select("geolocation_city", "geolocation_state"),
+        raw.seller_location_history.select("seller_city", "seller_state"),
+    ])

@@ -903,3 +903,38 @@ FROM ltv LEFT JOIN later ON ltv.customer_unique_id = later.customer_unique_id
 WHERE ltv.customer_unique_id IS NOT NULL AND projected_annual_ltv IS NOT NULL
 GROUP BY customer_tier
 """
+
+SELLER_PAYMENT_SPLIT_SQL = f"""WITH {STAGING_CTES},
+sales AS (SELECT order_id, seller_id, sum({money_sql('item_total')}) AS gross FROM stg_order_items GROUP BY 1, 2),
+weighed AS (
+  SELECT coalesce(s.order_id, p.order_id) AS order_id, seller_id, gross,
+         round({money_sql('total_payment_value')} * 100)::HUGEINT AS paid,
+         greatest(coalesce(round(gross * 100), 0), 0)::HUGEINT AS own
+  FROM sales s FULL JOIN stg_order_payments p ON s.order_id = p.order_id),
+whole AS (
+  SELECT order_id, seller_id, gross, paid, CASE WHEN max(own) OVER o > 0 THEN own ELSE 1 END AS own,
+         CASE WHEN max(own) OVER o > 0 THEN sum(own) OVER o ELSE count(*) OVER o END::HUGEINT AS total
+  FROM weighed WINDOW o AS (PARTITION BY order_id)),
+dropped AS (SELECT *, ((paid * own) % total + total) % total AS fraction FROM whole),
+parts AS (SELECT *, (paid * own - fraction) // total AS part FROM dropped)
+SELECT order_id, seller_id, gross::DOUBLE AS gross_revenue,
+       (part + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY fraction DESC, seller_id)
+                         <= paid - sum(part) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END)::DOUBLE / 100 AS paid_value
+FROM parts
+"""
+
+CANONICAL_CITY_NAMES_SQL = f"""WITH places AS (
+  SELECT customer_city AS raw_city, upper(customer_state) AS state FROM customers
+  UNION ALL SELECT seller_city, upper(seller_state) FROM sellers
+  UNION ALL SELECT geolocation_city, upper(geolocation_state) FROM geolocation
+  UNION ALL SELECT seller_city, upper(seller_state) FROM seller_location_history),
+bare AS (
+  SELECT raw_city, state, count(*)::BIGINT AS row_count,
+         trim(regexp_replace(regexp_replace(raw_city, '\\s*/\\s*\\pL{{2}}\\s*$', ''), '\\s+', ' ', 'g')) AS name
+  FROM places GROUP BY raw_city, state),
+cleaned AS (SELECT raw_city, state, row_count, {title_case_sql('name')} AS clean, lower(strip_accents(name)) AS same FROM bare WHERE name <> ''),
+used AS (SELECT state, same, clean, sum(row_count) AS n FROM cleaned GROUP BY ALL),
+best AS (SELECT state, same, clean AS city FROM used QUALIFY row_number() OVER (PARTITION BY state, same ORDER BY n DESC, clean) = 1)
+SELECT raw_city, c.state, city, row_count
+FROM cleaned c JOIN best b ON c.same = b.same AND c.state IS NOT DISTINCT FROM b.state
+"""

@@ -71,6 +71,8 @@ CASES = {
     "category_affinity": (analytics.category_affinity, ref.CATEGORY_AFFINITY_SQL),
     "seller_dispatch_punctuality": (analytics.seller_dispatch_punctuality, ref.SELLER_DISPATCH_PUNCTUALITY_SQL),
     "ltv_projection_backtest": (analytics.ltv_projection_backtest, ref.LTV_PROJECTION_BACKTEST_SQL),
+    "seller_payment_split": (analytics.seller_payment_split, ref.SELLER_PAYMENT_SPLIT_SQL),
+    "canonical_city_names": (analytics.canonical_city_names, ref.CANONICAL_CITY_NAMES_SQL),
     "load_raw_tables": (loading.load_raw_tables, ref.LOAD_RAW_TABLES_SQL),
     "load_seller_history_seed": (loading.load_seller_history_seed, ref.LOAD_SELLER_HISTORY_SEED_SQL),
     "csv_round_trip_load": (loading.csv_round_trip_load, ref.CSV_ROUND_TRIP_LOAD_SQL),
@@ -99,6 +101,7 @@ ODD = ["build_order_facts", "build_delivery_performance", "build_seller_performa
        "quality_report", "referential_integrity_report", "duplicate_raw_rows",
        "seller_version_at_purchase", "payment_mix", "order_payment_reconciliation",
        "category_affinity", "seller_dispatch_punctuality", "ltv_projection_backtest",
+       "seller_payment_split", "canonical_city_names",
        "seller_state_moves_impact", "lane_distance_delivery", "lane_history_by_state_at_purchase"]
 
 
