@@ -19,12 +19,16 @@ class Marketplace:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF, reuse_facts: bool = False
+        self, spark: SparkSession, root: str, as_of=marts.DEFAULT_AS_OF, reuse_facts: bool = False,
+        replaced: dict[str, DataFrame] | None = None,
     ):
-        """``reuse_facts`` stores the order facts once for jobs that read them many times."""
+        """``reuse_facts`` stores the order facts once for jobs that read them many times.
+
+        ``replaced`` holds raw tables to use instead of those under ``root``, by name.
+        """
         self.spark = spark
         self.root = root
-        self.raw = RawTables(spark, root)
+        self.raw = RawTables(spark, root, replaced)
         self.as_of = as_of
         self.reuse_facts = reuse_facts
 

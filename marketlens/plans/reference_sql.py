@@ -938,3 +938,30 @@ best AS (SELECT state, same, clean AS city FROM used QUALIFY row_number() OVER (
 SELECT raw_city, c.state, city, row_count
 FROM cleaned c JOIN best b ON c.same = b.same AND c.state IS NOT DISTINCT FROM b.state
 """
+
+AUDITED_REFRESH_SQL = """WITH items AS (
+  SELECT order_id, CASE WHEN product_id IS NULL OR seller_id IS NULL THEN 'missing_key'
+                        WHEN price IS NULL THEN 'missing_price' END AS reason FROM order_items),
+reviews AS (
+  SELECT order_id, CASE WHEN order_id IS NULL THEN 'missing_key'
+                        WHEN review_score IS NULL OR review_score NOT BETWEEN 1 AND 5 THEN 'bad_score' END AS reason FROM order_reviews),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+           order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date) AS copy
+  FROM (SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+               order_delivered_customer_date, order_estimated_delivery_date FROM shop_orders)
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL),
+orders AS (
+  SELECT order_id, CASE
+    WHEN count(*) OVER (PARTITION BY order_id) > 1 THEN 'conflicting'
+    WHEN customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_unique_id IS NOT NULL AND customer_id IS NOT NULL) THEN 'unknown_customer'
+    WHEN order_status = 'delivered' AND order_id NOT IN (SELECT order_id FROM items WHERE reason IS NULL AND order_id IS NOT NULL) THEN 'no_items'
+  END AS reason FROM numbered WHERE copy = 1)
+SELECT 'order_items' AS table_name, order_id AS record_id, reason FROM items WHERE reason IS NOT NULL
+UNION ALL SELECT 'order_reviews', order_id, reason FROM reviews WHERE reason IS NOT NULL
+UNION ALL SELECT 'order_payments', order_id, 'missing_key' FROM order_payments WHERE order_id IS NULL
+UNION ALL SELECT 'customers', customer_id, 'missing_key' FROM customers WHERE customer_unique_id IS NULL
+UNION ALL SELECT 'shop_orders', order_id, 'missing_key' FROM shop_orders WHERE order_id IS NULL OR customer_id IS NULL
+UNION ALL SELECT 'shop_orders', order_id, 'repeated' FROM numbered WHERE copy > 1
+UNION ALL SELECT 'shop_orders', order_id, reason FROM orders WHERE reason IS NOT NULL
+"""

@@ -34,13 +34,16 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessor for the raw tables under one folder."""
+    """Lazy accessor for the raw tables under one folder; ``replaced`` holds frames to use instead of some."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.replaced = replaced or {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
         if name in RAW_TABLES:
             return read_raw(self.spark, self.root, name)
         raise AttributeError(name)
