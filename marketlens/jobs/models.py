@@ -1,4 +1,4 @@
-"""Model jobs: customer clusters and late-delivery scoring."""
+"""Model jobs: customer clusters, scores of customers and orders, and forecasts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions import as_date
 from marketlens.jobs.context import Marketplace
-from marketlens.plans import insights, models
+from marketlens.plans import forecasts, insights, models
 from marketlens.sources import materialize
 
 
@@ -32,3 +32,20 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     mp = Marketplace(spark, root)
     features = models.late_delivery_features(mp.facts, mp.items, mp.sellers)
     return models.late_delivery_model(materialize(features))
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: str | _dt.date = "2018-07-22", weeks: int = 12) -> DataFrame:
+    """Expected order lines per product category in each of the next ``weeks``."""
+    mp = Marketplace(spark, root)
+    weekly = forecasts.lines_by_week(mp.orders, mp.items, mp.products, as_date(as_of))
+    return forecasts.forecast_demand(weekly, as_date(as_of), weeks)
+
+
+def delivery_promise_model(
+    spark: SparkSession, root: str, as_of: str | _dt.date = "2018-06-30", target: float = 0.9
+) -> DataFrame:
+    """A date for each order placed after ``as_of`` by which it arrives with the chance ``target``."""
+    mp = Marketplace(spark, root)
+    travelled = forecasts.trips(mp.orders, mp.customers, mp.items, mp.sellers)
+    deliveries = materialize(forecasts.settled_deliveries(travelled, as_date(as_of)), "settled-deliveries")
+    return forecasts.promise_dates(travelled, deliveries, as_date(as_of), target)
