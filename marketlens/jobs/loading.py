@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources import RAW_TABLES, raw_schema, read_raw, table_path, warehouse_root, write_table
+from marketlens.sources import RAW_TABLES, raw_schema, read_raw, store_table, warehouse_root
 from marketlens.sources.raw import conform
 from marketlens.sources.csv import normalize_headers, read_csv, write_csv
 
@@ -16,9 +16,11 @@ SEED_NAMESPACE = "seeds"
 
 
 def overwrite_table(df: DataFrame, namespace: str, name: str, root: str | None = None) -> str:
-    """Create the namespace if absent and replace the table's rows and schema; SQL sees it by name."""
-    write_table(df, namespace, name, root)
-    return table_path(df.sparkSession, namespace, name, root)
+    """Create the namespace if absent and replace the table's rows and schema; SQL sees it by name.
+
+    Returns the folder of the new copy.
+    """
+    return store_table(df, namespace, name, root)
 
 
 def load_raw(

@@ -7,7 +7,9 @@ from marketlens.sources.tables import (
     ensure_checkpoint_dir,
     materialize,
     read_table,
+    remove_replaced,
     store_by_key,
+    store_table,
     table_path,
     temporary_tables,
     warehouse_root,
@@ -16,5 +18,6 @@ from marketlens.sources.tables import (
 
 __all__ = [
     "RAW_TABLES", "RAW_TABLE_DDL", "RawTables", "conform", "discard", "ensure_checkpoint_dir", "materialize", "raw_schema",
-    "read_raw", "read_table", "store_by_key", "table_path", "temporary_tables", "warehouse_root", "write_table",
+    "read_raw", "read_table", "remove_replaced", "store_by_key", "store_table", "table_path", "temporary_tables", "warehouse_root",
+    "write_table",
 ]

@@ -1,13 +1,16 @@
 """Stored tables: a namespace of Parquet folders under the session's warehouse.
 
-Marts and raw loads are replaced in full by overwriting their folder. The
-root is the session's ``spark.sql.warehouse.dir`` unless one is given, so on
+Marts and raw loads are replaced in full. Every replacement goes to a folder of
+its own inside the table's folder, and the table's name then leads there, so
+jobs that replace or read the same table side by side don't disturb each other.
+The root is the session's ``spark.sql.warehouse.dir`` unless one is given, so on
 a cluster everything lands on the shared storage the cluster is configured
 with, never on a machine-local folder.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import threading
 import uuid
 from collections import defaultdict
@@ -23,6 +26,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> str:
+    """The folder that holds all copies of a table."""
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}.db/{name}"
 
 
@@ -44,23 +48,55 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 _writers: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
-def write_table(
+#: Copies of tables that this process has stored, by the table's folder.
+_copies: defaultdict[str, list[str]] = defaultdict(list)
+
+
+def store_table(
     df: DataFrame,
     namespace: str,
     name: str,
     root: str | None = None,
     partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Replace the table's rows and schema in full, register it as ``namespace.name`` and return it read back."""
+) -> str:
+    """Replace the table's rows and schema in full, register it as ``namespace.name`` and return the new copy's folder.
+
+    Earlier copies stay for jobs that still read them; see ``remove_replaced``.
+    """
     spark = df.sparkSession
     path = table_path(spark, namespace, name, root)
+    copy = f"{path}/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     with _writers[path]:
-        writer.option("path", path).saveAsTable(f"`{namespace}`.`{name}`")
-    return spark.read.parquet(path)
+        writer.option("path", copy).saveAsTable(f"`{namespace}`.`{name}`")
+        _copies[path].append(copy)
+    return copy
+
+
+def write_table(
+    df: DataFrame,
+    namespace: str,
+    name: str,
+    root: str | None = None,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Replace the table as ``store_table`` does and return it read back."""
+    return df.sparkSession.read.parquet(store_table(df, namespace, name, root, partition_by))
+
+
+def remove_replaced(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> None:
+    """Delete the copies of a table that this process has stored and replaced since.
+
+    For data that must not outlive its replacement. Copies of earlier runs are
+    left to whoever owns the warehouse.
+    """
+    path = table_path(spark, namespace, name, root)
+    with _writers[path]:
+        while len(_copies[path]) > 1:
+            _delete(spark, _copies[path].pop(0))
 
 
 def store_by_key(df: DataFrame, key: str, name: str, namespace: str = "by_key") -> DataFrame:
@@ -79,7 +115,12 @@ def store_by_key(df: DataFrame, key: str, name: str, namespace: str = "by_key")
 
 
 def read_table(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_path(spark, namespace, name, root))
+    """The newest complete copy of a stored table, also without a catalog that knows its name."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, namespace, name, root)}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no stored table {namespace}.{name}")
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
 
 
 #: Folders written by ``materialize`` in this process and the session that wrote them, by the frame that reads them.
