@@ -43,3 +43,15 @@ def test_groups_rank_separately(spark, ranges):
     cond = [got["id"] == want["id"], got["g"].eqNullSafe(want["g"])]
     bad = got.join(want, cond).filter(got["got"] != want["want"])
     assert bad.count() == 0
+
+
+def test_few_rows_move(spark, monkeypatch):
+    """Ranking shuffles the rows around the cuts, found by a sample that is smaller than the table."""
+    monkeypatch.setattr(nt, "SAMPLED", 2_000)
+    df = spark.range(40_000).select("id", F.pmod(F.xxhash64("id"), F.lit(7)).alias("v"))
+    ranked = []
+    monkeypatch.setattr(nt, "materialize", lambda df, name: ranked.append((name, df)) or df.cache())
+    got = nt.exact_ntile(df, ["v", "id"], 5, "got")
+    assert got.join(_reference(df, ["v", "id"], 5), "id").where("got <> want").count() == 0
+    plan = dict(ranked)["cuts"]._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
