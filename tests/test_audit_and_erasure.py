@@ -28,11 +28,19 @@ def test_rows_set_aside_match_sql(spark, odd_dir, duck_odd):
     assert facts.count() == facts.select("order_id").distinct().count() > 0
 
 
+def test_a_later_run_leaves_the_rows_found_before_readable(spark, small_dir):
+    found = audited_refresh(spark, small_dir, namespace="twice", aside="twice_aside")
+    rows = sorted(map(str, found.collect()))
+    audited_refresh(spark, small_dir, namespace="twice", aside="twice_aside")
+    assert sorted(map(str, found.collect())) == rows
+
+
 def test_failed_assertions_leave_marts_alone(spark, small_dir, tmp_path):
     audited_refresh(spark, small_dir, namespace="guarded", aside="guarded_aside")
     before = {name: spark.table(f"guarded.{name}").select("_loaded_at").distinct().collect() for name in PublishedMarts.TABLES.values()}
     folder = tmp_path / "tables"
     shutil.copytree(small_dir, folder)
+    folder.chmod(0o755)  # the copy of a read-only folder is read-only as well
     # a customer id with two persons, which no row rule catches
     customers = read_raw(spark, small_dir, "customers")
     customers.union(customers.limit(1)).write.parquet(str(tmp_path / "customers"))
