@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,6 +13,7 @@ from marketlens.jobs import metrics
 from marketlens.jobs.audit import audited_refresh
 from marketlens.jobs.context import PublishedMarts
 from marketlens.jobs.erasure import erase_inactive_customers
+from marketlens.jobs.loading import load_raw
 from marketlens.jobs.refresh import QualityCheckFailed
 from marketlens.plans import erasure
 from marketlens.plans import reference_sql as ref
@@ -65,6 +68,15 @@ def test_inactive_persons_are_told_by_all_their_purchases(spark):
         ("c1", "p", False), ("c2", "p", False), ("c3", "q", True), ("c4", None, False), ("c5", None, True), ("c6", "r", True), (None, "s", True)}
 
 
+def test_erasure_deletes_only_what_it_replaces(spark, small_dir):
+    load_raw(spark, small_dir, ("customers", "sellers"), namespace="emptied")
+    sellers, customers = (spark.table(f"emptied.{t}").inputFiles()[0] for t in ("sellers", "customers"))
+    cleaned = erase_inactive_customers(spark, small_dir, raw="emptied", mart="emptied_marts")
+    load_raw(spark, small_dir, ("customers",), namespace="emptied")  # as another job may do before the rows are read
+    assert cleaned.where("erased").count() > 0
+    assert os.path.exists(urlparse(sellers).path) and not os.path.exists(urlparse(customers).path)
+
+
 def test_erasure_changes_no_figure(spark, sf_dir):
     cleaned = erase_inactive_customers(spark, sf_dir, raw="cleaned", mart="cleaned_marts")
     old = {r.customer_id: r for r in read_raw(spark, sf_dir, "customers").collect()}
