@@ -162,17 +162,17 @@ def delivery_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame)
 
 
 def seller_sums(facts: DataFrame, items: DataFrame) -> DataFrame:
-    """Order lines summed per seller; distinct counts are taken on pairs, which spreads a dominant seller over many tasks."""
+    """Order lines summed per seller.
+
+    They are summed per seller and order first, where the join has left them: this
+    counts the orders and spreads a dominant seller over many tasks.
+    """
     f = facts.select(
         "order_id", "is_delivered", "is_canceled", "is_late", "delivery_days", "review_score",
         "review_is_positive", "review_is_negative",
     )
-    rows = items.select("order_id", "seller_id", "product_id", "price", "freight_value").join(
-        f, "order_id", "left"
-    )
-    return rows.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("product_id").alias("distinct_products"),
+    rows = items.select("order_id", "seller_id", "price", "freight_value").join(f, "order_id", "left")
+    per_order = rows.groupBy("seller_id", "order_id").agg(
         F.sum(money("price")).alias("price_sum"),
         F.count("price").alias("price_n"),
         F.sum(money("freight_value")).alias("freight_sum"),
@@ -186,10 +186,21 @@ def seller_sums(facts: DataFrame, items: DataFrame) -> DataFrame:
         F.count_if(F.col("review_is_positive")).alias("positive"),
         F.count_if(F.col("review_is_negative")).alias("negative"),
     )
+    exact = {"price_sum", "freight_sum"}
+    return per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        *[F.sum(c).cast(MONEY if c in exact else "long").alias(c) for c in per_order.columns[2:]],
+    )
+
+
+def seller_products(items: DataFrame) -> DataFrame:
+    """Number of different products per seller."""
+    pairs = items.select("seller_id", "product_id").distinct()
+    return pairs.groupBy("seller_id").agg(F.count("product_id").alias("distinct_products"))
 
 
 def finish_sellers(sums: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Attach the seller rows to ``seller_sums`` and compute the rounded measures.
+    """Attach the seller rows to ``seller_sums`` with ``seller_products`` and compute the rounded measures.
 
     If a seller id had several identical seller rows, additive measures scale
     by that multiplicity, exactly as a row-level join would.
@@ -224,7 +235,7 @@ def finish_sellers(sums: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def seller_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Lifetime scorecard per seller over all its order lines, any order status."""
-    return finish_sellers(seller_sums(facts, items), sellers)
+    return finish_sellers(seller_sums(facts, items).join(seller_products(items), "seller_id", "left"), sellers)
 
 
 # ----------------------------------------------------------------------- RFM
