@@ -129,8 +129,9 @@ def upsert_by_key(
     gone = new.select(*keys, BUCKET)
     if delete_keys is not None:
         gone = gone.unionByName(with_bucket(delete_keys.select(*keys), keys, count))
-    gone = materialize(gone.distinct())
+        gone = materialize(gone.distinct())
     touched = sorted(r[0] for r in gone.select(BUCKET).distinct().collect())  # at most `count`
+    renewed = {r[0] for r in new.select(BUCKET).distinct().collect()}
     places = dict(manifest.places) if manifest else {}
     moves = {b: 1 - places.get(b, 1) for b in touched}
     for place in (0, 1):
@@ -146,11 +147,12 @@ def upsert_by_key(
             merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET).parquet(f"{base}/place{place}")
         )
-        # only keys that go without replacement can leave a bucket empty
-        filled = own if delete_keys is None else [r[0] for r in merged.select(BUCKET).distinct().collect()]
+        # only buckets without new rows can be empty now
+        unsure = [b for b in own if b not in renewed]
+        kept = {r[0] for r in merged.filter(F.col(BUCKET).isin(unsure)).select(BUCKET).distinct().collect()} if unsure else set()
         for b in own:
             places.pop(b, None)
-            if b in filled:
+            if b in renewed | kept:
                 places[b] = place
     version = manifest.version + 1 if manifest else 0
     row = (version, count, new.drop(BUCKET).schema.json(), places, last if batch is None else batch)
@@ -159,4 +161,5 @@ def upsert_by_key(
         .parquet(f"{base}/manifest/place={version % 2}")
     )
     discard(new)
-    discard(gone)
+    if delete_keys is not None:
+        discard(gone)

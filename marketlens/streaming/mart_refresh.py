@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -133,7 +133,7 @@ class MartRefresher(OrderFactsRefresher):
         pairs = staging.stage_order_items(batch["order_items"]).select("seller_id", "product_id").distinct()
         known = read_keys(f"{self.root}/sums/seller_products", pairs, pairs)
         pairs = materialize(pairs.join(known, ["seller_id", "product_id"], "left_anti"))
-        sellers = changed_sums(marts.seller_sums(before, lines_before), marts.seller_sums(facts, lines), _SUMS["sellers"]).drop("distinct_products")
+        sellers = changed_sums(marts.seller_sums(before, lines_before), marts.seller_sums(facts, lines), _SUMS["sellers"])
         found = {
             "orders": orders,
             "facts": facts,
@@ -150,7 +150,7 @@ class MartRefresher(OrderFactsRefresher):
         upsert_by_key(self.spark.createDataFrame([(0,)], "id int"), f"{folder}/ready", ["id"], 1, batch=batch_id)
         return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names}
 
-    def _merge(self, path: str, rows: DataFrame, touched: DataFrame, keys: list[str], batch_id: int) -> None:
+    def _merge(self, path: str, rows: DataFrame, touched: DataFrame | None, keys: list[str], batch_id: int) -> None:
         upsert_by_key(rows, path, keys, self.buckets, delete_keys=touched, batch=batch_id)
 
     def _add(self, name: str, change: DataFrame, batch_id: int) -> str:
@@ -169,19 +169,18 @@ class MartRefresher(OrderFactsRefresher):
         if merged_batch(self.spark, path) == batch_id:
             return
         stamped = marts.stamp_loaded_at(rows)
-        if touched is None:
-            stored = read_upserted(self.spark, path) if has_table(self.spark, path) else self.spark.createDataFrame([], stamped.schema)
-        else:
-            stored = read_keys(path, touched, stamped)
+        if not has_table(self.spark, path):
+            self._merge(path, stamped, None, [key], batch_id)
+            return
+        stored = read_upserted(self.spark, path) if touched is None else read_keys(path, touched)
         both = stamped.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0)))
-        # equal rows meet, however many there are of them before and now
-        states = materialize(both.groupBy(*rows.columns).agg(
-            F.sum("_new").alias("_now"), F.sum(1 - F.col("_new")).alias("_was"), F.min(_STAMP).alias(_STAMP)))
-        changed = materialize(states.where("_now <> _was").select(key).distinct())
-        same = F.col(f"_s.{key}").eqNullSafe(F.col(f"_c.{key}"))
-        fresh = states.where("_now > 0").alias("_s").join(changed.alias("_c"), same, "left_semi")
-        fresh = fresh.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_now").cast("int"))))
-        self._merge(path, fresh.select(*rows.columns, _STAMP), changed, [key], batch_id)
+        # equal rows meet, however many there are of them before and now; all steps find a key's rows in one place
+        states = both.repartition(key).groupBy(*rows.columns).agg(
+            F.sum("_new").alias("_now"), F.sum(1 - F.col("_new")).alias("_was"), F.min(_STAMP).alias(_STAMP))
+        differs = F.max(F.col("_now") != F.col("_was")).over(Window.partitionBy(key))
+        changed = materialize(states.withColumn("_differs", differs).where("_differs"))
+        fresh = changed.where("_now > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_now").cast("int"))))
+        self._merge(path, fresh.select(*rows.columns, _STAMP), changed.select(key), [key], batch_id)
 
     def summary(self) -> DataFrame:
         """Rows of each mart, and the sum of the measure that says most about it."""
