@@ -69,7 +69,7 @@ class Marketplace:
     @cached_property
     def facts(self) -> DataFrame:
         facts = marts.order_facts(
-            self.orders, self.items, self.payments, self.reviews, self.customers
+            self.orders, self.items, self.payments, staging.latest_scores(self.raw.order_reviews), self.customers
         )
         return materialize(facts) if self.reuse_facts else facts
 

@@ -120,15 +120,22 @@ def stage_order_payments(payments: DataFrame) -> DataFrame:
     return finish_payment_rollup(rolled)
 
 
-def review_winner_key() -> Column:
+def review_winner_key(whole: bool = True) -> Column:
     """Sort key whose minimum picks an order's latest review.
 
     Latest answer time first, then latest creation time, NULLs last in both,
     then the smallest review id, then the smallest score. The row's payload
-    rides along so one ``min`` aggregate returns the whole winning review.
+    rides along so one ``min`` aggregate returns the whole winning review;
+    without ``whole``, nothing beyond its score does.
     """
     answered = F.col("review_answer_timestamp")
     created = F.col("review_creation_date")
+    payload = [
+        F.col("review_comment_title").alias("title"),
+        F.col("review_comment_message").alias("message"),
+        created.alias("created"),
+        answered.alias("answered"),
+    ]
     return F.struct(
         answered.isNull().alias("a_missing"),
         (_epoch() - answered).alias("a_neg"),
@@ -137,10 +144,7 @@ def review_winner_key() -> Column:
         F.col("review_id").isNull().alias("id_missing"),
         F.col("review_id").alias("review_id"),
         F.col("review_score").alias("review_score"),
-        F.col("review_comment_title").alias("title"),
-        F.col("review_comment_message").alias("message"),
-        created.alias("created"),
-        answered.alias("answered"),
+        *(payload if whole else []),
     )
 
 
@@ -148,6 +152,10 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.filter(F.col("order_id").isNotNull() & F.col("review_score").isNotNull())
 
 
+def score_flags(score: Column) -> list[Column]:
+    return [(score >= 4).alias("is_positive"), (score <= 2).alias("is_negative")]
+
+
 def finish_latest_review(winners: DataFrame) -> DataFrame:
     w = "_w"
     score = F.col(f"{w}.review_score")
@@ -159,8 +167,7 @@ def finish_latest_review(winners: DataFrame) -> DataFrame:
         blank_to_null(F.col(f"{w}.message")).alias("review_comment_message"),
         F.col(f"{w}.created").alias("review_created_at"),
         F.col(f"{w}.answered").alias("review_answered_at"),
-        (score >= 4).alias("is_positive"),
-        (score <= 2).alias("is_negative"),
+        *score_flags(score),
     )
 
 
@@ -172,6 +179,13 @@ def stage_order_reviews(reviews: DataFrame) -> DataFrame:
     return finish_latest_review(winners)
 
 
+def latest_scores(reviews: DataFrame) -> DataFrame:
+    """Order id, score and flags of ``stage_order_reviews``, for jobs that need no comments and shouldn't shuffle them."""
+    winners = usable_reviews(reviews).groupBy("order_id").agg(F.min(review_winner_key(whole=False)).alias("_w"))
+    score = F.col("_w.review_score")
+    return winners.select("order_id", score.alias("review_score"), *score_flags(score))
+
+
 def stage_customers(customers: DataFrame) -> DataFrame:
     """Customer aliases with both ids; title-cased city, upper-cased state."""
     return customers.filter(

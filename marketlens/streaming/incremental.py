@@ -111,7 +111,7 @@ class OrderFactsRefresher:
             staging.stage_orders(orders),
             staging.stage_order_items(self._landed("order_items", touched)),
             staging.stage_order_payments(self._landed("order_payments", touched)),
-            staging.stage_order_reviews(self._landed("order_reviews", touched)),
+            staging.latest_scores(self._landed("order_reviews", touched)),
             staging.stage_customers(self._landed("customers", orders.select("customer_id").distinct())),
         )
 

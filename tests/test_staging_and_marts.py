@@ -34,3 +34,11 @@ def test_matches_sql(spark, sf_dir, duck_sf, attr, sql):
 @pytest.mark.parametrize("attr,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, attr, sql):
     assert_same_rows(getattr(Marketplace(spark, odd_dir), attr), duck_odd, sql)
+
+
+def test_facts_leave_comments_where_they_are(spark, odd_dir):
+    from marketlens.jobs.context import Marketplace
+
+    plan = Marketplace(spark, odd_dir).facts._jdf.queryExecution().optimizedPlan().toString()
+    assert "review_score" in plan and "review_comment_message" not in plan.split("Relation")[0]
+    assert "AS message" not in plan
