@@ -12,7 +12,7 @@ from marketlens.jobs.context import Marketplace, now_utc
 from marketlens.jobs.loading import RAW_NAMESPACE
 from marketlens.jobs.refresh import build_marts
 from marketlens.plans import erasure, marts
-from marketlens.sources import materialize, read_raw, remove_replaced, temporary_tables, write_table
+from marketlens.sources import read_raw, remove_replaced, temporary_tables, write_table
 
 
 @temporary_tables()
@@ -26,16 +26,14 @@ def erase_inactive_customers(
     the same, and get a new random person id. Stores the cleaned ``customers``
     (with an ``erased`` column) and ``order_reviews`` under ``raw`` and rebuilds
     all marts from them, and deletes the copies that this process stored of these
-    tables before; those of earlier runs are left to their owner. The link between old and new person ids is a
-    temporary table that is deleted when the job ends, also after a failure.
+    tables before; those of earlier runs are left to their owner. The link between old and new person ids
+    is never stored.
     The files under ``root`` are only read; whoever owns them deletes them.
     """
     orders = read_raw(spark, root, "shop_orders")
-    marked = materialize(
-        erasure.mark_inactive(read_raw(spark, root, "customers"), orders, as_date(as_of), retention_days), "marked-customers")
-    new_ids = materialize(erasure.new_person_ids(marked), "new-person-ids")
-    customers = write_table(erasure.erase_customers(marked, new_ids), raw, "customers")
-    reviews = write_table(erasure.erase_reviews(read_raw(spark, root, "order_reviews"), orders, marked), raw, "order_reviews")
+    cleaned = erasure.erase_customers(read_raw(spark, root, "customers"), orders, as_date(as_of), retention_days)
+    customers = write_table(cleaned, raw, "customers")
+    reviews = write_table(erasure.erase_reviews(read_raw(spark, root, "order_reviews"), orders, customers), raw, "order_reviews")
     source = Marketplace(spark, root, as_date(as_of), replaced={"customers": customers, "order_reviews": reviews})
     built = build_marts(source, source.raw.seller_location_history, mart, now_utc())
     for namespace, table in [(raw, "customers"), (raw, "order_reviews"), *((mart, name) for name in built)]:

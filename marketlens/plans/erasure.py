@@ -6,55 +6,57 @@ import datetime as _dt
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(BinaryType())
 def _random_id(rows: pd.Series) -> pd.Series:
     """Ids from the system's random source: no seed in any plan or log leads back to them."""
-    return rows.map(lambda _: uuid.uuid4().hex)
+    return rows.map(lambda _: uuid.uuid4().bytes)
 
 
-def last_purchases(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each customers row with ``_active_on``, the date of its person's last purchase.
+#: What parts customers rows into persons. Rows without a person id stand for themselves.
+_PERSON = ("customer_unique_id", "_alone")
 
-    Rows without a person id stand for themselves.
-    """
+
+def _by_person(column: str) -> Column:
+    return F.max(column).over(Window.partitionBy(*_PERSON))
+
+
+def _judge_persons(customers: DataFrame, orders: DataFrame, as_of: _dt.date, retention_days: int) -> DataFrame:
     bought = orders.groupBy("customer_id").agg(F.to_date(F.max("order_purchase_timestamp")).alias("_own_last"))
-    rows = customers.join(bought, "customer_id", "left")
-    persons = rows.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(F.max("_own_last").alias("_last"))
-    joined = rows.join(persons, "customer_unique_id", "left")
-    active_on = F.when(F.col("customer_unique_id").isNull(), F.col("_own_last")).otherwise(F.col("_last"))
-    return joined.select(*customers.columns, active_on.alias("_active_on"))
+    rows = customers.withColumn("_alone", F.when(F.col("customer_unique_id").isNull(), F.col("customer_id"))).join(bought, "customer_id", "left")
+    since = F.lit(as_of - _dt.timedelta(days=retention_days))
+    return rows.withColumn("erased", ~F.coalesce(_by_person("_own_last") > since, F.lit(False)))
 
 
 def mark_inactive(customers: DataFrame, orders: DataFrame, as_of: _dt.date, retention_days: int) -> DataFrame:
     """The customers with ``erased``: true unless their person bought after the retention period began."""
-    since = F.lit(as_of - _dt.timedelta(days=retention_days))
-    marked = last_purchases(customers, orders)
-    return marked.select(*customers.columns, (~F.coalesce(F.col("_active_on") > since, F.lit(False))).alias("erased"))
+    return _judge_persons(customers, orders, as_of, retention_days).select(*customers.columns, "erased")
 
 
-def new_person_ids(marked: DataFrame) -> DataFrame:
-    """A random new id for each erased person. Store it before use, as every run draws anew, and delete it after."""
-    persons = marked.where(F.col("erased") & F.col("customer_unique_id").isNotNull()).select("customer_unique_id").distinct()
-    return persons.withColumn("_new_id", _random_id("customer_unique_id"))
+def erase_customers(customers: DataFrame, orders: DataFrame, as_of: _dt.date, retention_days: int) -> DataFrame:
+    """``mark_inactive`` with the personal columns of erased rows emptied and their person ids replaced by random ones.
 
+    Every row draws an id, and one of them is chosen where all rows of a person
+    meet, so no table links it to the old one. Every run draws anew: store the
+    result before use.
+    """
+    drawn = _judge_persons(customers.withColumn("_drawn", _random_id("customer_id")), orders, as_of, retention_days)
+    drawn = drawn.withColumn("_new_id", F.lower(F.hex(_by_person("_drawn"))))
 
-def erase_customers(marked: DataFrame, new_ids: DataFrame) -> DataFrame:
-    """Customers with the personal columns of erased rows emptied and their person ids replaced."""
     def kept(column: str):
         return F.when(~F.col("erased"), F.col(column)).alias(column)
 
-    person = F.when(F.col("erased"), F.col("_new_id")).otherwise(F.col("customer_unique_id"))
+    known = F.col("customer_unique_id").isNotNull()
     replaced = {
-        "customer_unique_id": person.alias("customer_unique_id"),
+        "customer_unique_id": F.when(F.col("erased") & known, F.col("_new_id")).otherwise(F.col("customer_unique_id")).alias("customer_unique_id"),
         "customer_zip_code_prefix": kept("customer_zip_code_prefix"),
         "customer_city": kept("customer_city"),
     }
-    return marked.join(new_ids, "customer_unique_id", "left").select(*[replaced.get(c, F.col(c)) for c in marked.columns])
+    return drawn.select(*[replaced.get(c, F.col(c)) for c in customers.columns], "erased")
 
 
 def erase_reviews(reviews: DataFrame, orders: DataFrame, marked: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+#: Halves the room that ids of hexadecimal digits take, which the default codec cannot compress.
+_CODEC = "zstd"
+
+
 #: One writer at a time for each table of this process.
 _writers: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 
@@ -66,7 +70,7 @@ def store_table(
     spark = df.sparkSession
     path = table_path(spark, namespace, name, root)
     copy = f"{path}/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", _CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
@@ -140,7 +144,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=_CODEC)
     read = spark.read.schema(df.schema).parquet(path)
     key = read.semanticHash()
     _materialized[key] = spark, path

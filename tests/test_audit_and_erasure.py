@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 import pytest
@@ -38,6 +39,13 @@ def test_a_later_run_leaves_the_rows_found_before_readable(spark, small_dir):
     assert sorted(map(str, found.collect())) == rows
 
 
+def test_runs_side_by_side_leave_each_other_alone(spark, small_dir):
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(audited_refresh, spark, small_dir, namespace="beside", aside="beside_aside") for _ in range(2)]
+        first, second = (sorted(map(str, run.result().collect())) for run in runs)
+    assert first == second
+
+
 def test_failed_assertions_leave_marts_alone(spark, small_dir, tmp_path):
     audited_refresh(spark, small_dir, namespace="guarded", aside="guarded_aside")
     before = {name: spark.table(f"guarded.{name}").select("_loaded_at").distinct().collect() for name in PublishedMarts.TABLES.values()}
@@ -68,6 +76,14 @@ def test_inactive_persons_are_told_by_all_their_purchases(spark):
         ("c1", "p", False), ("c2", "p", False), ("c3", "q", True), ("c4", None, False), ("c5", None, True), ("c6", "r", True), (None, "s", True)}
 
 
+def test_erasure_moves_customers_twice_at_most(spark, small_dir):
+    customers, orders = (read_raw(spark, small_dir, table) for table in ("customers", "shop_orders"))
+    cleaned = erasure.erase_customers(customers, orders, dt.date(2018, 10, 17), 365)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    # to their orders and to their persons; the third are the orders
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
 def test_erasure_deletes_only_what_it_replaces(spark, small_dir):
     load_raw(spark, small_dir, ("customers", "sellers"), namespace="emptied")
     sellers, customers = (spark.table(f"emptied.{t}").inputFiles()[0] for t in ("sellers", "customers"))
