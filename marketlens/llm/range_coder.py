@@ -9,7 +9,9 @@ text as it goes.
 
 A block is cut into equal lanes that advance together and learn one common
 model, so that every step is a handful of array operations. Each lane has a
-range coder of its own with 64-bit state and 16-bit output words.
+range coder of the asymmetric kind (rANS): the last symbol coded is the first
+one read, so a block is predicted forwards and then coded backwards, and
+reading it takes no division.
 """
 
 from __future__ import annotations
@@ -19,13 +21,11 @@ import zlib
 import numpy as np
 
 LANES = 8192
-_U = np.uint64
-_TOTAL_BITS = 31
-_TOTAL = 1 << _TOTAL_BITS
-_TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
-# Order 0 always keeps this share, which its summed frequencies never exceed.
-_LEAST, _MOST_SEEN = 1 << 25, 1 << 24
-_SURE = 7  # highest confidence of a guess
+# A lane's state lies between 2^20 and 2^52, where dividing it as a double is exact.
+_LOW, _WORD = 20, 32
+_KIND_BITS, _ID_BITS = 14, 20
+MOST_IDS = 1 << _ID_BITS - 1
+_SURE = 7  # highest confidence of a guess, kept in the low three bits beside it
 _STATES = (_SURE + 1) ** 2 * 2
 _HASH_BITS = 18
 
@@ -38,46 +38,57 @@ class _Model:
     """Predictions shared by all lanes; coding and decoding update it alike."""
 
     def __init__(self, vocabulary: int):
-        self.guess1 = np.zeros(vocabulary, np.int64)
-        self.sure1 = np.zeros(vocabulary, np.int64)
-        self.guess2 = np.zeros(1 << _HASH_BITS, np.int64)
-        self.sure2 = np.zeros(1 << _HASH_BITS, np.int64)
+        if vocabulary > MOST_IDS:
+            raise ValueError(f"at most {MOST_IDS} different ids")
+        self.after_one = np.zeros(vocabulary, np.int32)
+        self.after_two = np.zeros(1 << _HASH_BITS, np.int32)
         self.outcomes = np.tile(np.array([1.0, 1.0, 6.0]), (_STATES, 1))
-        self.seen = np.ones(vocabulary, np.int64)
-        self.below = np.arange(vocabulary + 1, dtype=np.int64)
+        self.seen = np.zeros(vocabulary, np.int64)
         self.new: list[np.ndarray] = []  # ids that only order 0 could code, not yet in `seen`
         self.waiting = self.counted = 0
-
-    def predict(self, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Guesses of order 2 and 1, and the bounds of their shares of the range."""
-        self.context = (before * 40_503 + last * 2_654_435_761 >> 7) & ((1 << _HASH_BITS) - 1)
+        self._share_ids()
+
+    def _share_ids(self) -> None:
+        """Divide order 0's range among all ids by how often they were seen; none is ever without a share."""
+        spare = (1 << _ID_BITS) - len(self.seen)
+        widths = 1 + self.seen * spare // max(int(self.seen.sum()), 1)
+        widths[widths.argmax()] += (1 << _ID_BITS) - widths.sum()
+        self.id_width, self.id_start = widths, np.cumsum(widths) - widths
+        self._id_at: np.ndarray | None = None
+
+    def id_at(self, slots: np.ndarray) -> np.ndarray:
+        if self._id_at is None:
+            self._id_at = np.repeat(np.arange(len(self.seen), dtype=np.int32), self.id_width)
+        return self._id_at[slots]
+
+    def predict(self, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Guesses of order 2 and 1; ``kind_start`` and ``kind_width`` then hold the shares at each lane's ``cell``."""
         self.last = last
-        self.two, self.one = self.guess2[self.context], self.guess1[last]
-        self.state = (self.sure2[self.context] * (_SURE + 1) + self.sure1[last]) * 2 + (self.two == self.one)
-        ends = np.cumsum(self.outcomes[:, :2], axis=1) / self.outcomes.sum(axis=1, keepdims=True)
-        ends = (ends * (_TOTAL - _LEAST - 32)).astype(np.int64)
-        ends += (16, 32)  # no share is ever empty
-        return self.two, self.one, ends[self.state, 0], ends[self.state, 1]
-
-    def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
-        """``kind``: 0 where order 2 guessed right, 1 for order 1, else 2."""
-        counts = np.bincount(self.state * 3 + kind, minlength=_STATES * 3).reshape(_STATES, 3)
-        self.outcomes = self.outcomes * 0.98 + counts
-        for guess, sure, context in ((self.guess2, self.sure2, self.context), (self.guess1, self.sure1, self.last)):
-            right = guess[context] == ids
-            level = sure[context]
-            replace = ~right & (level <= 1)
-            sure[context] = np.where(right, np.minimum(level + 1, _SURE), np.where(replace, 0, level >> 1))
-            guess[context[replace]] = ids[replace]
-        self.new.append(ids[kind == 2])
-        self.waiting += len(self.new[-1])
-        if self.waiting * 16 >= self.counted:  # renew often while little is known, then less and less
-            self.seen += np.bincount(np.concatenate(self.new), minlength=len(self.seen)) * 24
+        self.context = (before * 40_503 + last * 2_654_435_761 >> 7) & ((1 << _HASH_BITS) - 1)
+        self.old2, self.old1 = self.after_two[self.context], self.after_one[last]
+        two, one = self.old2 >> 3, self.old1 >> 3
+        self.cell = (((self.old2 & _SURE) << 4 | (self.old1 & _SURE) << 1 | (two == one)) * 3).astype(np.int64)
+        shares = self.outcomes * (((1 << _KIND_BITS) - 3) / self.outcomes.sum(axis=1, keepdims=True))
+        widths = shares.astype(np.int64) + 1
+        widths[:, 2] = (1 << _KIND_BITS) - widths[:, 0] - widths[:, 1]
+        self.kind_width, self.kind_start = widths.ravel(), (np.cumsum(widths, axis=1) - widths).ravel()
+        return two, one
+
+    def learn(self, ids: np.ndarray, cell: np.ndarray, unforeseen: np.ndarray) -> None:
+        """``cell`` is now that of the guess that came true; ``unforeseen`` are the ids that neither named."""
+        self.outcomes = self.outcomes * 0.98 + np.bincount(cell, minlength=_STATES * 3).reshape(_STATES, 3)
+        fresh = ids.astype(np.int32) << 3
+        for table, old, context in ((self.after_two, self.old2, self.context), (self.after_one, self.old1, self.last)):
+            sure = old & _SURE
+            missed = np.where(sure <= 1, fresh, old - sure + (sure >> 1))
+            table[context] = np.where(old - sure == fresh, old + (sure < _SURE), missed)
+        self.new.append(unforeseen)
+        self.waiting += len(unforeseen)
+        if self.waiting * 3 >= self.counted:  # renew often while little is known, then less and less
+            self.seen += np.bincount(np.concatenate(self.new), minlength=len(self.seen))
             self.counted += self.waiting
             self.new, self.waiting = [], 0
-            while self.seen.sum() > _MOST_SEEN:
-                self.seen = (self.seen + 1) >> 1
-            np.cumsum(self.seen, out=self.below[1:])
+            self._share_ids()
 
 
 def _lanes(n: int) -> tuple[int, int]:
@@ -86,13 +97,14 @@ def _lanes(n: int) -> tuple[int, int]:
     return lanes, -(-n // lanes)
 
 
-def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Lanes whose leading word is final, after narrowing those about to run out of range."""
-    fixed = (low ^ (low + width)) < _TOP
-    narrow = ~fixed & (width < _BOTTOM)
-    if narrow.any():
-        width[narrow] = (_U(0) - low[narrow]) & (_BOTTOM - _U(1))
-    return fixed | narrow
+def _push(state: np.ndarray, start: np.ndarray, width: np.ndarray, bits: int, words: list[np.ndarray]) -> np.ndarray:
+    """Code one symbol in every lane; ``words`` gets what no longer fits their states."""
+    full = np.flatnonzero(state >= width << (_LOW + _WORD - bits))
+    over = state[full]
+    words.append(over.astype("<u4"))
+    state[full] = over >> _WORD
+    times = (state / width).astype(np.int64)
+    return (times << bits) + (state - times * width) + start
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -105,89 +117,65 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(vocabulary)
-    low, width = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
     last = before = np.zeros(lanes, np.int64)
-    words, owners = [], []
-
-    def put(which: np.ndarray) -> None:
-        words.append((low[which] >> _U(48)).astype("<u2"))
-        owners.append(which)
-        low[which] <<= _U(16)
-        width[which] <<= _U(16)
-
+    symbols = []
     for now in grid:
-        two, one, end2, end1 = model.predict(last, before)
-        kind = np.where(now == two, 0, np.where(now == one, 1, 2))
-        rest, total = _TOTAL - end1, model.below[-1]
-        start = end1 + model.below[now] * rest // total
-        stop = end1 + model.below[now + 1] * rest // total
-        start = np.where(kind == 2, start, np.where(kind == 1, end2, 0))
-        stop = np.where(kind == 2, stop, np.where(kind == 1, end1, end2))
-        width >>= _U(_TOTAL_BITS)
-        low += width * start.astype(_U)
-        width *= (stop - start).astype(_U)
-        which = np.flatnonzero(_settled(low, width))
-        while len(which):
-            put(which)
-            part = width[which]
-            again = _settled(low[which], part)
-            width[which] = part
-            which = which[again]
-        model.learn(now, kind)
+        two, one = model.predict(last, before)
+        kind = np.where(now == two, 0, 2 - (now == one))
+        cell = model.cell + kind
+        rest = np.flatnonzero(kind == 2)
+        unforeseen = now[rest]
+        symbols.append([a.astype(np.int32) for a in (
+            model.kind_start[cell], model.kind_width[cell], rest, model.id_start[unforeseen], model.id_width[unforeseen])])
+        model.learn(now, cell, unforeseen)
         before, last = last, now
-    every = np.arange(lanes)
-    for _ in range(4):
-        put(every)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    sizes = np.bincount(owner, minlength=lanes).astype("<u4")
-    return sizes.tobytes() + np.concatenate(words)[order].tobytes()
+    state = np.full(lanes, 1 << _LOW, np.int64)
+    words: list[np.ndarray] = []
+    while symbols:
+        start, width, rest, id_start, id_width = (a.astype(np.int64) for a in symbols.pop())
+        state[rest] = _push(state[rest], id_start, id_width, _ID_BITS, words)
+        state = _push(state, start, width, _KIND_BITS, words)
+    return state.astype("<i8").tobytes() + np.concatenate(words[::-1]).tobytes()
 
 
 def decode_block(data: bytes, n: int, vocabulary: int) -> np.ndarray:
     if n == 0:
         return np.zeros(0, np.uint32)
     lanes, steps = _lanes(n)
-    sizes = np.frombuffer(data, "<u4", count=lanes).astype(np.int64)
-    words = np.concatenate([np.frombuffer(data, "<u2", offset=4 * lanes), np.zeros(4, "<u2")]).astype(_U)
-    at = np.cumsum(sizes) - sizes
+    if len(data) < 8 * lanes or len(data) % 4:
+        raise CorruptBlock("cut short")
+    state = np.frombuffer(data, "<i8", count=lanes).astype(np.int64)
+    words = np.frombuffer(data, "<u4", offset=8 * lanes)
+    at = 0
+
+    def refill(state: np.ndarray) -> None:
+        nonlocal at
+        low = np.flatnonzero(state < 1 << _LOW)
+        if at + len(low) > len(words):
+            raise CorruptBlock("cut short")
+        state[low] = state[low] << _WORD | words[at : at + len(low)]
+        at += len(low)
+
     model = _Model(vocabulary)
-    low, width = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
-    code = np.zeros(lanes, _U)
-    for _ in range(4):
-        code = (code << _U(16)) | words[at]
-        at += 1
     last = before = np.zeros(lanes, np.int64)
     grid = np.empty((steps, lanes), np.uint32)
     for step in range(steps):
-        two, one, end2, end1 = model.predict(last, before)
-        width >>= _U(_TOTAL_BITS)
-        # a damaged block may point anywhere; keep it inside the tables until the checksum tells
-        value = np.minimum((code - low) // np.maximum(width, _U(1)), _U(_TOTAL - 1)).astype(np.int64)
-        kind = np.where(value < end2, 0, np.where(value < end1, 1, 2))
-        now = np.where(kind == 0, two, one)
-        start, stop = np.where(kind == 0, 0, end2), np.where(kind == 0, end2, end1)
-        new = np.flatnonzero(kind == 2)
-        if len(new):
-            base, total = end1[new], model.below[-1]
-            rest = _TOTAL - base
-            target = ((value[new] - base + 1) * total - 1) // rest
-            now[new] = found = np.searchsorted(model.below, target, side="right") - 1
-            start[new] = base + model.below[found] * rest // total
-            stop[new] = base + model.below[found + 1] * rest // total
-        low += width * start.astype(_U)
-        width *= (stop - start).astype(_U)
-        which = np.flatnonzero(_settled(low, width))
-        while len(which):
-            code[which] = (code[which] << _U(16)) | words[np.minimum(at[which], len(words) - 1)]
-            at[which] += 1
-            low[which] <<= _U(16)
-            width[which] <<= _U(16)
-            part = width[which]
-            again = _settled(low[which], part)
-            width[which] = part
-            which = which[again]
-        model.learn(now, kind)
+        two, one = model.predict(last, before)
+        slot = state & ((1 << _KIND_BITS) - 1)
+        kind = (slot >= model.kind_start[model.cell + 1]).astype(np.int64) + (slot >= model.kind_start[model.cell + 2])
+        cell = model.cell + kind
+        state = model.kind_width[cell] * (state >> _KIND_BITS) + slot - model.kind_start[cell]
+        refill(state)
+        now = np.where(kind == 0, two, one).astype(np.int64)
+        rest = np.flatnonzero(kind == 2)
+        some = state[rest]
+        slot = some & ((1 << _ID_BITS) - 1)
+        unforeseen = model.id_at(slot)
+        some = model.id_width[unforeseen] * (some >> _ID_BITS) + slot - model.id_start[unforeseen]
+        refill(some)
+        state[rest] = some
+        now[rest] = unforeseen
+        model.learn(now, cell, unforeseen)
         before, last = last, now
         grid[step] = now
     return np.ascontiguousarray(grid.T).reshape(-1)[:n]

@@ -22,6 +22,8 @@ from marketlens.llm.range_coder import CorruptBlock, checksum, decode_block, enc
 from marketlens.llm.wordwise import library_encoder, text_groups
 
 BLOCK_IDS = 1 << 21
+#: Stored with every archive; rises whenever blocks are coded in another way.
+FORMAT = 2
 
 
 def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocabulary: int,
@@ -69,7 +71,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocab
             yield block()
 
     rows.mapInArrow(run, _BLOCK_DDL).write.parquet(path)
-    (docs.sparkSession.createDataFrame([(vocabulary,)], "vocabulary long")
+    (docs.sparkSession.createDataFrame([(vocabulary, FORMAT)], "vocabulary long, format int")
      .coalesce(1).write.parquet(f"{path.rstrip('/')}_format"))
 
 
@@ -81,9 +83,11 @@ _BLOCK = pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("n_ids", pa.int6
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (packed unsigned 32-bit) per document.
 
-    Raises when a block's ids don't match its checksum.
+    Raises when a block's ids don't match its checksum, and for archives of another format.
     """
-    vocabulary = spark.read.parquet(f"{path.rstrip('/')}_format").first()[0]
+    vocabulary, version = spark.read.schema("vocabulary long, format int").parquet(f"{path.rstrip('/')}_format").first()
+    if version != FORMAT:
+        raise ValueError(f"{path} has format {version or 1}, not {FORMAT}")
     blocks = spark.read.schema(_BLOCK_DDL).parquet(path)
     # one row per written part, then one per block inside its part: no task sees all blocks
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(

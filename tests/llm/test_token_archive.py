@@ -32,6 +32,13 @@ def test_repetition_compresses():
     assert (decode_block(data, len(ids), 50_257) == ids).all()
 
 
+def test_a_block_cut_short_is_told():
+    ids = np.arange(5_000, dtype=np.uint32) % 700
+    data = encode_block(ids, 700)
+    with pytest.raises(CorruptBlock):
+        decode_block(data[: len(data) // 2], len(ids), 700)
+
+
 def test_query_equals_library(spark, sf_dir):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     start = 0
@@ -66,3 +73,14 @@ def test_empty_table(spark):
     token_archive.write_archive(spark.createDataFrame([], "doc_id long, text string"), path,
                                 tokenizer_file("byte_bpe_50k.json"), 2, 50_257)
     assert token_archive.read_archive(spark, path).count() == 0
+
+
+def test_older_archives_are_refused(spark):
+    path = shared_path(spark, "archive")
+    token_archive.write_archive(spark.createDataFrame([(1, "a")], "doc_id long, text string"), path,
+                                tokenizer_file("byte_bpe_50k.json"), 2, 50_257)
+    older = f"{path}-older"
+    spark.read.parquet(path).write.parquet(older)
+    spark.read.parquet(f"{path}_format").drop("format").write.parquet(f"{older}_format")
+    with pytest.raises(ValueError, match="format 1"):
+        token_archive.read_archive(spark, older)
