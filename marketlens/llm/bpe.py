@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from marketlens.llm.wordwise import GROUP_CHARS, WordwiseEncoder, gather_runs, text_groups
+from marketlens.llm.wordwise import GROUP_CHARS, WordwiseEncoder, flat_ids, gather_runs, text_groups
 
 END = "\ue000"  # stands for the word-end mark; never the image of a byte
 _MAX_PAIRS = 300_000
@@ -187,7 +187,7 @@ _coders: dict[tuple[str, str], object] = {}
 def _encoder(path: str) -> WordwiseEncoder:
     if ("encode", path) not in _coders:
         bpe = BacktrackingBPE(path)
-        _coders["encode", path] = WordwiseEncoder(lambda pieces: map(bpe.encode_piece, pieces), False, _MAX_CACHED_WORDS)
+        _coders["encode", path] = WordwiseEncoder(lambda pieces: flat_ids(map(bpe.encode_piece, pieces)), False, _MAX_CACHED_WORDS)
     return _coders["encode", path]
 
 

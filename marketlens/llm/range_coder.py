@@ -34,6 +34,21 @@ class CorruptBlock(ValueError):
     """A block's ids do not match its checksum."""
 
 
+# Choices by lane are made with masks of all bits or none, since picking by truth values takes ten times as long.
+def _below(values: np.ndarray, bound: int) -> np.ndarray:
+    """-1 where a value from 0 on is below ``bound``, else 0."""
+    return values - np.int32(bound) >> 31
+
+
+def _same_id(guess: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """-1 where two guesses name one id, whatever their confidence, else 0."""
+    return _below(guess ^ other, _SURE + 1)
+
+
+def _pick(mask: np.ndarray, yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+    return no ^ ((yes ^ no) & mask)
+
+
 class _Model:
     """Predictions shared by all lanes; coding and decoding update it alike."""
 
@@ -61,27 +76,27 @@ class _Model:
             self._id_at = np.repeat(np.arange(len(self.seen), dtype=np.int32), self.id_width)
         return self._id_at[slots]
 
-    def predict(self, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Guesses of order 2 and 1; ``kind_start`` and ``kind_width`` then hold the shares at each lane's ``cell``."""
+    def predict(self, last: np.ndarray, before: np.ndarray) -> None:
+        """Guess by order 2 and 1; ``kind_start`` and ``kind_width`` then hold the shares at each lane's ``cell``."""
         self.last = last
         self.context = (before * 40_503 + last * 2_654_435_761 >> 7) & ((1 << _HASH_BITS) - 1)
         self.old2, self.old1 = self.after_two[self.context], self.after_one[last]
-        two, one = self.old2 >> 3, self.old1 >> 3
-        self.cell = (((self.old2 & _SURE) << 4 | (self.old1 & _SURE) << 1 | (two == one)) * 3).astype(np.int64)
+        self.cell = (((self.old2 & _SURE) << 4 | (self.old1 & _SURE) << 1) - _same_id(self.old2, self.old1)) * 3
         shares = self.outcomes * (((1 << _KIND_BITS) - 3) / self.outcomes.sum(axis=1, keepdims=True))
         widths = shares.astype(np.int64) + 1
         widths[:, 2] = (1 << _KIND_BITS) - widths[:, 0] - widths[:, 1]
         self.kind_width, self.kind_start = widths.ravel(), (np.cumsum(widths, axis=1) - widths).ravel()
-        return two, one
 
-    def learn(self, ids: np.ndarray, cell: np.ndarray, unforeseen: np.ndarray) -> None:
-        """``cell`` is now that of the guess that came true; ``unforeseen`` are the ids that neither named."""
+    def learn(self, fresh: np.ndarray, cell: np.ndarray, unforeseen: np.ndarray) -> None:
+        """``fresh`` are the ids as guesses without confidence, ``cell`` is now that of the guess that came true.
+
+        ``unforeseen`` are the ids that neither named.
+        """
         self.outcomes = self.outcomes * 0.98 + np.bincount(cell, minlength=_STATES * 3).reshape(_STATES, 3)
-        fresh = ids.astype(np.int32) << 3
         for table, old, context in ((self.after_two, self.old2, self.context), (self.after_one, self.old1, self.last)):
             sure = old & _SURE
-            missed = np.where(sure <= 1, fresh, old - sure + (sure >> 1))
-            table[context] = np.where(old - sure == fresh, old + (sure < _SURE), missed)
+            missed = _pick(_below(sure, 2), fresh, old - (sure + 1 >> 1))
+            table[context] = _pick(_same_id(old, fresh), old - _below(sure, _SURE), missed)
         self.new.append(unforeseen)
         self.waiting += len(unforeseen)
         if self.waiting * 3 >= self.counted:  # renew often while little is known, then less and less
@@ -113,21 +128,22 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     if n == 0:
         return b""
     lanes, steps = _lanes(n)
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(vocabulary)
     last = before = np.zeros(lanes, np.int64)
     symbols = []
-    for now in grid:
-        two, one = model.predict(last, before)
-        kind = np.where(now == two, 0, 2 - (now == one))
-        cell = model.cell + kind
+    for row in grid:
+        now, fresh = row.astype(np.int64), row << 3
+        model.predict(last, before)
+        kind = (_same_id(model.old1, fresh) + 2) & ~_same_id(model.old2, fresh)
+        cell = (model.cell + kind).astype(np.int64)
         rest = np.flatnonzero(kind == 2)
         unforeseen = now[rest]
         symbols.append([a.astype(np.int32) for a in (
             model.kind_start[cell], model.kind_width[cell], rest, model.id_start[unforeseen], model.id_width[unforeseen])])
-        model.learn(now, cell, unforeseen)
+        model.learn(fresh, cell, unforeseen)
         before, last = last, now
     state = np.full(lanes, 1 << _LOW, np.int64)
     words: list[np.ndarray] = []
@@ -160,13 +176,14 @@ def decode_block(data: bytes, n: int, vocabulary: int) -> np.ndarray:
     last = before = np.zeros(lanes, np.int64)
     grid = np.empty((steps, lanes), np.uint32)
     for step in range(steps):
-        two, one = model.predict(last, before)
+        model.predict(last, before)
         slot = state & ((1 << _KIND_BITS) - 1)
-        kind = (slot >= model.kind_start[model.cell + 1]).astype(np.int64) + (slot >= model.kind_start[model.cell + 2])
-        cell = model.cell + kind
+        cell = model.cell.astype(np.int64)
+        kind = (slot >= model.kind_start[cell + 1]).astype(np.int32) + (slot >= model.kind_start[cell + 2])
+        cell += kind
         state = model.kind_width[cell] * (state >> _KIND_BITS) + slot - model.kind_start[cell]
         refill(state)
-        now = np.where(kind == 0, two, one).astype(np.int64)
+        now = (_pick(_below(kind, 1), model.old2, model.old1) >> 3).astype(np.int64)
         rest = np.flatnonzero(kind == 2)
         some = state[rest]
         slot = some & ((1 << _ID_BITS) - 1)
@@ -175,7 +192,7 @@ def decode_block(data: bytes, n: int, vocabulary: int) -> np.ndarray:
         refill(some)
         state[rest] = some
         now[rest] = unforeseen
-        model.learn(now, cell, unforeseen)
+        model.learn(now.astype(np.int32) << 3, cell, unforeseen)
         before, last = last, now
         grid[step] = now
     return np.ascontiguousarray(grid.T).reshape(-1)[:n]

@@ -10,15 +10,20 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # A task looks at about this many characters at a time, however long the batch is.
 GROUP_CHARS = 1_500_000
-# The cache is emptied beyond either bound, which keeps a worker's memory flat.
+# Beyond either bound a cache forgets words, which keeps a worker's memory flat.
 MAX_PIECES = 700_000
 MAX_PIECE_CHARS = 20_000_000
 
@@ -64,38 +69,75 @@ class Numbers(dict):
         self.update(zip(map(keys.__getitem__, numbers.tolist()), range(len(numbers)), strict=True))
 
 
+def flat_ids(lists: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids one after another (uint32), and the length of each list."""
+    lists = list(lists)
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes
+
+
 class WordwiseEncoder:
     """Ids of whole texts from an encoder of single pieces.
 
-    ``encode_pieces`` maps a list of strings to their lists of ids. With
-    ``keep_spaces`` a piece carries the space before it; without, the
-    tokenizer is one that drops white space.
+    ``encode_pieces`` maps a list of strings to all their ids and the number of
+    ids of each, as ``flat_ids`` returns them. With ``keep_spaces`` a piece
+    carries the space before it; without, the tokenizer is one that drops white
+    space. ``encode_words`` may do the same for many words at once that have a
+    space before and none around them, given without it, or return None.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]], keep_spaces: bool,
-                 max_pieces: int = MAX_PIECES):
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep_spaces: bool,
+                 max_pieces: int = MAX_PIECES,
+                 encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray] | None] | None = None):
         self._encode_pieces = encode_pieces
+        self._encode_words = encode_words
         self._keep_spaces = keep_spaces
         self._max_pieces = max_pieces
-        self._clear()
-
-    def _clear(self) -> None:
         self._known = Numbers()
         self._chars = 0
+        self._uses = np.zeros(0, np.int64)  # how often each piece came up
         self._ids = array("I")
         self._ends = array("q", [0])
 
+    def _forget_rare(self) -> None:
+        """Keep pieces that came up more than once, or none if they fill half the cache."""
+        chars = np.fromiter((len(p[0]) if type(p) is tuple else len(p) for p in self._known), np.int64, len(self._known))
+        kept = np.flatnonzero(self._uses > 1)
+        if len(kept) > self._max_pieces // 2 or chars[kept].sum() > MAX_PIECE_CHARS // 2:
+            kept = kept[:0]
+        ends = np.frombuffer(self._ends, np.int64)
+        sizes = ends[kept + 1] - ends[kept]
+        self._ids = array("I", gather_runs(np.frombuffer(self._ids, np.uint32), ends[kept], sizes).tobytes())
+        self._ends = array("q", np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64).tobytes())
+        self._known.keep(kept)
+        self._chars = int(chars[kept].sum())
+        self._uses = np.zeros(len(kept), np.int64)
+
     def _cut(self, text: str) -> list:
         if not self._keep_spaces:
             return text.split(" ")
         pieces: list = _LONE_SPACE.split(text) if _TWO_SPACES.search(text) else text.split(" ")
+        if len(pieces) > 1 and text[-1].isspace():
+            pieces[-1] = (" " + pieces[-1],)
         pieces[0] = (pieces[0],)  # a text's first piece has no space before it
         return pieces
 
+    def _encode_new(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
+        if not self._keep_spaces:
+            return self._encode_pieces(pieces)
+        is_word = np.fromiter((type(p) is str for p in pieces), bool, len(pieces))
+        words = [p for p in pieces if type(p) is str]
+        found = self._encode_words(words) if self._encode_words and words else None
+        if found is None:
+            return self._encode_pieces([" " + p if type(p) is str else p[0] for p in pieces])
+        ids, sizes = map(np.concatenate, zip(found, self._encode_pieces([p[0] for p in pieces if type(p) is tuple]), strict=True))
+        order = np.argsort(np.concatenate([np.flatnonzero(is_word), np.flatnonzero(~is_word)]))
+        return gather_runs(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), sizes[order]
+
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another (uint32), and the number of ids of each text."""
         if len(self._known) > self._max_pieces or self._chars > MAX_PIECE_CHARS:
-            self._clear()
+            self._forget_rare()
         pieces: list = []
         counts = np.zeros(len(texts), dtype=np.int64)
         for i, text in enumerate(texts):
@@ -106,12 +148,13 @@ class WordwiseEncoder:
         which = np.fromiter(map(self._known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         if fresh := self._known.fresh:
             self._known.fresh = []
-            if self._keep_spaces:
-                fresh = [p[0] if isinstance(p, tuple) else " " + p for p in fresh]
-            self._chars += sum(map(len, fresh))
-            for ids in self._encode_pieces(fresh):
-                self._ids.extend(ids)
-                self._ends.append(len(self._ids))
+            self._chars += sum(len(p[0]) if type(p) is tuple else len(p) for p in fresh)
+            new, sizes = self._encode_new(fresh)
+            self._ends.frombytes((len(self._ids) + np.cumsum(sizes)).tobytes())
+            self._ids.frombytes(new.tobytes())
+        uses = np.bincount(which, minlength=len(self._known))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
         ends = np.frombuffer(self._ends, dtype=np.int64)
         starts = ends[which]
         lengths = ends[which + 1] - starts
@@ -122,6 +165,29 @@ class WordwiseEncoder:
         return ids, before[upto] - before[upto - counts]
 
 
+def _running_words(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray] | None]:
+    """Encodes words with a space before each as running text, for byte-level tokenizers.
+
+    The bytes of the tokens tell where a word ends; None if one doesn't end with a token.
+    """
+    added = tokenizer.get_added_tokens_decoder()
+    # a byte-level token has one character for each of its bytes
+    token_bytes = np.array([len(added[i].content.encode()) if i in added else len(tokenizer.id_to_token(i) or "")
+                            for i in range(max(tokenizer.get_vocab().values()) + 1)])
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        texts = [" " + " ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+        ids, _ = flat_ids(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        upto = np.cumsum(token_bytes[ids])
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy() + 1, dtype=np.int64)
+        last = np.searchsorted(upto, ends)
+        if upto[-1] != ends[-1] or (upto[last] != ends).any():
+            return None
+        return ids, np.diff(last, prepend=-1)
+
+    return encode_words
+
+
 _encoders: dict[tuple, WordwiseEncoder] = {}
 
 
@@ -140,7 +206,7 @@ def library_encoder(path: str, keep_spaces: bool) -> WordwiseEncoder:
         special = next(i for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not t.lstrip and not t.rstrip)
         mark = tokenizer.id_to_token(special)
 
-        def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
+        def marked(pieces: list[str]) -> Iterator[list[int]]:
             for at in range(0, len(pieces), 100):
                 some = pieces[at : at + 100]
                 joined = mark.join(some)
@@ -156,7 +222,7 @@ def library_encoder(path: str, keep_spaces: bool) -> WordwiseEncoder:
                     for e in tokenizer.encode_batch_fast(some, add_special_tokens=False):
                         yield e.ids
 
-        _encoders[key] = WordwiseEncoder(encode_pieces, keep_spaces)
+        _encoders[key] = WordwiseEncoder(lambda pieces: flat_ids(marked(pieces)), keep_spaces, encode_words=_running_words(tokenizer) if keep_spaces else None)
     return _encoders[key]
 
 

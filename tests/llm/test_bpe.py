@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from marketlens.llm import bpe, queries
-from marketlens.llm.wordwise import library_encoder, tokenizer_file
+from marketlens.llm.wordwise import WordwiseEncoder, flat_ids, library_encoder, tokenizer_file
 
 # invented texts with odd spacing, scripts, marks and special tokens' strings
 ODD = [None, "", " ", "a", "Hello, WORLD!", "it's  we'll\n\n done ", "ΟΔΟΣ Σ σ", "İstanbul Ǆ", "x" * 5000, "ab" * 700,
@@ -33,6 +33,25 @@ def test_wordwise_ids_equal_whole_text_ids(corpus, name, keep_spaces):
     assert [t for t, a, b in zip(texts, cut, expected, strict=True) if a.tolist() != b] == []
 
 
+def test_a_full_cache_keeps_words_that_came_up_again():
+    asked = []
+
+    def encode_pieces(pieces):
+        asked.extend(pieces)
+        return flat_ids([list(p.encode()) for p in pieces])
+
+    encoder = WordwiseEncoder(encode_pieces, keep_spaces=True, max_pieces=6)
+    for text in ("a the b the c the d the", "e the f the g the", "h the i the"):
+        ids, counts = encoder.encode([text, "", text])
+        assert bytes(ids.tolist()).decode() == text * 2
+        assert counts.tolist() == [len(text), 0, len(text)]
+    encoder = WordwiseEncoder(encode_pieces, keep_spaces=True, max_pieces=6)
+    asked.clear()
+    for text in ("a b the c the d e f", "g the h", "i the j"):
+        encoder.encode([text])
+    assert asked.count(" the") == 1
+
+
 def test_round_trip_equals_library(spark, corpus):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
