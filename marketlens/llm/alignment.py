@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,6 +73,7 @@ class TokenAligner:
         self._bytes_b = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode()
                          for p, byte in zip(pieces, self._is_byte, strict=True)]
         self._sizes_a, self._sizes_b = (np.array([len(b) for b in table]) for table in (self._bytes_a, self._bytes_b))
+        self.n_ids = max(len(self._bytes_a), len(self._bytes_b))
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and end bytes of A and of B over a space and ``text``; None if either doesn't keep those bytes."""
@@ -116,6 +118,10 @@ class WordAligner:
         self._sizes = array("q")  # tokens of A, tokens of B, whether the bytes were kept
         self._links = array("I")  # id of A, id of B
         self._ends = array("q", [0])
+        # every id followed by a comma, by a bar and by a semicolon
+        names = [f"{i}{mark}" for i in range(aligner.n_ids) for mark in ",|;"]
+        self._names = np.frombuffer("".join(names).encode(), np.uint8)
+        self._name_ends = np.cumsum([0, *map(len, names)])
 
     def _forget_rare(self) -> None:
         """Keep words that came up more than once, or none if they fill half the cache."""
@@ -149,20 +155,29 @@ class WordAligner:
         a, ends_a, b, ends_b = found
         common, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
         self._links.frombytes(np.stack([a[last_a], b[last_b]], axis=1).astype(np.uint32).tobytes())
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups, i, j = [], 0, 0
-        for to_a, to_b in zip((last_a + 1).tolist(), (last_b + 1).tolist(), strict=True):
-            groups.append(f"{','.join(names_a[i:to_a])}|{','.join(names_b[j:to_b])}")
-            i, j = to_a, to_b
-        bounds = np.cumsum([len(word.encode()) + 1 for word in words])
+        bounds = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy() + 1, dtype=np.int64)
         upto = np.searchsorted(common, bounds, side="right")
         n_a, n_b = (np.diff(np.searchsorted(ends, bounds, side="right"), prepend=0) for ends in (ends_a, ends_b))
         self._sizes.frombytes(np.stack([n_a, n_b, np.ones_like(n_a)], axis=1).astype(np.int64).tobytes())
         self._ends.frombytes((self._ends[-1] + 2 * upto).astype(np.int64).tobytes())
-        start = 0
-        for end in upto.tolist():
-            self._groups.append(";".join(groups[start:end]))
-            start = end
+        written, group_ends = self._written(a, np.searchsorted(common, ends_a), last_a, b, np.searchsorted(common, ends_b), last_b)
+        ends = np.append(0, group_ends)[upto]
+        starts = np.append(0, ends[:-1])
+        self._groups += [written[i:j] for i, j in zip(starts.tolist(), np.maximum(starts, ends - 1).tolist(), strict=True)]
+
+    def _written(self, a: np.ndarray, group_a: np.ndarray, last_a: np.ndarray,
+                 b: np.ndarray, group_b: np.ndarray, last_b: np.ndarray) -> tuple[str, np.ndarray]:
+        """All groups as text, a semicolon after each, and where each one ends."""
+        codes = np.empty(len(a) + len(b), np.int64)
+        kind = np.zeros(len(a), np.int64)
+        kind[last_a] = 1
+        codes[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = 3 * a + kind
+        kind = np.zeros(len(b), np.int64)
+        kind[last_b] = 2
+        codes[np.arange(len(b)) + last_a[group_b] + 1] = 3 * b + kind
+        sizes = self._name_ends[codes + 1] - self._name_ends[codes]
+        text = gather_runs(self._names, self._name_ends[codes], sizes).tobytes().decode()
+        return text, np.cumsum(sizes)[last_a + last_b + 1]
 
     def align(self, texts: Sequence[str]) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
         """For each text its numbers of tokens of A and B, its groups and its links (pairs of ids)."""
@@ -173,7 +188,7 @@ class WordAligner:
         self._chars += sum(map(len, fresh))
         together: list[str] = []
         for word in fresh:
-            edged = word[0].isspace() or word[-1].isspace()  # joining would widen the space
+            edged = word != word.strip()  # joining would widen the space
             if together and (edged or len(together) == _TOGETHER):
                 self._learn(together)
                 together = []
