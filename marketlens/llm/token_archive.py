@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from marketlens.llm.range_coder import CorruptBlock, checksum, decode_block, encode_block
-from marketlens.llm.wordwise import library_encoder, text_groups
+from marketlens.llm.wordwise import WORDWISE_CHARS, library_encoder, text_groups
 
 BLOCK_IDS = 1 << 21
 #: Stored with every archive; rises whenever blocks are coded in another way.
@@ -55,7 +55,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocab
                 [pa.array([v], f.type) for v, f in zip(values, _BLOCK, strict=True)], schema=_BLOCK)
 
         for batch in batches:
-            for rows, texts in text_groups(batch, "text"):
+            for rows, texts in text_groups(batch, "text", WORDWISE_CHARS):
                 ids, counts = encoder.encode(texts)
                 ends = np.cumsum(counts)
                 for doc_id, end, n in zip(rows.column("doc_id").to_pylist(), ends, counts, strict=True):

@@ -11,7 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, repeat
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -23,12 +23,15 @@ if TYPE_CHECKING:
 
 # A task looks at about this many characters at a time, however long the batch is.
 GROUP_CHARS = 1_500_000
+# Word by word it is more, since texts looked at together share words.
+WORDWISE_CHARS = 4_000_000
 # Beyond either bound a cache forgets words, which keeps a worker's memory flat.
 MAX_PIECES = 700_000
 MAX_PIECE_CHARS = 20_000_000
 
-_TWO_SPACES = re.compile(r"\s\s")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# A space beside other white space, or white space at the end: such texts can't be cut at every space.
+_ODD_SPACES = r" [{0}]|[{0}] |[{0}]$".format(r"\s\v\x1c-\x1f\x85\p{Z}")
+_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
 def text_groups(batch: pa.RecordBatch, text: str, chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -82,8 +85,8 @@ class WordwiseEncoder:
     ``encode_pieces`` maps a list of strings to all their ids and the number of
     ids of each, as ``flat_ids`` returns them. With ``keep_spaces`` a piece
     carries the space before it; without, the tokenizer is one that drops white
-    space. ``encode_words`` may do the same for many words at once that have a
-    space before and none around them, given without it, or return None.
+    space. ``encode_words`` may do the same for many words at once, or return
+    None. With ``keep_spaces`` each of these words begins with its only space.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep_spaces: bool,
@@ -101,7 +104,7 @@ class WordwiseEncoder:
 
     def _forget_rare(self) -> None:
         """Keep pieces that came up more than once, or none if they fill half the cache."""
-        chars = np.fromiter((len(p[0]) if type(p) is tuple else len(p) for p in self._known), np.int64, len(self._known))
+        chars = np.fromiter(map(len, self._known), np.int64, len(self._known))
         kept = np.flatnonzero(self._uses > 1)
         if len(kept) > self._max_pieces // 2 or chars[kept].sum() > MAX_PIECE_CHARS // 2:
             kept = kept[:0]
@@ -113,45 +116,54 @@ class WordwiseEncoder:
         self._chars = int(chars[kept].sum())
         self._uses = np.zeros(len(kept), np.int64)
 
-    def _cut(self, text: str) -> list:
-        if not self._keep_spaces:
-            return text.split(" ")
-        pieces: list = _LONE_SPACE.split(text) if _TWO_SPACES.search(text) else text.split(" ")
-        if len(pieces) > 1 and text[-1].isspace():
-            pieces[-1] = (" " + pieces[-1],)
-        pieces[0] = (pieces[0],)  # a text's first piece has no space before it
-        return pieces
-
-    def _encode_new(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
+    def _numbers(self, pieces: list[str], words: bool = False) -> np.ndarray:
+        """The number of each piece in the cache, which learns the ids of unseen ones."""
+        known = self._known
+        which = np.fromiter(map(known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(which < 0)
+        if len(new):
+            unseen = [pieces[i] for i in new.tolist()]
+            fresh = list(dict.fromkeys(unseen))
+            ids, sizes = (self._encode_words(fresh) if words and self._encode_words else None) or self._encode_pieces(fresh)
+            known.update(zip(fresh, range(len(known), len(known) + len(fresh)), strict=True))
+            self._chars += sum(map(len, fresh))
+            self._ends.frombytes((len(self._ids) + np.cumsum(sizes)).tobytes())
+            self._ids.frombytes(ids.tobytes())
+            which[new] = np.fromiter(map(known.__getitem__, unseen), np.int64, len(new))
+        return which
+
+    def _word_numbers(self, words: pa.Array) -> np.ndarray:
+        """Numbers of words given without spaces; each distinct one is looked up once."""
+        coded = words.dictionary_encode()
+        distinct = pc.binary_join_element_wise(" ", coded.dictionary, "") if self._keep_spaces else coded.dictionary
+        return self._numbers(distinct.to_numpy(zero_copy_only=False).tolist(), words=True)[coded.indices.to_numpy()]
+
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces, and the number of pieces of each text."""
         if not self._keep_spaces:
-            return self._encode_pieces(pieces)
-        is_word = np.fromiter((type(p) is str for p in pieces), bool, len(pieces))
-        words = [p for p in pieces if type(p) is str]
-        found = self._encode_words(words) if self._encode_words and words else None
-        if found is None:
-            return self._encode_pieces([" " + p if type(p) is str else p[0] for p in pieces])
-        ids, sizes = map(np.concatenate, zip(found, self._encode_pieces([p[0] for p in pieces if type(p) is tuple]), strict=True))
-        order = np.argsort(np.concatenate([np.flatnonzero(is_word), np.flatnonzero(~is_word)]))
-        return gather_runs(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), sizes[order]
+            words = pc.ascii_split_whitespace(texts)
+            return self._word_numbers(words.flatten()), words.value_lengths().to_numpy()
+        odd = pc.match_substring_regex(texts, _ODD_SPACES)
+        words = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        counts = words.value_lengths().to_numpy().astype(np.int64)
+        starts, words = np.cumsum(counts) - counts, words.flatten()
+        later = np.ones(len(words), bool)
+        later[starts] = False  # a text's first piece has no space before it
+        which = np.empty(len(words), np.int64)
+        which[starts] = self._numbers(words.take(pa.array(starts)).to_pylist())
+        which[later] = self._word_numbers(words.filter(pa.array(later)))
+        if at := np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist():
+            cut = [_BEFORE_WORD.split(t) for t in texts.filter(odd).to_pylist()]
+            sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+            starts[at], counts[at] = len(which) + np.cumsum(sizes) - sizes, sizes
+            which = gather_runs(np.concatenate([which, self._numbers(list(chain.from_iterable(cut)))]), starts, counts)
+        return which, counts
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another (uint32), and the number of ids of each text."""
         if len(self._known) > self._max_pieces or self._chars > MAX_PIECE_CHARS:
             self._forget_rare()
-        pieces: list = []
-        counts = np.zeros(len(texts), dtype=np.int64)
-        for i, text in enumerate(texts):
-            if text:
-                cut = self._cut(text)
-                counts[i] = len(cut)
-                pieces += cut
-        which = np.fromiter(map(self._known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
-        if fresh := self._known.fresh:
-            self._known.fresh = []
-            self._chars += sum(len(p[0]) if type(p) is tuple else len(p) for p in fresh)
-            new, sizes = self._encode_new(fresh)
-            self._ends.frombytes((len(self._ids) + np.cumsum(sizes)).tobytes())
-            self._ids.frombytes(new.tobytes())
+        which, counts = self._pieces(pa.array(texts, pa.string()))
         uses = np.bincount(which, minlength=len(self._known))
         uses[: len(self._uses)] += self._uses
         self._uses = uses
@@ -166,7 +178,7 @@ class WordwiseEncoder:
 
 
 def _running_words(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray] | None]:
-    """Encodes words with a space before each as running text, for byte-level tokenizers.
+    """Encodes words that begin with a space as running text, for byte-level tokenizers.
 
     The bytes of the tokens tell where a word ends; None if one doesn't end with a token.
     """
@@ -176,10 +188,10 @@ def _running_words(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarr
                             for i in range(max(tokenizer.get_vocab().values()) + 1)])
 
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-        texts = [" " + " ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+        texts = ["".join(words[at : at + 100]) for at in range(0, len(words), 100)]
         ids, _ = flat_ids(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         upto = np.cumsum(token_bytes[ids])
-        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy() + 1, dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
         last = np.searchsorted(upto, ends)
         if upto[-1] != ends[-1] or (upto[last] != ends).any():
             return None
@@ -222,7 +234,8 @@ def library_encoder(path: str, keep_spaces: bool) -> WordwiseEncoder:
                     for e in tokenizer.encode_batch_fast(some, add_special_tokens=False):
                         yield e.ids
 
-        _encoders[key] = WordwiseEncoder(lambda pieces: flat_ids(marked(pieces)), keep_spaces, encode_words=_running_words(tokenizer) if keep_spaces else None)
+        _encoders[key] = WordwiseEncoder(lambda pieces: flat_ids(marked(pieces)), keep_spaces,
+                                         encode_words=_running_words(tokenizer) if keep_spaces else None)
     return _encoders[key]
 
 
