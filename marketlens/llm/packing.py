@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import stored
-from marketlens.llm.wordwise import library_encoder, text_groups
+from marketlens.llm.wordwise import WORDWISE_CHARS, library_encoder, text_groups
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer, keep_spaces=False)
         for batch in batches:
-            for part, texts in text_groups(batch, "text"):
+            for part, texts in text_groups(batch, "text", WORDWISE_CHARS):
                 ids, counts = encoder.encode(texts)
                 out: list[tuple] = []
                 for doc_id, end, n in zip(part.column("doc_id").to_pylist(), np.cumsum(counts), counts, strict=True):

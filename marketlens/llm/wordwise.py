@@ -200,6 +200,25 @@ def _running_words(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarr
     return encode_words
 
 
+def _parted_words(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray] | None]:
+    """Encodes pieces as running text with a control character after each, for tokenizers that drop white space.
+
+    None if that character isn't one token, or if it is among the pieces' own.
+    """
+    part = " \x01 "
+    alone = tokenizer.encode(part, add_special_tokens=False).ids
+
+    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        if len(alone) != 1:
+            return None
+        texts = [part.join(pieces[at : at + 100]) + part for at in range(0, len(pieces), 100)]
+        ids, _ = flat_ids(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        ends = np.flatnonzero(ids == alone[0])
+        return (np.delete(ids, ends), np.diff(ends, prepend=-1) - 1) if len(ends) == len(pieces) else None
+
+    return encode_pieces
+
+
 _encoders: dict[tuple, WordwiseEncoder] = {}
 
 
@@ -235,7 +254,7 @@ def library_encoder(path: str, keep_spaces: bool) -> WordwiseEncoder:
                         yield e.ids
 
         _encoders[key] = WordwiseEncoder(lambda pieces: flat_ids(marked(pieces)), keep_spaces,
-                                         encode_words=_running_words(tokenizer) if keep_spaces else None)
+                                         encode_words=(_running_words if keep_spaces else _parted_words)(tokenizer))
     return _encoders[key]
 
 

@@ -52,6 +52,19 @@ def test_a_full_cache_keeps_words_that_came_up_again():
     assert asked.count(" the") == 1
 
 
+def test_words_between_any_white_space_are_looked_up_once():
+    asked = []
+
+    def encode_pieces(pieces):
+        asked.extend(pieces)
+        return flat_ids([list(p.encode()) for p in pieces])
+
+    ids, counts = WordwiseEncoder(encode_pieces, keep_spaces=False).encode(["a\nb a\tb", "b\r\na"])
+    assert bytes(ids.tolist()) == b"ababba"
+    assert counts.tolist() == [4, 2]
+    assert sorted(asked) == ["a", "b"]
+
+
 def test_round_trip_equals_library(spark, corpus):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
