@@ -20,7 +20,8 @@ windows share and neighbouring windows mostly share too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.fm_index import FMIndex
 from marketlens.llm.storage import discard, stored
-from marketlens.llm.wordwise import GROUP_CHARS, text_groups
+from marketlens.llm.wordwise import GROUP_CHARS, WORDWISE_CHARS, text_groups
 
 #: Words of the groups that anchors are chosen from.
 GROUP_WORDS = 5
@@ -52,17 +53,29 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
-def _split(texts: list[str]) -> tuple[list[list[bytes]], np.ndarray]:
-    """Words of each text, unchanged; only ASCII white space parts them."""
-    words = [t.encode().split() for t in texts]
-    return words, np.fromiter(map(len, words), np.int64, len(words))
-
-
-def anchors(words: list[list[bytes]], counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: text, first window, windows and anchor."""
+def _hash_words(words: Collection[bytes]) -> np.ndarray:
     if len(_hashes) > _MAX_WORDS:
         _hashes.clear()
-    flat = np.fromiter((_hashes[w] for own in words for w in own), np.uint64, int(counts.sum()))
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each distinct one hashed once, and the number of words of each text.
+
+    Only ASCII white space parts words; NULL and empty texts have none.
+    """
+    texts = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return _hash_words(distinct)[coded.indices.to_numpy()], words.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def anchors(flat: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: text, first window, windows and anchor.
+
+    ``flat`` are the hashes of all words, ``counts`` the number of words of each text.
+    """
     n = len(flat) - window + 1
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
@@ -120,8 +133,8 @@ def _scan(rows: DataFrame, window: int) -> DataFrame:
     """The anchors of every document, with the number of windows in each run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_groups(batch, "text"):
-                text, _, windows, anchor = anchors(*_split(texts), window)
+            for part, _ in text_groups(batch, "text", WORDWISE_CHARS):
+                text, _, windows, anchor = anchors(*hashed_words(part.column("text")), window)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(text)), pa.array(anchor), pa.array(windows)], ["doc_id", "anchor", "windows"])
 
@@ -151,7 +164,7 @@ def _segments(rows: DataFrame, window: int) -> DataFrame:
         sent: set[tuple[int, int]] = set()  # segments whose words this task has sent before
         for part, words in _unpacked(batches):
             counts = np.fromiter(map(len, words), np.int64, len(words))
-            text, start, windows, anchor = anchors(words, counts, window)
+            text, start, windows, anchor = anchors(_hash_words(list(chain.from_iterable(words))), counts, window)
             shared = part.column("shared")
             owner = np.repeat(np.arange(len(words)), shared.value_lengths().to_numpy(zero_copy_only=False))
             # both sides name an anchor by its number among all of this batch

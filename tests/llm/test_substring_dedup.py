@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -85,3 +86,19 @@ def test_texts_under_one_id(spark):
     rows = spark.createDataFrame(docs, "doc_id long, text string")
     got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.remove_repeats(rows).collect())
     assert got == [(1, 20, 0, passage), (2, 2, 0, "short text"), (2, 40, 20, own), (2, 40, 20, own), (3, 20, 20, ""), (3, 20, 20, "")]
+
+
+def test_each_distinct_word_is_hashed_once(monkeypatch):
+    asked = []
+
+    class Lengths(dict):
+        def __getitem__(self, word):
+            asked.append(word)
+            return len(word)
+
+    monkeypatch.setattr(substring_dedup, "_hashes", Lengths())
+    texts = pa.array([" a bb\n\na ", None, "", " \t", "bb\x0bccc\u3000 a"])
+    hashes, counts = substring_dedup.hashed_words(texts)
+    assert hashes.tolist() == [1, 2, 1, 2, 6, 1]
+    assert counts.tolist() == [3, 0, 0, 0, 3]
+    assert sorted(asked) == [b"a", b"bb", "ccc\u3000".encode()]
